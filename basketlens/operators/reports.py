@@ -140,9 +140,18 @@ def weekday_counts(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """
     _require(transactions, "transactions", ["customer_id", "day_of_sales_week"])
     _require(customers, "customers", ["cust_id", "age_group"])
-    per_customer_day = transactions.groupBy("customer_id", "day_of_sales_week").agg(
+    return weekday_counts_from_parts(purchases_per_customer_weekday(transactions), customers)
+
+
+def purchases_per_customer_weekday(transactions: DataFrame) -> DataFrame:
+    """Per (customer_id, day_of_sales_week): ``n``, the purchases with a readable date."""
+    return transactions.groupBy("customer_id", "day_of_sales_week").agg(
         F.count("day_of_sales_week").alias("n")
     )
+
+
+def weekday_counts_from_parts(per_customer_day: DataFrame, customers: DataFrame) -> DataFrame:
+    """Weekday counts per band from per-customer weekday counts and enriched customers."""
     per_band = (
         customers.select("cust_id", "age_group")
         .where(F.col("cust_id").isNotNull())

@@ -10,3 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir``; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and return the table as written.
+
+    With ``partition_by``, only the partitions present in ``df`` are replaced
+    (dynamic partition overwrite), so a rerun replaces whole partitions and
+    never appends.  Reading the written table back cuts the lineage: later
+    steps start from the files, not from a recomputation.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    spark = df.sparkSession
+    return spark.read.parquet(path).select(*df.columns)
