@@ -201,3 +201,33 @@ LEFT JOIN live o ON t.customer_id = o.cust_id AND t.week_start BETWEEN o.wb AND
 LEFT JOIN enriched_customers c ON t.customer_id = c.cust_id
 GROUP BY ALL
 """
+
+# Report 1 on purchases reduced to the latest record per transaction id, under its own CTE names.
+_DEDUPED = """
+deduped_purchases AS (
+  SELECT * FROM purchases QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY received_at DESC) = 1
+),"""
+_DEDUPED_WEEKLY = (
+    ENRICHED_TRANSACTIONS.replace("FROM purchases", "FROM deduped_purchases")
+    .replace("tx_dates", "dd_tx_dates")
+    .replace("enriched_transactions", "dd_enriched_transactions")
+    + ","
+    + CUSTOMER_WEEKLY.replace("customer_weekly AS", "dd_customer_weekly AS").replace(
+        "FROM enriched_transactions", "FROM dd_enriched_transactions"
+    )
+)
+
+RECONCILE_CUSTOMER_WEEKLY_STATUS_SQL = f"""
+WITH {ENRICHED_CUSTOMERS}, {ENRICHED_TRANSACTIONS}, {OFFER_WEEKS}, {CUSTOMER_WEEKLY}, {_DEDUPED} {_DEDUPED_WEEKLY}
+SELECT DISTINCT a.* FROM customer_weekly a
+WHERE NOT EXISTS (
+  SELECT 1 FROM dd_customer_weekly b
+  WHERE a.sales_week_number IS NOT DISTINCT FROM b.sales_week_number
+    AND a.customer_id IS NOT DISTINCT FROM b.customer_id
+    AND a.age IS NOT DISTINCT FROM b.age AND a.age_group IS NOT DISTINCT FROM b.age_group
+    AND a.offer_received_count = b.offer_received_count AND a.offer_redeemed_count = b.offer_redeemed_count
+    AND a.no_of_visit = b.no_of_visit
+    AND ((a.sales_sum IS NULL AND b.sales_sum IS NULL)
+         OR abs(a.sales_sum - b.sales_sum) <= 1e-9 * greatest(abs(a.sales_sum), abs(b.sales_sum)))
+)
+"""
