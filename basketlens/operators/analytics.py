@@ -19,6 +19,7 @@ from basketlens.functions.ages import age_band, age_in_years
 from basketlens.functions.dates import read_birth_date, read_date, week_number, week_start, weekday_name
 from basketlens.functions.numbers import read_amount
 from basketlens.operators.dedupe import latest_per_key
+from basketlens.operators.ranking import rank_desc_within
 
 WEEKDAYS = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 
@@ -204,9 +205,8 @@ def customer_spend_rank_by_age_group(purchases: DataFrame, customers: DataFrame)
     )
     joined = customers.select("cust_id", "age_group").join(
         spend, customers["cust_id"] == spend["customer_id"], "inner"
-    )
-    w = Window.partitionBy("age_group").orderBy(F.col("sales_total").desc())
-    return joined.select("age_group", "cust_id", "sales_total", F.rank().over(w).cast("int").alias("rank"))
+    ).select("age_group", "cust_id", "sales_total")
+    return rank_desc_within(joined, "age_group", "sales_total")
 
 
 def sales_rollup_by_year_band_gender(purchases: DataFrame, customers: DataFrame) -> DataFrame:

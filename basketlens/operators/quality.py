@@ -8,7 +8,7 @@ house card never forms one oversized shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import read_birth_date, read_date, week_number
@@ -194,8 +194,13 @@ def customers_without_purchases(current_customers: DataFrame, purchases: DataFra
 def offers_without_purchases(offers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Offer sends whose recipient bought nothing while the offer was live.
 
-    Purchases are first reduced to distinct (customer, day), so each send is
-    compared with at most one row per calendar day of its recipient.
+    An as-of lookup instead of a range join: each customer's sends and
+    distinct purchase days are merged and sorted by date, latest first (a
+    purchase before a send of the same day), and a running minimum gives,
+    for every send, the recipient's first purchase day on or after the begin
+    date.  The send had no purchase while live when that day is missing or
+    after the end date.  Work per customer grows with their sends and
+    purchase days, never with their product.
     """
     begin, end = read_date("begin_date"), read_date("end_date")
     sends = (
@@ -206,9 +211,20 @@ def offers_without_purchases(offers: DataFrame, purchases: DataFrame) -> DataFra
         .withColumn("e", end)
         .where(F.col("b") <= F.col("e"))
     )
-    days = purchases.select("customer_id", read_date("date").alias("day")).where(F.col("day").isNotNull()).distinct()
-    cond = (sends["cust_id"] == days["customer_id"]) & days["day"].between(sends["b"], sends["e"])
-    return sends.join(days, cond, "left_anti").select(
+    days = (
+        purchases.select(F.col("customer_id").alias("cust_id"), read_date("date").alias("b"))
+        .where(F.col("b").isNotNull() & F.col("cust_id").isNotNull())
+        .distinct()
+    )
+    events = sends.withColumn("is_purchase", F.lit(False)).unionByName(
+        days.withColumn("is_purchase", F.lit(True)), allowMissingColumns=True
+    )
+    w = Window.partitionBy("cust_id").orderBy(F.col("b").desc(), F.col("is_purchase").desc()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    next_purchase = F.min(F.when(F.col("is_purchase"), F.col("b"))).over(w)
+    looked_up = events.withColumn("next_purchase", next_purchase).where(~F.col("is_purchase"))
+    return looked_up.where(F.col("next_purchase").isNull() | (F.col("next_purchase") > F.col("e"))).select(
         "offer_id", "cust_id", "begin_date", "end_date",
         (F.datediff("e", "b") + 1).cast("int").alias("live_days"),
     )

@@ -97,6 +97,20 @@ def write_reports(
     return written
 
 
+def _load_feeds(customers: DataFrame, offers: DataFrame, transactions: DataFrame, output_dir: str):
+    """Write the parsed feeds as tables under ``output_dir/feeds`` and continue from the written tables.
+
+    Every line is split once; the reports then read typed tables instead of
+    re-parsing the delivered text for each report.
+    """
+    folder = os.path.join(output_dir, "feeds")
+    return (
+        write_table(customers, os.path.join(folder, "customers")),
+        write_table(offers, os.path.join(folder, "offers")),
+        write_table(transactions, os.path.join(folder, "transactions")),
+    )
+
+
 def reports_from_csv_files(
     spark: SparkSession,
     customers_path: str,
@@ -107,14 +121,13 @@ def reports_from_csv_files(
     as_of=DEFAULT_AS_OF,
 ) -> dict[str, DataFrame]:
     """The whole job on delivered files: three headerless CSV feeds and the week list with its header."""
-    return write_reports(
+    customers, offers, transactions = _load_feeds(
         read_customers_csv(spark, customers_path),
         read_offers_csv(spark, offers_path),
         read_transactions_csv(spark, transactions_path),
-        read_week_list_csv(spark, weeks_path),
         output_dir,
-        as_of,
     )
+    return write_reports(customers, offers, transactions, read_week_list_csv(spark, weeks_path), output_dir, as_of)
 
 
 def csv_to_reports(spark: SparkSession, tables_dir: str, output_dir: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -124,14 +137,13 @@ def csv_to_reports(spark: SparkSession, tables_dir: str, output_dir: str | None
     the job, as does any other invalid birth date.
     """
     out = output_dir or new_output_dir(spark, "reports")
-    written = write_reports(
+    customers, offers, transactions = _load_feeds(
         _feed(spark, tables_dir, "customers", keep=()),
         _feed(spark, tables_dir, "offers", keep=()),
         _feed(spark, tables_dir, "transactions", keep=()),
-        inputs.weeks(spark, tables_dir),
         out,
-        as_of,
     )
+    written = write_reports(customers, offers, transactions, inputs.weeks(spark, tables_dir), out, as_of)
     return written["overall_weekly_status"]
 
 
@@ -144,15 +156,15 @@ def csv_to_reports_quarantined(
     purchases then count as an unknown customer's.  Returns report 2.
     """
     out = output_dir or new_output_dir(spark, "reports_quarantined")
-    customers = _feed(spark, tables_dir, "customers")
-    valid = read_birth_date("cust_dob").isNotNull()
-    write_table(customers.where(~valid), os.path.join(out, "rejected_customer_lines"))
-    written = write_reports(
-        customers.where(valid).drop(*_KEEP),
+    customers, offers, transactions = _load_feeds(
+        _feed(spark, tables_dir, "customers"),
         _feed(spark, tables_dir, "offers", keep=()),
         _feed(spark, tables_dir, "transactions", keep=()),
-        inputs.weeks(spark, tables_dir),
         out,
-        as_of,
+    )
+    valid = read_birth_date("cust_dob").isNotNull()
+    write_table(customers.where(~valid), os.path.join(out, "rejected_customer_lines"))
+    written = write_reports(
+        customers.where(valid).drop(*_KEEP), offers, transactions, inputs.weeks(spark, tables_dir), out, as_of
     )
     return written["overall_weekly_status"]

@@ -40,8 +40,11 @@ def shared_dir(spark: SparkSession) -> str:
     a missing setting is an error: a machine-local folder would lose data when
     an executor is lost.
     """
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -55,3 +58,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a result feeds several passes (model fitting, scoring): later
+    passes read the files instead of recomputing the plan, and a lost
+    executor costs a re-read, not a recomputation from the raw tables.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -20,7 +20,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     never appends.  Reading the written table back cuts the lineage: later
     steps start from the files, not from a recomputation.
     """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        # Gather each partition value's rows into few tasks (split again by adaptive execution when
+        # one value is large), so each table partition gets few files instead of one per task.
+        df_to_write = df.hint("rebalance", *partition_by)
+    else:
+        df_to_write = df
+    writer = df_to_write.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
