@@ -20,6 +20,7 @@ from basketlens.functions.dates import read_birth_date, read_date, week_number,
 from basketlens.functions.numbers import read_amount
 from basketlens.operators.dedupe import latest_per_key
 from basketlens.operators.ranking import rank_desc_within
+from basketlens.operators.reports import keep_group_maxima
 
 WEEKDAYS = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 
@@ -143,10 +144,7 @@ def store_busiest_weekday(purchases: DataFrame) -> DataFrame:
         .groupBy(normalised_store().alias("store"), weekday_name("day").alias("day_of_sales_week"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    top = F.max("n").over(Window.partitionBy("store"))
-    return counts.withColumn("total", top).where(F.col("n") == F.col("total")).select(
-        "store", "day_of_sales_week", "total"
-    )
+    return keep_group_maxima(counts, "store", "n").select("store", "day_of_sales_week", "total")
 
 
 def customer_purchase_summary(purchases: DataFrame) -> DataFrame:

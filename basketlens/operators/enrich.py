@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.ages import age_band, checked_age
 from basketlens.functions.dates import read_date, week_number, weekday_name
-from basketlens.functions.numbers import read_int
+from basketlens.functions.numbers import read_amount, read_int
 
 # Week numbers run from 1 to 53; no date maps to any other number.
 MIN_WEEK, MAX_WEEK = 1, 53
@@ -155,3 +155,43 @@ def band_transactions(transactions: DataFrame, customers: DataFrame) -> DataFram
         "transaction_id", "customer_id", "product_id", "store_id", "offer_id",
         "sales", "date", "sales_week_number", "day_of_sales_week", "age_group",
     )
+
+
+def project_offer_roles(transactions: DataFrame, offer_weeks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two sides of report 1's offer join, narrowed to what the report reads.
+
+    A purchase's offer id is the offer it redeemed (``offer_redeemed``); an
+    offer week's offer id is an offer received (``offer_received``).  Sales
+    are read as numbers here, so unreadable amounts become NULL once.
+    """
+    purchases = transactions.select(
+        "sales_week_number", read_amount("sales").alias("sales"), "customer_id",
+        F.col("offer_id").alias("offer_redeemed"),
+    )
+    offers = offer_weeks.select(
+        F.col("week_number").cast("int").alias("week_number"), F.col("offer_id").alias("offer_received"), "cust_id"
+    )
+    return purchases, offers
+
+
+def join_active_offers(transactions: DataFrame, offer_weeks: DataFrame) -> DataFrame:
+    """Every purchase next to every offer live for its customer in its week number (left join, row level).
+
+    This is the join report 1 is defined on, one row per purchase and live
+    offer, for auditing a report row.  The reports themselves never build it:
+    they combine per-week aggregates of both sides instead.
+    """
+    purchases, offers = project_offer_roles(transactions, offer_weeks)
+    joined = purchases.join(
+        offers,
+        (purchases["sales_week_number"] == offers["week_number"]) & (purchases["customer_id"] == offers["cust_id"]),
+        "left",
+    )
+    return joined.select("sales_week_number", "sales", "customer_id", "offer_received", "offer_redeemed")
+
+
+def join_demographics(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Rows keyed by ``customer_id`` with the customer's age and band (left join; unknown ids keep NULLs)."""
+    cust = customers.select("cust_id", "age", "age_group")
+    joined = rows.join(cust, rows["customer_id"] == cust["cust_id"], "left")
+    return joined.drop("cust_id")

@@ -164,6 +164,21 @@ def weekday_counts_from_parts(per_customer_day: DataFrame, customers: DataFrame)
     )
 
 
+def keep_group_maxima(df: DataFrame, group: str, value: str, out: str = "total") -> DataFrame:
+    """Rows whose ``value`` equals the maximum of their ``group`` (ties all kept), with that maximum as ``out``.
+
+    One window pass instead of an aggregate joined back to its input.  Meant
+    for groups that are already small (a band's or a store's weekdays).
+    """
+    top = F.max(value).over(Window.partitionBy(group))
+    return df.withColumn(out, top).where(F.col(value) == F.col(out))
+
+
+def peak_weekday_count(counts: DataFrame) -> DataFrame:
+    """Per age band, the largest weekday count as ``total``."""
+    return counts.groupBy("age_group").agg(F.max("days_count").cast("bigint").alias("total"))
+
+
 def busiest_weekday(counts: DataFrame) -> DataFrame:
     """Report 3 from weekday counts: per band every weekday whose count is the band's maximum, ties kept.
 
@@ -171,12 +186,9 @@ def busiest_weekday(counts: DataFrame) -> DataFrame:
     window partition holds at most eight rows (seven weekdays and NULL).
     """
     _require(counts, "weekday counts", ["day_of_sales_week", "age_group", "days_count"])
-    top = F.max("days_count").over(Window.partitionBy("age_group"))
-    return (
-        counts.where(F.col("age_group").isNotNull())
-        .withColumn("total", top)
-        .where(F.col("days_count") == F.col("total"))
-        .select("day_of_sales_week", "age_group", F.col("total").cast("bigint").alias("total"))
+    banded = counts.where(F.col("age_group").isNotNull())
+    return keep_group_maxima(banded, "age_group", "days_count").select(
+        "day_of_sales_week", "age_group", F.col("total").cast("bigint").alias("total")
     )
 
 

@@ -30,6 +30,21 @@ def _feed(spark: SparkSession, tables_dir: str, feed: str, keep=_KEEP) -> DataFr
     return parse_feed(lines, feed, keep=keep)
 
 
+def read_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer feed read as headerless four-column CSV, malformed lines dropped."""
+    return _feed(spark, tables_dir, "customers", keep=())
+
+
+def read_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offer feed read as headerless five-column CSV, malformed lines dropped."""
+    return _feed(spark, tables_dir, "offers", keep=())
+
+
+def read_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The purchase feed read as headerless seven-column CSV, malformed lines dropped."""
+    return _feed(spark, tables_dir, "transactions", keep=())
+
+
 def load_customer_feed(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Well-formed customer lines as a customer table, written and returned."""
     out = output_dir or new_output_dir(spark, "customers")

@@ -120,3 +120,23 @@ CSV_TO_REPORTS_SQL = _reports_over_feeds("")
 CSV_TO_REPORTS_QUARANTINED_SQL = _reports_over_feeds(
     "AND TRY_CAST(regexp_extract(fields[3], '^\\s*(\\d{4}-\\d{1,2}-\\d{1,2})(?:\\D|$)', 1) AS DATE) IS NOT NULL"
 )
+
+READ_CUSTOMERS_SQL = f"""
+WITH {SPLIT_LINES}
+SELECT fields[1] AS cust_id, fields[2] AS cust_name, fields[3] AS cust_dob, fields[4] AS gender
+FROM counted WHERE feed = 'customers' AND field_count = 4
+"""
+
+READ_OFFERS_SQL = f"""
+WITH {SPLIT_LINES}
+SELECT fields[1] AS offer_id, fields[2] AS offer_name, fields[3] AS cust_id, fields[4] AS begin_date,
+       fields[5] AS end_date
+FROM counted WHERE feed = 'offers' AND field_count = 5
+"""
+
+READ_TRANSACTIONS_SQL = f"""
+WITH {SPLIT_LINES}
+SELECT fields[1] AS transaction_id, fields[2] AS customer_id, fields[3] AS product_id, fields[4] AS store_id,
+       fields[5] AS offer_id, fields[6] AS sales, fields[7] AS date
+FROM counted WHERE feed = 'transactions' AND field_count = 7
+"""

@@ -186,3 +186,35 @@ def reconcile_customer_weekly_status(
         (F.abs(sa - sb) <= F.lit(rel_tol) * F.greatest(F.abs(sa), F.abs(sb)))
     )
     return a.join(b, same & close, "left_anti").select(*[F.col(f"a.{c}") for c in CUSTOMER_WEEKLY_COLUMNS])
+
+
+def offer_week_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every offer row with the week numbers of its begin and end dates."""
+    return enrich.offer_week_bounds(inputs.offers(spark, tables_dir))
+
+
+def join_active_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row-level join behind report 1: every purchase next to each offer live for its customer that week."""
+    tx = enrich.enrich_transactions(inputs.transactions(spark, tables_dir))
+    return enrich.join_active_offers(tx, expand_offer_weeks(spark, tables_dir))
+
+
+def join_demographics(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The row-level offer join with each buyer's age and band; report 1 sums exactly these rows."""
+    customers = enrich.enrich_customers(inputs.customers(spark, tables_dir), as_of)
+    return enrich.join_demographics(join_active_offers(spark, tables_dir), customers)
+
+
+def peak_weekday_count(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per age band, the purchase count of its busiest weekday."""
+    return reports.peak_weekday_count(weekday_counts_by_age_group(spark, tables_dir, as_of))
+
+
+def sort_customer_weekly(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Report 1 in full report order."""
+    return reports.sort_customer_weekly(customer_weekly_status(spark, tables_dir, as_of))
+
+
+def sort_overall_weekly(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Report 2 in report order."""
+    return reports.sort_overall_weekly(overall_weekly_status(spark, tables_dir, as_of))

@@ -231,3 +231,35 @@ WHERE NOT EXISTS (
          OR abs(a.sales_sum - b.sales_sum) <= 1e-9 * greatest(abs(a.sales_sum), abs(b.sales_sum)))
 )
 """
+
+OFFER_WEEK_BOUNDS_SQL = f"""
+WITH {OFFER_WEEKS}
+SELECT * FROM offer_bounds
+"""
+
+ACTIVE_OFFER_ROWS = f"""
+active_offer_rows AS (
+  SELECT t.sales_week_number, {AMOUNT_OF.format('t.sales')} AS sales, t.customer_id,
+         o.offer_id AS offer_received, t.offer_id AS offer_redeemed
+  FROM enriched_transactions t
+  LEFT JOIN offer_weeks o ON t.sales_week_number = o.week_number AND t.customer_id = o.cust_id
+)"""
+
+JOIN_ACTIVE_OFFERS_SQL = f"""
+WITH {ENRICHED_TRANSACTIONS}, {OFFER_WEEKS}, {ACTIVE_OFFER_ROWS}
+SELECT * FROM active_offer_rows
+"""
+
+JOIN_DEMOGRAPHICS_SQL = f"""
+WITH {ENRICHED_CUSTOMERS}, {ENRICHED_TRANSACTIONS}, {OFFER_WEEKS}, {ACTIVE_OFFER_ROWS}
+SELECT a.*, c.age, c.age_group
+FROM active_offer_rows a LEFT JOIN enriched_customers c ON a.customer_id = c.cust_id
+"""
+
+PEAK_WEEKDAY_COUNT_SQL = f"""
+WITH {ENRICHED_CUSTOMERS}, {ENRICHED_TRANSACTIONS}, {WEEKDAY_COUNTS}
+SELECT age_group, MAX(days_count) AS total FROM weekday_counts GROUP BY age_group
+"""
+
+SORT_CUSTOMER_WEEKLY_SQL = CUSTOMER_WEEKLY_STATUS_SQL
+SORT_OVERALL_WEEKLY_SQL = OVERALL_WEEKLY_STATUS_SQL
