@@ -62,13 +62,16 @@ def customer_master_history(spark: SparkSession, tables_dir: str, output_dir: st
     return write_table(history, out)
 
 
-def _merge_by_day(table: KeyedTable, rows: DataFrame, ts_col: str, chunk_days: int | None) -> list[str]:
+def _merge_by_day(
+    table: KeyedTable, rows: DataFrame, ts_col: str, chunk_days: int | None, compact_after: int | None = 30
+) -> list[str]:
     """Merge ``rows`` into ``table`` by calendar day of ``ts_col``, resuming after the last committed day.
 
     Days are applied in ascending order.  ``chunk_days`` days are committed
     together (all pending days when None); because the newest row per key
     wins, applying days together or one by one gives the same table.  Returns
-    the tags committed by this call.
+    the tags committed by this call.  Once more than ``compact_after`` steps
+    follow the last compaction, the table is compacted.
     """
     day = F.to_date(F.col(ts_col))
 
@@ -90,13 +93,15 @@ def _merge_by_day(table: KeyedTable, rows: DataFrame, ts_col: str, chunk_days: i
         batch = pending.where(from_day(start) & ~from_day(end + _dt.timedelta(days=1)))
         tag = end.isoformat()
         table.write(latest_per_key(batch, table.keys, table.order_col), tag)
+        table.compact_if_needed(compact_after)
         written.append(tag)
         start = end + _dt.timedelta(days=1)
     return written
 
 
 def load_purchase_days(
-    spark: SparkSession, purchases: DataFrame, table_path: str, chunk_days: int | None = 30
+    spark: SparkSession, purchases: DataFrame, table_path: str, chunk_days: int | None = 30,
+    compact_after: int | None = 30,
 ) -> KeyedTable:
     """Merge purchases into the purchase table at ``table_path`` in arrival-day batches.
 
@@ -106,7 +111,7 @@ def load_purchase_days(
     and a completed day is never applied twice.
     """
     table = KeyedTable(spark, table_path, ["transaction_id"], "received_at", purchases.schema)
-    _merge_by_day(table, purchases, "received_at", chunk_days)
+    _merge_by_day(table, purchases, "received_at", chunk_days, compact_after)
     return table
 
 

@@ -1,81 +1,133 @@
-"""A table keyed by one or more columns, kept as committed delta folders and read as the latest row per key.
+"""A table keyed by one or more columns, kept as committed delta folders plus a compacted base.
 
 Incremental loads, customer master merges and streaming sinks all write to a
 keyed table.  Each load step writes its rows once, into its own folder named
-by a tag (an arrival day, a micro-batch id); a replay of the same step
-overwrites the same folder, so a step applied twice changes nothing.  Spark
-marks a folder committed by writing ``_SUCCESS`` when the write job commits;
-folders without it are ignored, so a step that died half-way is invisible
-until it is rerun.  The table's current contents are the row with the
-greatest ordering value per key over all committed folders, an aggregate
-that Spark combines map-side.  ``compact`` folds the folders into one.
+by a tag (an arrival day, a zero-padded micro-batch id; tags sort as text in
+step order).  A replay of the same step overwrites the same folder, so a step
+applied twice changes nothing.  Spark marks a folder committed by writing
+``_SUCCESS`` when the write job commits; folders without it are ignored, so a
+step that died half-way is invisible until it is rerun.
+
+The table's contents are ``combine`` applied to all committed rows: by
+default the row with the greatest ordering value per key, an aggregate that
+Spark combines map-side.  ``combine`` must be associative, so ``compact`` can
+fold everything up to the latest step into a base folder; readers then take
+the newest committed base and only the steps after it, and the cost of a
+read stays bounded however many steps have run.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from basketlens.operators.dedupe import latest_per_key
 
-_PREFIX = "part-"
+_PART = "part-"
+_BASE = "base-"
 
 
 class KeyedTable:
-    """Latest-row-per-key table under ``path``.
+    """Table under ``path`` whose rows are identified by ``keys``.
 
-    ``keys`` identify a row, ``order_col`` decides which of a key's rows is
-    current (greatest wins), and ``schema`` describes the rows.
+    ``order_col`` decides which of a key's rows is current (greatest wins)
+    unless ``combine`` is given, which then maps all rows to the current rows
+    and must give the same result when applied in stages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], order_col: str, schema: StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: list[str],
+        order_col: str,
+        schema: StructType,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order_col = order_col
         self.schema = schema
+        self._combine = combine
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def committed_tags(self) -> list[str]:
-        """Tags of the committed folders, in name order (tags sort by their text)."""
+    def _committed(self, prefix: str) -> list[str]:
         jvm, root, fs = self._fs()
         if not fs.exists(root):
             return []
         tags = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_PREFIX):
+            if status.isDirectory() and name.startswith(prefix):
                 if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    tags.append(name[len(_PREFIX):])
+                    tags.append(name[len(prefix):])
         return sorted(tags)
 
+    def committed_tags(self) -> list[str]:
+        """Tags of every committed step, in step order."""
+        return self._committed(_PART)
+
+    def base_tag(self) -> str | None:
+        """Tag of the newest committed base, or None before the first compaction."""
+        bases = self._committed(_BASE)
+        return bases[-1] if bases else None
+
     def write(self, rows: DataFrame, tag: str) -> None:
         """Write one load step's rows under ``tag``, replacing an earlier attempt of the same step."""
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            os.path.join(self.path, f"{_PREFIX}{tag}")
+            os.path.join(self.path, f"{_PART}{tag}")
         )
 
-    def rows(self) -> DataFrame:
-        """Every committed row, superseded ones included."""
-        tags = self.committed_tags()
-        if not tags:
+    def rows(self, upto: str | None = None) -> DataFrame:
+        """The newest base and every committed step after it (up to step ``upto`` when given)."""
+        base = self.base_tag()
+        paths = [os.path.join(self.path, f"{_BASE}{base}")] if base is not None else []
+        paths += [
+            os.path.join(self.path, f"{_PART}{t}")
+            for t in self.committed_tags()
+            if (base is None or t > base) and (upto is None or t <= upto)
+        ]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        paths = [os.path.join(self.path, f"{_PREFIX}{t}") for t in tags]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def combine(self, rows: DataFrame) -> DataFrame:
+        if self._combine is not None:
+            return self._combine(rows)
+        return latest_per_key(rows, self.keys, self.order_col)
+
     def current(self) -> DataFrame:
-        """One row per key: the committed row with the greatest ``order_col``."""
-        return latest_per_key(self.rows(), self.keys, self.order_col)
-
-    def compact(self, tag: str) -> "KeyedTable":
-        """Fold every committed folder into one new folder ``tag``; returns a table reading only that folder."""
-        compacted = KeyedTable(self.spark, os.path.join(self.path, f"compacted-{tag}"), self.keys,
-                               self.order_col, self.schema)
-        compacted.write(self.current(), tag)
-        return compacted
+        """The table's contents: ``combine`` over the base and the steps after it."""
+        return self.combine(self.rows())
+
+    def steps_since_base(self) -> int:
+        base = self.base_tag()
+        return sum(1 for t in self.committed_tags() if base is None or t > base)
+
+    def compact(self) -> str | None:
+        """Fold the current contents into a base tagged with the latest step; returns that tag."""
+        tags = self.committed_tags()
+        if not tags:
+            return None
+        last = tags[-1]
+        if self.base_tag() == last:
+            return last
+        # Exactly the steps up to ``last``: a step committed meanwhile stays outside the base.
+        current = self.combine(self.rows(upto=last))
+        current.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
+            os.path.join(self.path, f"{_BASE}{last}")
+        )
+        return last
+
+    def compact_if_needed(self, max_steps: int | None) -> None:
+        """Compact once more than ``max_steps`` steps have accumulated after the base."""
+        if max_steps and self.steps_since_base() > max_steps:
+            self.compact()

@@ -96,14 +96,25 @@ def busiest_weekday_view(state: DataFrame, customers: DataFrame) -> DataFrame:
 
 # On-time daily store sales with a side table of late records.
 
-def start_daily_store_sales(spark: SparkSession, purchases: DataFrame, folder: str, grace_days: int = 3) -> RunningStream:
+def _sum_partials(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("purchase_day", "store_id").agg(
+        F.sum("purchases").cast("bigint").alias("purchases"),
+        F.sum("sales_total").alias("sales_total"),
+        F.max(BATCH_COL).alias(BATCH_COL),
+    )
+
+
+def start_daily_store_sales(
+    spark: SparkSession, purchases: DataFrame, folder: str, grace_days: int = 3, compact_every: int | None = 50
+) -> RunningStream:
     """Daily sales per store counting only records received before their purchase day plus ``grace_days``.
 
     A record's lateness is known from the record alone, so each micro-batch
     splits itself: on-time records are summed per (day, store) into additive
     partial rows, late and undated records go to the ``late`` side table.
     Both are written under the batch id, so a replayed batch overwrites its
-    own output.  The result sums the partial rows.
+    own output.  The result sums the partial rows; compaction sums them into
+    a base every ``compact_every`` batches.
     """
     day = read_date("date")
     deadline = day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(grace_days))
@@ -114,7 +125,7 @@ def start_daily_store_sales(spark: SparkSession, purchases: DataFrame, folder: s
         spark.createDataFrame([], "purchase_day date, store_id string, purchases bigint, sales_total double")
     ).schema
     partials = KeyedTable(spark, os.path.join(folder, "table"), ["purchase_day", "store_id"], BATCH_COL,
-                          with_batch_column(partial_schema))
+                          with_batch_column(partial_schema), combine=_sum_partials)
     late = KeyedTable(spark, os.path.join(folder, "late"), ["transaction_id"], "received_at", purchases.schema)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
@@ -125,6 +136,7 @@ def start_daily_store_sales(spark: SparkSession, purchases: DataFrame, folder: s
         partials.write(on_time.withColumn(BATCH_COL, F.lit(batch_id).cast("long")), batch_tag(batch_id))
         late.write(df.where(~F.col("on_time")).select(*purchases.columns), batch_tag(batch_id))
         df.unpersist()
+        partials.compact_if_needed(compact_every)
 
     query = (
         marked.writeStream.outputMode("append")
@@ -137,9 +149,7 @@ def start_daily_store_sales(spark: SparkSession, purchases: DataFrame, folder: s
 
 
 def daily_store_sales_view(partials: KeyedTable) -> DataFrame:
-    return partials.rows().groupBy("purchase_day", "store_id").agg(
-        F.sum("purchases").cast("bigint").alias("purchases"), F.sum("sales_total").alias("sales_total")
-    )
+    return partials.current().drop(BATCH_COL)
 
 
 # Lateness of arrivals.

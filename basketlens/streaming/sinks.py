@@ -30,17 +30,20 @@ def start_into_table(
     transform: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int | None = 50,
 ) -> StreamingQuery:
     """Start ``stream`` writing each micro-batch's rows (after ``transform``) into ``table``.
 
     Rows get the batch id in ``_batch``; with update-mode aggregations the
     table's current row per key is the latest aggregate value.  Progress and
-    any aggregation state live under ``checkpoint``.
+    any aggregation state live under ``checkpoint``.  The table is compacted
+    once ``compact_every`` batches have accumulated.
     """
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
         rows = df if transform is None else transform(df)
         table.write(rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long")), batch_tag(batch_id))
+        table.compact_if_needed(compact_every)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint

@@ -94,3 +94,36 @@ def test_history_chains_versions(spark, odd_tables):
         assert group["is_current"].sum() == 1 and bool(group["is_current"].iloc[-1])
         assert list(group["valid_to"].iloc[:-1]) == list(group["valid_from"].iloc[1:])
     assert len(history) == shoppers.select("cust_id", "delivered_at").distinct().count()
+
+
+def test_incremental_load_with_compaction_equals_one_shot(spark, small_tables, tmp_path):
+    purchases = spark.read.parquet(f"{small_tables}/purchases.parquet")
+    table = merges.load_purchase_days(spark, purchases, str(tmp_path / "c"), chunk_days=120)
+    merges._merge_by_day(table, purchases, "received_at", chunk_days=120, compact_after=2)
+    compacted_path = str(tmp_path / "compacting")
+    compacting = merges.KeyedTable(spark, compacted_path, ["transaction_id"], "received_at", purchases.schema)
+    merges._merge_by_day(compacting, purchases, "received_at", chunk_days=120, compact_after=2)
+    assert compacting.base_tag() is not None
+    assert compacting.steps_since_base() <= 2
+    assert _rows(compacting.current()) == _rows(latest_per_key(purchases, ["transaction_id"], "received_at"))
+
+
+def test_additive_table_compaction_does_not_double_count(spark, tmp_path):
+    from basketlens.sources.keyed_table import KeyedTable
+
+    schema = spark.createDataFrame([], "k string, n bigint, step bigint").schema
+
+    def total(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"), F.max("step").alias("step"))
+
+    table = KeyedTable(spark, str(tmp_path / "sum"), ["k"], "step", schema, combine=total)
+    for step in range(5):
+        table.write(spark.createDataFrame([("a", 1, step), ("b", step, step)], schema), f"{step:04d}")
+        if step == 2:
+            assert table.compact() == "0002"
+    # Replaying a step that the base already holds changes nothing.
+    table.write(spark.createDataFrame([("a", 1, 1), ("b", 1, 1)], schema), "0001")
+    assert _rows(table.current()) == [("a", 5, 4), ("b", 10, 4)]
+    table.compact()
+    assert table.steps_since_base() == 0
+    assert _rows(table.current()) == [("a", 5, 4), ("b", 10, 4)]
