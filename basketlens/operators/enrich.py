@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.ages import age_band, checked_age
+from basketlens.operators.checks import require_columns
 from basketlens.functions.dates import read_date, week_number, weekday_name
 from basketlens.functions.numbers import read_amount, read_int
 
@@ -25,17 +26,9 @@ from basketlens.functions.numbers import read_amount, read_int
 MIN_WEEK, MAX_WEEK = 1, 53
 
 
-def _require(df: DataFrame, name: str, columns) -> None:
-    if df is None:
-        raise ValueError(f"{name}: no input")
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise ValueError(f"{name}: missing columns {missing}")
-
-
 def enrich_customers(customers: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
     """Customers plus ``age INT`` (as-of year minus birth year) and ``age_group``."""
-    _require(customers, "customers", ["cust_dob"])
+    require_columns(customers, "customers", ["cust_dob"])
     return customers.withColumn("age", checked_age("cust_dob", as_of)).withColumn(
         "age_group", age_band("age")
     )
@@ -43,7 +36,7 @@ def enrich_customers(customers: DataFrame, as_of: _dt.date | str | None = None)
 
 def enrich_transactions(transactions: DataFrame) -> DataFrame:
     """Purchases plus ``sales_week_number INT`` and ``day_of_sales_week``; both NULL for an unreadable date."""
-    _require(transactions, "transactions", ["date"])
+    require_columns(transactions, "transactions", ["date"])
     day = read_date("date")
     return transactions.withColumns(
         {"sales_week_number": week_number(day), "day_of_sales_week": weekday_name(day)}
@@ -52,7 +45,7 @@ def enrich_transactions(transactions: DataFrame) -> DataFrame:
 
 def offer_week_bounds(offers: DataFrame) -> DataFrame:
     """Offers plus ``begin_week_number`` and ``end_week_number`` (NULL when the date is unreadable)."""
-    _require(offers, "offers", ["begin_date", "end_date"])
+    require_columns(offers, "offers", ["begin_date", "end_date"])
     return offers.withColumns(
         {
             "begin_week_number": week_number(read_date("begin_date")),
@@ -67,7 +60,7 @@ def listed_weeks(weeks: DataFrame) -> DataFrame:
     Only 1 to 53 can match a date's week, so the result never exceeds 53 rows
     and is safe to broadcast whatever the size of the delivered list.
     """
-    _require(weeks, "weeks", ["week_number"])
+    require_columns(weeks, "weeks", ["week_number"])
     wk = F.col("week_number")
     if dict(weeks.dtypes)["week_number"] != "int":
         wk = read_int(F.col("week_number").cast("string"))
@@ -96,7 +89,7 @@ def expand_offer_weeks(offers: DataFrame, weeks: DataFrame | None) -> DataFrame:
     after its end week (for example across New Year) yields none.  Without a
     week list every week in range is kept.
     """
-    _require(offers, "offers", ["offer_id", "offer_name", "cust_id", "begin_date", "end_date"])
+    require_columns(offers, "offers", ["offer_id", "offer_name", "cust_id", "begin_date", "end_date"])
     exploded = _offer_weeks_exploded(offers)
     if weeks is not None:
         exploded = exploded.join(F.broadcast(listed_weeks(weeks)), "week_number").withColumn(
@@ -147,8 +140,8 @@ def band_transactions(transactions: DataFrame, customers: DataFrame) -> DataFram
     A hot customer id (such as a shared house card) is split across tasks by
     adaptive execution's skew-join handling.
     """
-    _require(transactions, "transactions", ["customer_id", "sales_week_number", "day_of_sales_week"])
-    _require(customers, "customers", ["cust_id", "age_group"])
+    require_columns(transactions, "transactions", ["customer_id", "sales_week_number", "day_of_sales_week"])
+    require_columns(customers, "customers", ["cust_id", "age_group"])
     cust = customers.select("cust_id", "age_group")
     joined = transactions.join(cust, transactions["customer_id"] == cust["cust_id"], "inner")
     return joined.select(

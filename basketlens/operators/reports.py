@@ -30,7 +30,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.numbers import read_amount, read_int_strict
-from basketlens.operators.enrich import _require, offer_weeks_per_customer
+from basketlens.operators.checks import require_columns
+from basketlens.operators.enrich import offer_weeks_per_customer
 
 
 def purchases_per_customer_week(transactions: DataFrame) -> DataFrame:
@@ -108,9 +109,9 @@ def customer_weekly_status(
     date forms the NULL week, with sales but no visits.  Unordered: use
     ``sort_customer_weekly`` for report order.
     """
-    _require(customers, "customers", ["cust_id", "age", "age_group"])
-    _require(offer_weeks, "offer weeks", ["week_number", "cust_id", "offer_id"])
-    _require(transactions, "transactions", ["sales_week_number", "customer_id", "sales", "offer_id"])
+    require_columns(customers, "customers", ["cust_id", "age", "age_group"])
+    require_columns(offer_weeks, "offer weeks", ["week_number", "cust_id", "offer_id"])
+    require_columns(transactions, "transactions", ["sales_week_number", "customer_id", "sales", "offer_id"])
     return customer_weekly_from_parts(
         purchases_per_customer_week(transactions),
         offer_weeks_per_customer(offer_weeks),
@@ -120,7 +121,7 @@ def customer_weekly_status(
 
 def overall_weekly_status(customer_weekly: DataFrame) -> DataFrame:
     """Report 2: report 1 summed per week number, NULL week included."""
-    _require(customer_weekly, "customer weekly status", ["sales_week_number", "customer_id"])
+    require_columns(customer_weekly, "customer weekly status", ["sales_week_number", "customer_id"])
     return customer_weekly.groupBy("sales_week_number").agg(
         F.count("customer_id").cast("int").alias("customer_count"),
         F.sum("offer_received_count").cast("bigint").alias("total_offer_received"),
@@ -138,8 +139,8 @@ def weekday_counts(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     most eight rows per customer.  The NULL weekday of unreadable dates is a
     group with count 0.
     """
-    _require(transactions, "transactions", ["customer_id", "day_of_sales_week"])
-    _require(customers, "customers", ["cust_id", "age_group"])
+    require_columns(transactions, "transactions", ["customer_id", "day_of_sales_week"])
+    require_columns(customers, "customers", ["cust_id", "age_group"])
     return weekday_counts_from_parts(purchases_per_customer_weekday(transactions), customers)
 
 
@@ -185,7 +186,7 @@ def busiest_weekday(counts: DataFrame) -> DataFrame:
     ``total`` is the purchase count, not money.  A NULL band never wins.  Each
     window partition holds at most eight rows (seven weekdays and NULL).
     """
-    _require(counts, "weekday counts", ["day_of_sales_week", "age_group", "days_count"])
+    require_columns(counts, "weekday counts", ["day_of_sales_week", "age_group", "days_count"])
     banded = counts.where(F.col("age_group").isNotNull())
     return keep_group_maxima(banded, "age_group", "days_count").select(
         "day_of_sales_week", "age_group", F.col("total").cast("bigint").alias("total")

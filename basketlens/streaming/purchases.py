@@ -40,15 +40,19 @@ class RunningStream:
         return self.table.current().drop(BATCH_COL)
 
 
-def _start_aggregate(spark: SparkSession, aggregated: DataFrame, keys: list[str], folder: str) -> RunningStream:
+def _start_aggregate(
+    spark: SparkSession, aggregated: DataFrame, keys: list[str], folder: str, processing_time: str | None = None
+) -> RunningStream:
     table = KeyedTable(spark, os.path.join(folder, "table"), keys, BATCH_COL, with_batch_column(aggregated.schema))
-    query = start_into_table(aggregated, table, os.path.join(folder, "checkpoint"))
+    query = start_into_table(aggregated, table, os.path.join(folder, "checkpoint"), processing_time=processing_time)
     return RunningStream(query, table)
 
 
 # Purchases kept current per transaction id.
 
-def start_purchase_table(spark: SparkSession, purchases: DataFrame, folder: str) -> RunningStream:
+def start_purchase_table(
+    spark: SparkSession, purchases: DataFrame, folder: str, processing_time: str | None = None
+) -> RunningStream:
     """Keep a table holding the latest received record per transaction id.
 
     Each micro-batch is reduced to its latest record per id and written under
@@ -63,6 +67,7 @@ def start_purchase_table(spark: SparkSession, purchases: DataFrame, folder: str)
         os.path.join(folder, "checkpoint"),
         output_mode="append",
         transform=lambda df: latest_per_key(df, ["transaction_id"], "received_at"),
+        processing_time=processing_time,
     )
     return RunningStream(query, table)
 
@@ -74,8 +79,10 @@ def customer_week_aggregates(purchases: DataFrame) -> DataFrame:
     return reports.purchases_per_customer_week(enrich_transactions(purchases))
 
 
-def start_customer_week_state(spark: SparkSession, purchases: DataFrame, folder: str) -> RunningStream:
-    return _start_aggregate(spark, customer_week_aggregates(purchases), ["week", "customer_id"], folder)
+def start_customer_week_state(
+    spark: SparkSession, purchases: DataFrame, folder: str, processing_time: str | None = None
+) -> RunningStream:
+    return _start_aggregate(spark, customer_week_aggregates(purchases), ["week", "customer_id"], folder, processing_time)
 
 
 def customer_weekly_view(state: DataFrame, offers_per_week: DataFrame, customers_per_band: DataFrame) -> DataFrame:
@@ -85,9 +92,11 @@ def customer_weekly_view(state: DataFrame, offers_per_week: DataFrame, customers
 
 # Report 3.
 
-def start_customer_weekday_state(spark: SparkSession, purchases: DataFrame, folder: str) -> RunningStream:
+def start_customer_weekday_state(
+    spark: SparkSession, purchases: DataFrame, folder: str, processing_time: str | None = None
+) -> RunningStream:
     per_day = reports.purchases_per_customer_weekday(enrich_transactions(purchases))
-    return _start_aggregate(spark, per_day, ["customer_id", "day_of_sales_week"], folder)
+    return _start_aggregate(spark, per_day, ["customer_id", "day_of_sales_week"], folder, processing_time)
 
 
 def busiest_weekday_view(state: DataFrame, customers: DataFrame) -> DataFrame:
@@ -105,7 +114,12 @@ def _sum_partials(rows: DataFrame) -> DataFrame:
 
 
 def start_daily_store_sales(
-    spark: SparkSession, purchases: DataFrame, folder: str, grace_days: int = 3, compact_every: int | None = 50
+    spark: SparkSession,
+    purchases: DataFrame,
+    folder: str,
+    processing_time: str | None = None,
+    grace_days: int = 3,
+    compact_every: int | None = 50,
 ) -> RunningStream:
     """Daily sales per store counting only records received before their purchase day plus ``grace_days``.
 
@@ -138,13 +152,16 @@ def start_daily_store_sales(
         df.unpersist()
         partials.compact_if_needed(compact_every)
 
-    query = (
+    writer = (
         marked.writeStream.outputMode("append")
         .foreachBatch(write_batch)
         .option("checkpointLocation", os.path.join(folder, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
     )
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    else:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
     return RunningStream(query, partials)
 
 
@@ -172,23 +189,27 @@ def lateness_bucket(received_at="received_at", date="date") -> F.Column:
     return expr.otherwise(F.lit("later"))
 
 
-def start_lateness_counts(spark: SparkSession, purchases: DataFrame, folder: str) -> RunningStream:
+def start_lateness_counts(
+    spark: SparkSession, purchases: DataFrame, folder: str, processing_time: str | None = None
+) -> RunningStream:
     counts = purchases.groupBy(
         F.to_date("received_at").alias("arrival_day"), lateness_bucket().alias("bucket")
     ).agg(F.count(F.lit(1)).alias("records"))
-    return _start_aggregate(spark, counts, ["arrival_day", "bucket"], folder)
+    return _start_aggregate(spark, counts, ["arrival_day", "bucket"], folder, processing_time)
 
 
 # Shopping streaks.
 
-def start_customer_days(spark: SparkSession, purchases: DataFrame, folder: str) -> RunningStream:
+def start_customer_days(
+    spark: SparkSession, purchases: DataFrame, folder: str, processing_time: str | None = None
+) -> RunningStream:
     per_day = (
         purchases.withColumn("day", read_date("date"))
         .where(F.col("customer_id").isNotNull() & F.col("day").isNotNull())
         .groupBy("customer_id", "day")
         .agg(F.count(F.lit(1)).alias("purchases"), F.sum(read_amount("sales")).alias("sales_total"))
     )
-    return _start_aggregate(spark, per_day, ["customer_id", "day"], folder)
+    return _start_aggregate(spark, per_day, ["customer_id", "day"], folder, processing_time)
 
 
 def shopping_streaks(customer_days: DataFrame, max_gap_days: int = 3) -> DataFrame:
@@ -212,7 +233,9 @@ def shopping_streaks(customer_days: DataFrame, max_gap_days: int = 3) -> DataFra
 
 # Daily offer redemptions.
 
-def start_offer_redemptions(spark: SparkSession, purchases: DataFrame, folder: str) -> RunningStream:
+def start_offer_redemptions(
+    spark: SparkSession, purchases: DataFrame, folder: str, processing_time: str | None = None
+) -> RunningStream:
     """Daily tumbling windows of redemptions per offer and customer."""
     used = purchases.withColumn("ts", read_date("date").cast("timestamp_ntz")).where(
         F.col("offer_id").isNotNull() & F.col("ts").isNotNull()
@@ -220,7 +243,7 @@ def start_offer_redemptions(spark: SparkSession, purchases: DataFrame, folder: s
     counts = used.groupBy(F.window("ts", "1 day").alias("w"), "offer_id", "customer_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum(read_amount("sales")).alias("s")
     ).select(F.to_date(F.col("w.start")).alias("purchase_day"), "offer_id", "customer_id", "n", "s")
-    return _start_aggregate(spark, counts, ["purchase_day", "offer_id", "customer_id"], folder)
+    return _start_aggregate(spark, counts, ["purchase_day", "offer_id", "customer_id"], folder, processing_time)
 
 
 def offer_redemptions_view(state: DataFrame) -> DataFrame:
@@ -233,14 +256,16 @@ def offer_redemptions_view(state: DataFrame) -> DataFrame:
 
 # Weekly active customers.
 
-def start_weekly_buyers(spark: SparkSession, purchases: DataFrame, folder: str) -> RunningStream:
+def start_weekly_buyers(
+    spark: SparkSession, purchases: DataFrame, folder: str, processing_time: str | None = None
+) -> RunningStream:
     buyers = (
         purchases.withColumn("day", read_date("date"))
         .where(F.col("customer_id").isNotNull() & F.col("day").isNotNull())
         .groupBy(week_start("day").alias("week_start"), "customer_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return _start_aggregate(spark, buyers, ["week_start", "customer_id"], folder)
+    return _start_aggregate(spark, buyers, ["week_start", "customer_id"], folder, processing_time)
 
 
 def weekly_active_view(state: DataFrame) -> DataFrame:
