@@ -11,9 +11,11 @@ not depend on the order the records are read in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.operators.sliced import running_aggregates
+
 
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``, all columns kept in their order."""
@@ -43,17 +45,19 @@ def record_history(df: DataFrame, key: str, ts: str) -> DataFrame:
     """Type-2 history: each distinct (key, ts) version with ``valid_from``, ``valid_to`` and ``is_current``.
 
     ``valid_to`` is the next greater timestamp of the same key, NULL for the
-    current version.  Window partitions hold one key's versions, which the
-    window operator streams in timestamp order.
+    current version: the smallest timestamp among the key's later versions,
+    a running minimum that ``running_aggregates`` spreads over several tasks
+    when one key has very many versions.
     """
     versions = df.dropDuplicates([key, ts])
-    nxt = F.lead(ts).over(Window.partitionBy(key).orderBy(ts))
     rest = [c for c in df.columns if c not in (key, ts)]
-    return versions.select(
+    with_next = running_aggregates(
+        versions, [key], [F.col(ts).desc()], {"valid_to": ("min", ts)}, include_current=False
+    )
+    return with_next.select(
         F.col(key),
         F.col(ts).alias("valid_from"),
-        nxt.alias("valid_to"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
         *[F.col(c) for c in rest],
-    ).withColumn("is_current", F.col("valid_to").isNull()).select(
-        key, "valid_from", "valid_to", "is_current", *rest
     )

@@ -8,12 +8,13 @@ house card never forms one oversized shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import read_birth_date, read_date, week_number
 from basketlens.functions.numbers import read_amount
 from basketlens.operators.enrich import expand_offer_weeks, offer_week_bounds
+from basketlens.operators.sliced import running_aggregates
 from basketlens.schemas import FEED_COLUMNS
 from basketlens.sources.feeds import FEED_WIDTH, parse_feed, split_lines
 
@@ -200,7 +201,8 @@ def offers_without_purchases(offers: DataFrame, purchases: DataFrame) -> DataFra
     for every send, the recipient's first purchase day on or after the begin
     date.  The send had no purchase while live when that day is missing or
     after the end date.  Work per customer grows with their sends and
-    purchase days, never with their product.
+    purchase days, never with their product, and a customer with very many
+    sends is spread over several tasks (``running_aggregates``).
     """
     begin, end = read_date("begin_date"), read_date("end_date")
     sends = (
@@ -219,11 +221,12 @@ def offers_without_purchases(offers: DataFrame, purchases: DataFrame) -> DataFra
     events = sends.withColumn("is_purchase", F.lit(False)).unionByName(
         days.withColumn("is_purchase", F.lit(True)), allowMissingColumns=True
     )
-    w = Window.partitionBy("cust_id").orderBy(F.col("b").desc(), F.col("is_purchase").desc()).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    next_purchase = F.min(F.when(F.col("is_purchase"), F.col("b"))).over(w)
-    looked_up = events.withColumn("next_purchase", next_purchase).where(~F.col("is_purchase"))
+    looked_up = running_aggregates(
+        events,
+        ["cust_id"],
+        [F.col("b").desc(), F.col("is_purchase").desc()],
+        {"next_purchase": ("min", F.when(F.col("is_purchase"), F.col("b")))},
+    ).where(~F.col("is_purchase"))
     return looked_up.where(F.col("next_purchase").isNull() | (F.col("next_purchase") > F.col("e"))).select(
         "offer_id", "cust_id", "begin_date", "end_date",
         (F.datediff("e", "b") + 1).cast("int").alias("live_days"),
