@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.dates import read_birth_date, read_date, week_number
+from basketlens.functions.dates import read_birth_date, read_date, week_number, week_start
 from basketlens.functions.numbers import read_amount
 from basketlens.operators.enrich import expand_offer_weeks, offer_week_bounds
-from basketlens.operators.sliced import running_aggregates
 from basketlens.schemas import FEED_COLUMNS
 from basketlens.sources.feeds import FEED_WIDTH, parse_feed, split_lines
 
@@ -195,39 +194,37 @@ def customers_without_purchases(current_customers: DataFrame, purchases: DataFra
 def offers_without_purchases(offers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Offer sends whose recipient bought nothing while the offer was live.
 
-    An as-of lookup instead of a range join: each customer's sends and
-    distinct purchase days are merged and sorted by date, latest first (a
-    purchase before a send of the same day), and a running minimum gives,
-    for every send, the recipient's first purchase day on or after the begin
-    date.  The send had no purchase while live when that day is missing or
-    after the end date.  Work per customer grows with their sends and
-    purchase days, never with their product, and a customer with very many
-    sends is spread over several tasks (``running_aggregates``).
+    A range join made an equi-join by bucketing on the week: each send is
+    expanded into the weeks its live period touches, purchases are reduced to
+    distinct (customer, week, day), and the two meet on (customer, week) with
+    the day checked against the live period.  A send-week meets at most seven
+    purchase days, so the join never pairs a send with all of its customer's
+    purchases, and a customer with very many sends is split across tasks by
+    adaptive execution's skew-join handling.
     """
     begin, end = read_date("begin_date"), read_date("end_date")
+    key = ["offer_id", "cust_id", "begin_date", "end_date"]
     sends = (
-        offers.select("offer_id", "cust_id", "begin_date", "end_date")
+        offers.select(*key)
         .where(F.col("cust_id").isNotNull())
         .distinct()
         .withColumn("b", begin)
         .withColumn("e", end)
         .where(F.col("b") <= F.col("e"))
     )
+    send_weeks = sends.withColumn(
+        "week", F.explode(F.sequence(week_start("b"), week_start("e"), F.expr("INTERVAL 7 DAYS")))
+    )
     days = (
-        purchases.select(F.col("customer_id").alias("cust_id"), read_date("date").alias("b"))
-        .where(F.col("b").isNotNull() & F.col("cust_id").isNotNull())
+        purchases.select(F.col("customer_id").alias("buyer"), read_date("date").alias("day"))
+        .where(F.col("day").isNotNull() & F.col("buyer").isNotNull())
         .distinct()
+        .withColumn("day_week", week_start("day"))
+    )
+    hit = (F.col("cust_id") == F.col("buyer")) & (F.col("week") == F.col("day_week")) & F.col("day").between(
+        F.col("b"), F.col("e")
     )
-    events = sends.withColumn("is_purchase", F.lit(False)).unionByName(
-        days.withColumn("is_purchase", F.lit(True)), allowMissingColumns=True
-    )
-    looked_up = running_aggregates(
-        events,
-        ["cust_id"],
-        [F.col("b").desc(), F.col("is_purchase").desc()],
-        {"next_purchase": ("min", F.when(F.col("is_purchase"), F.col("b")))},
-    ).where(~F.col("is_purchase"))
-    return looked_up.where(F.col("next_purchase").isNull() | (F.col("next_purchase") > F.col("e"))).select(
-        "offer_id", "cust_id", "begin_date", "end_date",
-        (F.datediff("e", "b") + 1).cast("int").alias("live_days"),
+    bought = send_weeks.join(days, hit, "left_semi").select(*key).distinct()
+    return sends.join(bought, key, "left_anti").select(
+        *key, (F.datediff("e", "b") + 1).cast("int").alias("live_days")
     )
