@@ -84,8 +84,10 @@ def _python_fields(line):
     return [f if f != "" else None for f in next(csv.reader(io.StringIO(text), strict=False))]
 
 
-def test_feed_lines_split_like_python_csv(spark, small_tables):
-    lines = spark.read.parquet(f"{small_tables}/feed_lines.parquet")
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_feed_lines_split_like_python_csv(spark, small_tables, odd_tables, which):
+    tables = small_tables if which == "small" else odd_tables
+    lines = spark.read.parquet(f"{tables}/feed_lines.parquet")
     got = {
         r["line_id"]: (r["fields"], r["field_count"])
         for r in quality.classify_lines(lines).select("line_id", "fields", "field_count").collect()
