@@ -13,7 +13,9 @@ import inspect
 import pytest
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
-MODULES = ("reports", "quality", "analytics")
+MODULES = ("reports", "quality", "analytics", "feeds", "estimates")
+# Jobs that fit a model when called; their plans are checked through their feature builders' jobs.
+FITS_A_MODEL = {"customer_spend_segments", "offer_redemption_propensity"}
 
 
 def _jobs():
@@ -23,7 +25,7 @@ def _jobs():
         for name, fn in inspect.getmembers(m, inspect.isfunction):
             if fn.__module__ == m.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)
-                if params[:2] == ["spark", "tables_dir"] and "output_dir" not in params:
+                if params[:2] == ["spark", "tables_dir"] and "output_dir" not in params and name not in FITS_A_MODEL:
                     out.append(pytest.param(fn, id=name))
     return out
 
@@ -54,3 +56,16 @@ def test_report_aggregates_purchases_before_the_shuffle(spark, small_tables):
     df = reports.customer_weekly_status(spark, small_tables)
     plan = _physical(df)
     assert "partial_sum" in plan and "partial_count" in plan
+
+
+def test_model_feature_plans_stay_in_the_jvm(spark, small_tables):
+    from basketlens.operators import learning
+    from basketlens.operators.analytics import current_customers
+
+    purchases = spark.read.parquet(f"{small_tables}/purchases.parquet")
+    offers = spark.read.parquet(f"{small_tables}/offer_sends.parquet")
+    customers = current_customers(spark.read.parquet(f"{small_tables}/shoppers.parquet"), "2022-12-31")
+    for df in (learning.customer_profiles(purchases), learning.offer_send_features(offers, purchases, customers)):
+        plan = _physical(df)
+        for op in FORBIDDEN:
+            assert op not in plan, op
