@@ -38,19 +38,26 @@ def stream_purchases_to_table(spark: SparkSession, tables_dir: str, folder: str
     return _run(spark, tables_dir, "stream_purchases", S.start_purchase_table, folder).table.current()
 
 
-def stream_customer_weekly_status(spark: SparkSession, tables_dir: str, folder: str | None = None,
-                                  as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Report 1 kept up to date from the purchase stream."""
-    running = _run(spark, tables_dir, "stream_customer_weekly", S.start_customer_week_state, folder)
+def _weekly_reports(spark: SparkSession, tables_dir: str, folder: str | None, as_of) -> S.RunningReports:
     customers = reports.customers_per_band(enrich.enrich_customers(inputs.customers(spark, tables_dir), as_of))
     offers = enrich.offer_weeks_per_customer_from_offers(inputs.offers(spark, tables_dir), inputs.weeks(spark, tables_dir))
-    return S.customer_weekly_view(running.state(), offers, customers)
+    running = S.start_weekly_reports(
+        spark, _stream(spark, tables_dir), folder or new_output_dir(spark, "stream_weekly_reports"), offers, customers
+    )
+    run_until_caught_up(running.query)
+    return running
+
+
+def stream_customer_weekly_status(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                                  as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Report 1 kept up to date from the purchase stream, as a table each micro-batch updates."""
+    return _weekly_reports(spark, tables_dir, folder, as_of).report1()
 
 
 def stream_overall_weekly_status(spark: SparkSession, tables_dir: str, folder: str | None = None,
                                  as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Report 2 kept up to date from the purchase stream."""
-    return reports.overall_weekly_status(stream_customer_weekly_status(spark, tables_dir, folder, as_of))
+    """Report 2 kept up to date from the purchase stream, as a table each micro-batch updates."""
+    return _weekly_reports(spark, tables_dir, folder, as_of).report2()
 
 
 def stream_busiest_weekday(spark: SparkSession, tables_dir: str, folder: str | None = None,

@@ -24,6 +24,7 @@ from basketlens.functions.numbers import read_amount
 from basketlens.operators import reports
 from basketlens.operators.dedupe import latest_per_key
 from basketlens.operators.enrich import enrich_transactions
+from basketlens.session import cut_lineage
 from basketlens.sources.keyed_table import KeyedTable
 from basketlens.streaming.sinks import BATCH_COL, batch_tag, start_into_table, with_batch_column
 
@@ -90,6 +91,89 @@ def customer_weekly_view(state: DataFrame, offers_per_week: DataFrame, customers
     return reports.customer_weekly_from_parts(state, offers_per_week, customers_per_band)
 
 
+def _rows_of_latest_batch(keys: list[str]):
+    """Combine for tables where each batch rewrites every row of the keys it touches: keep the latest batch's rows."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        latest = F.max(BATCH_COL).over(Window.partitionBy(*keys))
+        return rows.withColumn("_latest", latest).where(F.col(BATCH_COL) == F.col("_latest")).drop("_latest")
+
+    return combine
+
+
+@dataclass
+class RunningReports:
+    """A started stream keeping reports 1 and 2 as tables."""
+
+    query: StreamingQuery
+    customer_weekly: KeyedTable
+    overall_weekly: KeyedTable
+
+    def report1(self) -> DataFrame:
+        return self.customer_weekly.current().drop(BATCH_COL)
+
+    def report2(self) -> DataFrame:
+        return self.overall_weekly.current().drop(BATCH_COL)
+
+
+def start_weekly_reports(
+    spark: SparkSession,
+    purchases: DataFrame,
+    folder: str,
+    offers_per_week: DataFrame,
+    customers_per_band: DataFrame,
+    processing_time: str | None = None,
+    compact_every: int | None = 50,
+) -> RunningReports:
+    """Keep reports 1 and 2 as tables that each micro-batch updates where its purchases changed them.
+
+    Spark keeps the running per-(week, customer) purchase aggregates in its
+    state store; each batch emits the customer weeks it changed.  Their
+    report-1 rows are rebuilt against the static offer and customer tables
+    (written once when the stream starts) and replace the previous rows of
+    those customer weeks; report 2 is then recomputed for the weeks touched.
+    Every table is written under the batch id, so a replayed batch rewrites
+    the same rows.
+    """
+    offers_static = cut_lineage(offers_per_week)
+    customers_static = cut_lineage(customers_per_band)
+    aggregated = customer_week_aggregates(purchases)
+    report_schema = with_batch_column(
+        reports.customer_weekly_from_parts(
+            spark.createDataFrame([], aggregated.schema), offers_static, customers_static
+        ).schema
+    )
+    weekly = KeyedTable(spark, os.path.join(folder, "customer_weekly_status"), ["sales_week_number", "customer_id"],
+                        BATCH_COL, report_schema, combine=_rows_of_latest_batch(["sales_week_number", "customer_id"]))
+    overall_schema = with_batch_column(
+        reports.overall_weekly_status(spark.createDataFrame([], report_schema).drop(BATCH_COL)).schema
+    )
+    overall = KeyedTable(spark, os.path.join(folder, "overall_weekly_status"), ["sales_week_number"], BATCH_COL,
+                         overall_schema)
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        tag = batch_tag(batch_id)
+        batch = F.lit(batch_id).cast("long")
+        changed.persist()
+        rows = reports.customer_weekly_from_parts(changed, offers_static, customers_static)
+        weekly.write(rows.withColumn(BATCH_COL, batch), tag)
+        touched = changed.select(F.col("week").alias("_week")).distinct()
+        current = weekly.current().drop(BATCH_COL)
+        affected = current.join(touched, current["sales_week_number"].eqNullSafe(touched["_week"]), "left_semi")
+        overall.write(reports.overall_weekly_status(affected).withColumn(BATCH_COL, batch), tag)
+        changed.unpersist()
+        weekly.compact_if_needed(compact_every)
+        overall.compact_if_needed(compact_every)
+
+    writer = (
+        aggregated.writeStream.outputMode("update")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
+    )
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return RunningReports(writer.start(), weekly, overall)
+
+
 # Report 3.
 
 def start_customer_weekday_state(

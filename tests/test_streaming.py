@@ -116,3 +116,27 @@ def test_lateness_buckets(spark):
     df = spark.createDataFrame(rows, "date string, received_at timestamp_ntz")
     got = [r[0] for r in df.select(S.lateness_bucket()).collect()]
     assert got == ["same_or_next_day", "up_to_week", "same_or_next_day", "later", "undated"]
+
+
+def test_report_tables_follow_the_stream_across_restarts(spark, purchase_files, small_tables, tmp_path):
+    purchases, parts, incoming = purchase_files
+    folder = str(tmp_path / "reports")
+    customers = reports.customers_per_band(
+        enrich.enrich_customers(spark.read.parquet(f"{small_tables}/shoppers.parquet").select(
+            "cust_id", "cust_name", "cust_dob", "gender"), "2022-12-31"))
+    offers = enrich.offer_weeks_per_customer_from_offers(
+        spark.read.parquet(f"{small_tables}/offer_sends.parquet"),
+        spark.read.parquet(f"{small_tables}/week_list.parquet").select(F.col("number").alias("week_number")),
+    )
+    _deliver(parts, incoming, 1)
+    first = S.start_weekly_reports(spark, _stream(spark, incoming, purchases.schema), folder, offers, customers,
+                                   compact_every=1)
+    run_until_caught_up(first.query)
+    _deliver(parts, incoming, 3)
+    again = S.start_weekly_reports(spark, _stream(spark, incoming, purchases.schema), folder, offers, customers,
+                                   compact_every=1)
+    run_until_caught_up(again.query)
+    assert again.customer_weekly.base_tag() is not None
+    batch = report_jobs.customer_weekly_status(spark, small_tables)
+    assert _rows(again.report1()) == _rows(batch)
+    assert _rows(again.report2()) == _rows(reports.overall_weekly_status(batch))
