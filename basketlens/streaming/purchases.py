@@ -80,17 +80,6 @@ def customer_week_aggregates(purchases: DataFrame) -> DataFrame:
     return reports.purchases_per_customer_week(enrich_transactions(purchases))
 
 
-def start_customer_week_state(
-    spark: SparkSession, purchases: DataFrame, folder: str, processing_time: str | None = None
-) -> RunningStream:
-    return _start_aggregate(spark, customer_week_aggregates(purchases), ["week", "customer_id"], folder, processing_time)
-
-
-def customer_weekly_view(state: DataFrame, offers_per_week: DataFrame, customers_per_band: DataFrame) -> DataFrame:
-    """Report 1 from the streamed per-customer-week aggregates and the static offer and customer tables."""
-    return reports.customer_weekly_from_parts(state, offers_per_week, customers_per_band)
-
-
 def _rows_of_latest_batch(keys: list[str]):
     """Combine for tables where each batch rewrites every row of the keys it touches: keep the latest batch's rows."""
 

@@ -62,32 +62,37 @@ def test_purchase_table_survives_a_restart(spark, purchase_files, tmp_path):
     assert _rows(running.table.current()) == _rows(latest_per_key(purchases, ["transaction_id"], "received_at"))
 
 
-def test_weekly_report_state_survives_a_replayed_batch(spark, purchase_files, small_tables, tmp_path):
+def _static_parts(spark, small_tables):
+    customers = reports.customers_per_band(
+        enrich.enrich_customers(spark.read.parquet(f"{small_tables}/shoppers.parquet").select(
+            "cust_id", "cust_name", "cust_dob", "gender"), "2022-12-31"))
+    offers = enrich.offer_weeks_per_customer_from_offers(
+        spark.read.parquet(f"{small_tables}/offer_sends.parquet"),
+        spark.read.parquet(f"{small_tables}/week_list.parquet").select(F.col("number").alias("week_number")),
+    )
+    return offers, customers
+
+
+def test_weekly_reports_survive_a_replayed_batch(spark, purchase_files, small_tables, tmp_path):
     purchases, parts, incoming = purchase_files
-    state = str(tmp_path / "state")
+    folder = str(tmp_path / "state")
+    offers, customers = _static_parts(spark, small_tables)
     _deliver(parts, incoming, 3)
-    first = S.start_customer_week_state(spark, _stream(spark, incoming, purchases.schema), state)
+    first = S.start_weekly_reports(spark, _stream(spark, incoming, purchases.schema), folder, offers, customers)
     run_until_caught_up(first.query)
-    commits = os.path.join(state, "checkpoint", "commits")
+    commits = os.path.join(folder, "checkpoint", "commits")
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
     # Lose the record that the last batch finished, as a crash right after its write would.
     os.remove(os.path.join(commits, str(last)))
     checksum = os.path.join(commits, f".{last}.crc")
     if os.path.exists(checksum):
         os.remove(checksum)
-    again = S.start_customer_week_state(spark, _stream(spark, incoming, purchases.schema), state)
+    again = S.start_weekly_reports(spark, _stream(spark, incoming, purchases.schema), folder, offers, customers)
     run_until_caught_up(again.query)
 
-    customers = reports.customers_per_band(
-        enrich.enrich_customers(spark.read.parquet(f"{small_tables}/shoppers.parquet").select(
-            "cust_id", "cust_name", "cust_dob", "gender"), "2022-12-31"))
-    offers = enrich.offer_weeks_per_customer_from_offers(
-        spark.read.parquet(f"{small_tables}/offer_sends.parquet"),
-        spark.read.parquet(f"{small_tables}/week_list.parquet").select(F.col("number").alias("week_number")),
-    )
-    streamed = S.customer_weekly_view(again.state(), offers, customers)
     batch = report_jobs.customer_weekly_status(spark, small_tables)
-    assert _rows(streamed) == _rows(batch)
+    assert _rows(again.report1()) == _rows(batch)
+    assert _rows(again.report2()) == _rows(reports.overall_weekly_status(batch))
 
 
 def test_shopping_streaks_ignore_arrival_order(spark):
@@ -121,13 +126,7 @@ def test_lateness_buckets(spark):
 def test_report_tables_follow_the_stream_across_restarts(spark, purchase_files, small_tables, tmp_path):
     purchases, parts, incoming = purchase_files
     folder = str(tmp_path / "reports")
-    customers = reports.customers_per_band(
-        enrich.enrich_customers(spark.read.parquet(f"{small_tables}/shoppers.parquet").select(
-            "cust_id", "cust_name", "cust_dob", "gender"), "2022-12-31"))
-    offers = enrich.offer_weeks_per_customer_from_offers(
-        spark.read.parquet(f"{small_tables}/offer_sends.parquet"),
-        spark.read.parquet(f"{small_tables}/week_list.parquet").select(F.col("number").alias("week_number")),
-    )
+    offers, customers = _static_parts(spark, small_tables)
     _deliver(parts, incoming, 1)
     first = S.start_weekly_reports(spark, _stream(spark, incoming, purchases.schema), folder, offers, customers,
                                    compact_every=1)
