@@ -24,7 +24,6 @@ from basketlens.functions.numbers import read_amount
 from basketlens.operators import reports
 from basketlens.operators.dedupe import latest_per_key
 from basketlens.operators.enrich import enrich_transactions
-from basketlens.session import cut_lineage
 from basketlens.sources.keyed_table import KeyedTable
 from basketlens.streaming.sinks import BATCH_COL, batch_tag, start_into_table, with_batch_column
 
@@ -119,13 +118,15 @@ def start_weekly_reports(
     Spark keeps the running per-(week, customer) purchase aggregates in its
     state store; each batch emits the customer weeks it changed.  Their
     report-1 rows are rebuilt against the static offer and customer tables
-    (written once when the stream starts) and replace the previous rows of
+    (computed once and kept in memory) and replace the previous rows of
     those customer weeks; report 2 is then recomputed for the weeks touched.
     Every table is written under the batch id, so a replayed batch rewrites
     the same rows.
     """
-    offers_static = cut_lineage(offers_per_week)
-    customers_static = cut_lineage(customers_per_band)
+    # Static sides of the stream-static joins: computed once, kept for every batch; a lost
+    # executor recomputes them from the static tables.
+    offers_static = offers_per_week.persist()
+    customers_static = customers_per_band.persist()
     aggregated = customer_week_aggregates(purchases)
     report_schema = with_batch_column(
         reports.customer_weekly_from_parts(
