@@ -45,6 +45,8 @@ def _weekly_reports(spark: SparkSession, tables_dir: str, folder: str | None, as
         spark, _stream(spark, tables_dir), folder or new_output_dir(spark, "stream_weekly_reports"), offers, customers
     )
     run_until_caught_up(running.query)
+    offers.unpersist()
+    customers.unpersist()
     return running
 
 
