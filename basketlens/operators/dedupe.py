@@ -18,8 +18,20 @@ from basketlens.operators.sliced import running_aggregates
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
-    """One row per key: the row with the greatest ``order_col``, all columns kept in their order."""
+    """One row per key: the row with the greatest ``order_col``, all columns kept in their order.
+
+    When ``order_col`` is itself a key, rows equal in all keys are copies
+    and any one of them is kept.
+    """
     others = [c for c in df.columns if c not in keys and c != order_col]
+    if order_col in keys:
+        if not others:
+            return df.select(*keys).distinct().select(*df.columns)
+        packed = F.max(F.struct(*[F.col(c) for c in others])).alias("_latest")
+        out = df.groupBy(*keys).agg(packed)
+        return out.select(*[F.col(k) for k in keys], *[F.col(f"_latest.{c}").alias(c) for c in others]).select(
+            *df.columns
+        )
     packed = F.max(F.struct(F.col(order_col).alias("_o"), *[F.col(c) for c in others])).alias("_latest")
     out = df.groupBy(*keys).agg(packed)
     return out.select(

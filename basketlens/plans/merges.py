@@ -52,14 +52,21 @@ def upsert_customer_master(spark: SparkSession, tables_dir: str, output_dir: str
 
 
 def customer_master_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """History table of customer records: each version with the period it was current."""
+    """History table of customer records: each delivered version with the period it was current.
+
+    Deliveries are merged by delivery day into a table of versions keyed by
+    (cust_id, delivered_at), so a repeated delivery adds nothing.  The history
+    is then derived from all versions: a new version closes the one before it
+    (its ``valid_to``) and becomes the current one.  The history is written
+    as a table under ``output_dir``.
+    """
     out = output_dir or new_output_dir(spark, "customer_history")
-    history = record_history(
-        inputs.shoppers(spark, tables_dir).select("cust_id", "delivered_at", "cust_name", "cust_dob", "gender"),
-        "cust_id",
-        "delivered_at",
-    )
-    return write_table(history, out)
+    deliveries = inputs.shoppers(spark, tables_dir).select("cust_id", "delivered_at", "cust_name", "cust_dob", "gender")
+    versions = KeyedTable(spark, os.path.join(out, "versions"), ["cust_id", "delivered_at"], "delivered_at",
+                          deliveries.schema)
+    _merge_by_day(versions, deliveries, "delivered_at", chunk_days=None)
+    history = record_history(versions.current(), "cust_id", "delivered_at")
+    return write_table(history, os.path.join(out, "history"))
 
 
 def _merge_by_day(
