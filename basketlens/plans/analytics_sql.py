@@ -197,10 +197,6 @@ SELECT lower(regexp_replace(offer_name, '^\\s+|\\s+$', '', 'g')) AS campaign,
 FROM offer_sends WHERE offer_name IS NOT NULL GROUP BY 1
 """
 
-APPROX_TOP_PRODUCTS_SQL = """
-SELECT product_id, COUNT(*) AS count_est FROM purchases GROUP BY product_id
-HAVING COUNT(*) >= 0.005 * (SELECT COUNT(*) FROM purchases)
-"""
 
 WEEKDAY_BY_AGE_GROUP_PIVOT_SQL = """
 WITH counts AS ({counts})
