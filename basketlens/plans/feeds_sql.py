@@ -1,18 +1,20 @@
 """Reference SQL for the feed jobs, for DuckDB over a ``feed_lines`` view.
 
 Fields are split with one regular expression per line: each field follows a
-comma (one is prepended), and is either a double-quoted text with doubled
-quotes inside or a run of non-comma characters.
+comma (one is prepended), and is a double-quoted text with doubled quotes
+inside, a quote left open to the end of the line, or a run of non-comma
+characters.
 """
 
 # Line text without one trailing carriage return.
 LINE_TEXT = "CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END"
 # Raw fields of the line text, quotes still on.
-RAW_FIELDS = "regexp_extract_all(',' || {0}, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1)"
+RAW_FIELDS = "regexp_extract_all(',' || {0}, ',(\"(?:[^\"]|\"\")*\"|\"(?:[^\"]|\"\")*$|[^,]*)', 1)"
 # A field without enclosing quotes and with doubled quotes undone; empty is NULL.
 UNQUOTE = (
     "list_transform({0}, lambda f: nullif(CASE WHEN length(f) >= 2 AND prefix(f, '\"') AND suffix(f, '\"') "
-    "THEN replace(f[2:length(f) - 1], '\"\"', '\"') ELSE f END, ''))"
+    "THEN replace(f[2:length(f) - 1], '\"\"', '\"') WHEN prefix(f, '\"') THEN replace(f[2:], '\"\"', '\"') "
+    "ELSE f END, ''))"
 )
 
 SPLIT_LINES = f"""

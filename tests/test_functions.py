@@ -150,6 +150,8 @@ def test_read_int_variants(spark):
         (",,", [None, None, None]),
         ("a", ["a"]),
         (" a , b", [" a ", " b"]),
+        ('1,"abc,def', ["1", "abc,def"]),
+        ('1,""', ["1", None]),
     ],
 )
 def test_csv_fields(spark, line, fields):
