@@ -310,3 +310,66 @@ def offer_campaign_reach(offers: DataFrame) -> DataFrame:
             F.max(read_date("end_date")).alias("last_end"),
         )
     )
+
+
+# Days before an offer begins that serve as its recipients' baseline spend.
+UPLIFT_BASELINE_DAYS = 28
+
+
+def offer_spend_uplift(offers: DataFrame, purchases: DataFrame, baseline_days: int = UPLIFT_BASELINE_DAYS) -> DataFrame:
+    """Per offer: recipients' weekly spend while the offer is live against the weeks before it began.
+
+    Each distinct send with readable dates and begin <= end is one recipient
+    period.  Spend during the offer is the recipient's readable amounts from
+    begin to end; the baseline is the ``baseline_days`` days before begin.
+    Both are turned into spend per week and averaged over the offer's sends;
+    ``uplift`` is the ratio minus one, NULL without baseline spend.
+
+    The day ranges are joined as an equi-join on (customer, week): each send
+    is expanded into the weeks from its baseline start to its end, purchases
+    are reduced to spend per (customer, day), and a send-week meets at most
+    seven days, so no send is compared with all of its customer's purchases.
+    """
+    begin, end = read_date("begin_date"), read_date("end_date")
+    sends = (
+        offers.select("offer_id", "cust_id", begin.alias("b"), end.alias("e"))
+        .where(F.col("cust_id").isNotNull() & (F.col("b") <= F.col("e")))
+        .distinct()
+        .withColumn("from_day", F.date_sub("b", baseline_days))
+    )
+    send_weeks = sends.withColumn(
+        "week", F.explode(F.sequence(week_start("from_day"), week_start("e"), F.expr("INTERVAL 7 DAYS")))
+    )
+    daily = (
+        dated_purchases(purchases)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "day")
+        .agg(F.sum("amount").alias("spend"))
+        .withColumn("day_week", week_start("day"))
+    )
+    cond = (
+        (F.col("cust_id") == F.col("customer_id"))
+        & (F.col("week") == F.col("day_week"))
+        & F.col("day").between(F.col("from_day"), F.col("e"))
+    )
+    matched = send_weeks.join(daily, cond, "left")
+    during = F.when(F.col("day") >= F.col("b"), F.col("spend"))
+    before = F.when(F.col("day") < F.col("b"), F.col("spend"))
+    per_send = matched.groupBy("offer_id", "cust_id", "b", "e").agg(
+        F.coalesce(F.sum(during), F.lit(0.0)).alias("during"),
+        F.coalesce(F.sum(before), F.lit(0.0)).alias("before"),
+    )
+    weekly = per_send.select(
+        "offer_id",
+        (F.col("during") * 7 / (F.datediff("e", "b") + 1)).alias("during_weekly"),
+        (F.col("before") * 7 / F.lit(baseline_days)).alias("before_weekly"),
+    )
+    out = weekly.groupBy("offer_id").agg(
+        F.count(F.lit(1)).alias("sends"),
+        F.avg("during_weekly").alias("weekly_spend_during"),
+        F.avg("before_weekly").alias("weekly_spend_before"),
+    )
+    return out.withColumn(
+        "uplift",
+        F.when(F.col("weekly_spend_before") > 0, F.col("weekly_spend_during") / F.col("weekly_spend_before") - 1),
+    )

@@ -106,3 +106,8 @@ def cohort_retention_by_first_week(spark: SparkSession, tables_dir: str) -> Data
 def offer_campaign_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reach of each campaign name."""
     return A.offer_campaign_reach(inputs.offers(spark, tables_dir))
+
+
+def offer_spend_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per offer, recipients' weekly spend while it is live against the four weeks before it."""
+    return A.offer_spend_uplift(inputs.offers(spark, tables_dir), inputs.purchases(spark, tables_dir))

@@ -219,3 +219,33 @@ def _pivot_sql() -> str:
 
 
 WEEKDAY_BY_AGE_GROUP_PIVOT_SQL = _pivot_sql()
+
+OFFER_SPEND_UPLIFT_SQL = f"""
+WITH sends AS (
+  SELECT DISTINCT offer_id, cust_id, {DATE_OF.format('begin_date')} AS b, {DATE_OF.format('end_date')} AS e
+  FROM offer_sends WHERE cust_id IS NOT NULL
+),
+live AS (SELECT * FROM sends WHERE b <= e),
+spend AS (
+  SELECT customer_id, {DATE_OF.format('date')} AS day, {AMOUNT_OF.format('sales')} AS amount
+  FROM purchases WHERE customer_id IS NOT NULL
+),
+per_send AS (
+  SELECT s.offer_id, s.cust_id, s.b, s.e,
+         COALESCE(SUM(p.amount) FILTER (WHERE p.day BETWEEN s.b AND s.e), 0.0) AS during,
+         COALESCE(SUM(p.amount) FILTER (WHERE p.day BETWEEN s.b - INTERVAL 28 DAY AND s.b - INTERVAL 1 DAY), 0.0)
+           AS before
+  FROM live s LEFT JOIN spend p ON p.customer_id = s.cust_id AND p.day BETWEEN s.b - INTERVAL 28 DAY AND s.e
+  GROUP BY ALL
+),
+weekly AS (
+  SELECT offer_id, during * 7 / (e - b + 1) AS during_weekly, before * 7 / 28 AS before_weekly FROM per_send
+),
+per_offer AS (
+  SELECT offer_id, COUNT(*) AS sends, AVG(during_weekly) AS weekly_spend_during,
+         AVG(before_weekly) AS weekly_spend_before
+  FROM weekly GROUP BY offer_id
+)
+SELECT *, CASE WHEN weekly_spend_before > 0 THEN weekly_spend_during / weekly_spend_before - 1 END AS uplift
+FROM per_offer
+"""
