@@ -26,7 +26,7 @@ shuffle as a handful of partial rows instead of a skewed partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.numbers import read_amount, read_int_strict
@@ -34,11 +34,14 @@ from basketlens.operators.checks import require_columns
 from basketlens.operators.enrich import offer_weeks_per_customer
 
 
-def purchases_per_customer_week(transactions: DataFrame) -> DataFrame:
-    """Per (week, customer): rows ``n``, sales sum ``s``, redeemed ``r`` and visits ``v`` (non-NULL weeks)."""
+def purchases_per_customer_week(transactions: DataFrame, week: Column | None = None) -> DataFrame:
+    """Per (week, customer): rows ``n``, sales sum ``s``, redeemed ``r`` and visits ``v`` (non-NULL weeks).
+
+    ``week`` is the week key, by default the ``sales_week_number`` column.
+    """
     return (
         transactions.select(
-            F.col("sales_week_number").alias("week"),
+            (F.col("sales_week_number") if week is None else week).alias("week"),
             "customer_id",
             read_amount("sales").alias("amount"),
             "offer_id",

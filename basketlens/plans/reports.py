@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import read_date, week_start
-from basketlens.functions.numbers import read_amount
 from basketlens.operators import enrich, reports
 from basketlens.operators.dedupe import latest_per_key
 from basketlens.plans import inputs
@@ -133,21 +132,8 @@ def year_aware_customer_weekly_status(
         .agg(F.count(F.lit(1)).alias("live_rows"), F.count("offer_id").alias("received"))
         .withColumnRenamed("week_start", "week_number")
     )
-    tx = inputs.transactions(spark, tables_dir)
-    purchases = (
-        tx.select(
-            week_start(read_date("date")).alias("week"),
-            "customer_id",
-            read_amount("sales").alias("amount"),
-            "offer_id",
-        )
-        .groupBy("week", "customer_id")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("amount").alias("s"),
-            F.count("offer_id").alias("r"),
-            F.count("week").alias("v"),
-        )
+    purchases = reports.purchases_per_customer_week(
+        inputs.transactions(spark, tables_dir), week_start(read_date("date"))
     )
     customers = reports.customers_per_band(
         enrich.enrich_customers(inputs.customers(spark, tables_dir), as_of)
