@@ -373,3 +373,35 @@ def offer_spend_uplift(offers: DataFrame, purchases: DataFrame, baseline_days: i
         "uplift",
         F.when(F.col("weekly_spend_before") > 0, F.col("weekly_spend_during") / F.col("weekly_spend_before") - 1),
     )
+
+
+# Weeks without a purchase, counted back from the last purchase day in the data, after which a customer lapses.
+LAPSE_WEEKS = 13
+
+
+def customer_lapse_flags(purchases: DataFrame, customers: DataFrame, weeks: int = LAPSE_WEEKS) -> DataFrame:
+    """Per age band of current customers: how many never bought, how many lapsed, how many are active.
+
+    A customer has lapsed when their last purchase day is more than
+    ``weeks`` weeks before the last purchase day in the data (a scalar
+    subquery, evaluated once).  ``lapse_rate`` is lapsed over customers who
+    ever bought, NULL when none did.
+    """
+    dated = dated_purchases(purchases)
+    last_day = dated.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max("day").alias("last_day")
+    )
+    data_end = dated.agg(F.max("day")).scalar()
+    joined = customers.select("cust_id", "age_group").join(
+        last_day, customers["cust_id"] == last_day["customer_id"], "left"
+    )
+    cutoff = F.date_sub(data_end, 7 * weeks)
+    lapsed = F.col("last_day").isNotNull() & (F.col("last_day") < cutoff)
+    out = joined.groupBy("age_group").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(F.col("last_day").isNull(), 1)).alias("never_bought"),
+        F.count(F.when(lapsed, 1)).alias("lapsed"),
+        F.count(F.when(F.col("last_day") >= cutoff, 1)).alias("active"),
+    )
+    buyers = F.col("customers") - F.col("never_bought")
+    return out.withColumn("lapse_rate", F.when(buyers > 0, F.col("lapsed") / buyers))

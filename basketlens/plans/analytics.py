@@ -111,3 +111,8 @@ def offer_campaign_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 def offer_spend_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per offer, recipients' weekly spend while it is live against the four weeks before it."""
     return A.offer_spend_uplift(inputs.offers(spark, tables_dir), inputs.purchases(spark, tables_dir))
+
+
+def customer_lapse_flags(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per age band, current customers who never bought, lapsed (no purchase in the last 13 weeks) or are active."""
+    return A.customer_lapse_flags(inputs.purchases(spark, tables_dir), _current(spark, tables_dir, as_of))

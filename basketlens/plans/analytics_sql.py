@@ -249,3 +249,22 @@ per_offer AS (
 SELECT *, CASE WHEN weekly_spend_before > 0 THEN weekly_spend_during / weekly_spend_before - 1 END AS uplift
 FROM per_offer
 """
+
+CUSTOMER_LAPSE_FLAGS_SQL = f"""
+WITH {CURRENT_CUSTOMERS}, {DATED},
+last_days AS (
+  SELECT customer_id, MAX(day) AS last_day FROM dated WHERE customer_id IS NOT NULL GROUP BY customer_id
+),
+cutoff AS (SELECT CAST(MAX(day) - INTERVAL 91 DAY AS DATE) AS cutoff FROM dated),
+flagged AS (
+  SELECT c.age_group, l.last_day, (SELECT cutoff FROM cutoff) AS cutoff
+  FROM current_customers c LEFT JOIN last_days l ON c.cust_id = l.customer_id
+),
+counted AS (
+  SELECT age_group, COUNT(*) AS customers, COUNT(*) FILTER (WHERE last_day IS NULL) AS never_bought,
+         COUNT(*) FILTER (WHERE last_day < cutoff) AS lapsed, COUNT(*) FILTER (WHERE last_day >= cutoff) AS active
+  FROM flagged GROUP BY age_group
+)
+SELECT *, CASE WHEN customers - never_bought > 0 THEN lapsed / (customers - never_bought) END AS lapse_rate
+FROM counted
+"""
