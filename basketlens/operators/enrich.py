@@ -72,7 +72,7 @@ def listed_weeks(weeks: DataFrame) -> DataFrame:
     )
 
 
-def _offer_weeks_exploded(offers: DataFrame) -> DataFrame:
+def offer_weeks_exploded(offers: DataFrame) -> DataFrame:
     """Offer rows with their bounds and one ``week_number`` per week from begin to end (none when reversed)."""
     bounded = offer_week_bounds(offers)
     b, e = F.col("begin_week_number"), F.col("end_week_number")
@@ -90,7 +90,7 @@ def expand_offer_weeks(offers: DataFrame, weeks: DataFrame | None) -> DataFrame:
     week list every week in range is kept.
     """
     require_columns(offers, "offers", ["offer_id", "offer_name", "cust_id", "begin_date", "end_date"])
-    exploded = _offer_weeks_exploded(offers)
+    exploded = offer_weeks_exploded(offers)
     if weeks is not None:
         exploded = exploded.join(F.broadcast(listed_weeks(weeks)), "week_number").withColumn(
             "_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))
@@ -121,7 +121,7 @@ def offer_weeks_per_customer_from_offers(offers: DataFrame, weeks: DataFrame | N
     Offers with no recipient are dropped before the expansion, and a week
     listed several times multiplies the counts instead of repeating rows.
     """
-    exploded = _offer_weeks_exploded(offers.where(F.col("cust_id").isNotNull()))
+    exploded = offer_weeks_exploded(offers.where(F.col("cust_id").isNotNull()))
     copies = F.lit(1)
     if weeks is not None:
         exploded = exploded.join(F.broadcast(listed_weeks(weeks)), "week_number")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.dates import read_birth_date, read_date, week_number, week_start
 from basketlens.functions.numbers import read_amount
-from basketlens.operators.enrich import expand_offer_weeks, offer_week_bounds
+from basketlens.operators.enrich import expand_offer_weeks, listed_weeks, offer_week_bounds, offer_weeks_exploded
 from basketlens.schemas import FEED_COLUMNS
 from basketlens.sources.feeds import FEED_WIDTH, parse_feed, split_lines
 
@@ -121,13 +121,19 @@ def overlapping_offer_weeks(offers: DataFrame, weeks: DataFrame) -> DataFrame:
 
 
 def redeemed_without_receipt(purchases: DataFrame, offers: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Purchases redeeming an offer the buyer was not sent for that week."""
+    """Purchases redeeming an offer the buyer was not sent for that week.
+
+    Only whether a (week, customer, offer) was sent matters, so the offers
+    are expanded over their weeks without repeating listed weeks, kept to
+    the listed weeks, and reduced to distinct triples before the anti-join.
+    """
     week = week_number(read_date("date"))
     used = purchases.where(F.col("offer_id").isNotNull()).withColumn("sales_week_number", week).where(
         F.col("sales_week_number").isNotNull()
     )
+    expanded = offer_weeks_exploded(offers.where(F.col("cust_id").isNotNull() & F.col("offer_id").isNotNull()))
     sent = (
-        expand_offer_weeks(offers.where(F.col("cust_id").isNotNull()), weeks)
+        expanded.join(F.broadcast(listed_weeks(weeks)), "week_number", "left_semi")
         .select("week_number", "cust_id", F.col("offer_id").alias("sent_offer_id"))
         .distinct()
     )
