@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.dates import read_birth_date, read_date, week_number, week_start
 from basketlens.functions.numbers import read_amount
-from basketlens.operators.enrich import expand_offer_weeks, listed_weeks, offer_week_bounds, offer_weeks_exploded
+from basketlens.operators.enrich import listed_weeks, offer_week_bounds, offer_weeks_exploded
 from basketlens.schemas import FEED_COLUMNS
 from basketlens.sources.feeds import FEED_WIDTH, parse_feed, split_lines
 
@@ -111,12 +111,21 @@ def offers_without_weeks(offers: DataFrame) -> DataFrame:
 
 
 def overlapping_offer_weeks(offers: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Customer weeks with more than one live offer row, where report 1 multiplies sales and visits."""
-    expanded = expand_offer_weeks(offers.where(F.col("cust_id").isNotNull()), weeks)
+    """Customer weeks with more than one live offer row, where report 1 multiplies sales and visits.
+
+    A week listed several times counts once per listing, as in the offer
+    expansion, but by its listing count rather than by repeated rows.
+    """
+    expanded = offer_weeks_exploded(offers.where(F.col("cust_id").isNotNull()))
+    listed = expanded.join(F.broadcast(listed_weeks(weeks)), "week_number")
     return (
-        expanded.groupBy("week_number", "cust_id")
-        .agg(F.count(F.lit(1)).alias("live_offer_rows"), F.countDistinct("offer_id").alias("distinct_offers"))
+        listed.groupBy("week_number", "cust_id")
+        .agg(F.sum("copies").alias("live_offer_rows"), F.countDistinct("offer_id").alias("distinct_offers"))
         .where(F.col("live_offer_rows") > 1)
+        .select(
+            F.col("week_number").cast("int").alias("week_number"), "cust_id",
+            F.col("live_offer_rows").cast("bigint").alias("live_offer_rows"), "distinct_offers",
+        )
     )
 
 

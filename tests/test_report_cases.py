@@ -174,3 +174,16 @@ def test_missing_input_is_a_clear_error(spark):
         reports.customer_weekly_status(customers, None, tx)
     with pytest.raises(ValueError):
         reports.overall_weekly_status(None)
+
+
+def test_overlap_counts_a_week_listed_twice_twice(spark):
+    from basketlens.operators.quality import overlapping_offer_weeks
+
+    offers = spark.createDataFrame(
+        [("A", "a", "2", "2020-02-02", "2020-02-08"), ("B", "b", "3", "2020-02-02", "2020-02-15")], OFFER_SCHEMA
+    )
+    weeks = spark.createDataFrame([(6,), (6,), (7,)], "week_number int")
+    expanded = _rows(enrich.expand_offer_weeks(offers, weeks).groupBy("week_number", "cust_id").count())
+    overlaps = _rows(overlapping_offer_weeks(offers, weeks))
+    assert overlaps == [(6, "2", 2, 1), (6, "3", 2, 1)]
+    assert [(w, c, n) for w, c, n, _ in overlaps] == [r for r in expanded if r[2] > 1]
