@@ -45,8 +45,7 @@ def _weekly_reports(spark: SparkSession, tables_dir: str, folder: str | None, as
         spark, _stream(spark, tables_dir), folder or new_output_dir(spark, "stream_weekly_reports"), offers, customers
     )
     run_until_caught_up(running.query)
-    offers.unpersist()
-    customers.unpersist()
+    running.release()
     return running
 
 
@@ -64,10 +63,14 @@ def stream_overall_weekly_status(spark: SparkSession, tables_dir: str, folder: s
 
 def stream_busiest_weekday(spark: SparkSession, tables_dir: str, folder: str | None = None,
                            as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Report 3 kept up to date from the purchase stream."""
-    running = _run(spark, tables_dir, "stream_busiest_weekday", S.start_customer_weekday_state, folder)
+    """Report 3 kept up to date from the purchase stream, as a table each micro-batch rewrites."""
     customers = enrich.enrich_customers(inputs.customers(spark, tables_dir), as_of)
-    return S.busiest_weekday_view(running.state(), customers)
+    running = S.start_busiest_weekday_report(
+        spark, _stream(spark, tables_dir), folder or new_output_dir(spark, "stream_busiest_weekday"), customers
+    )
+    run_until_caught_up(running.query)
+    running.release()
+    return running.report3()
 
 
 def stream_daily_store_sales_on_time(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

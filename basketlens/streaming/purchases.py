@@ -96,6 +96,12 @@ class RunningReports:
     query: StreamingQuery
     customer_weekly: KeyedTable
     overall_weekly: KeyedTable
+    static: tuple = ()
+
+    def release(self) -> None:
+        """Drop the cached static tables once the stream has stopped."""
+        for df in self.static:
+            df.unpersist()
 
     def report1(self) -> DataFrame:
         return self.customer_weekly.current().drop(BATCH_COL)
@@ -161,20 +167,77 @@ def start_weekly_reports(
         .option("checkpointLocation", os.path.join(folder, "checkpoint"))
     )
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return RunningReports(writer.start(), weekly, overall)
+    return RunningReports(writer.start(), weekly, overall, (offers_static, customers_static))
 
 
 # Report 3.
 
-def start_customer_weekday_state(
-    spark: SparkSession, purchases: DataFrame, folder: str, processing_time: str | None = None
-) -> RunningStream:
+def _latest_snapshot(rows: DataFrame) -> DataFrame:
+    """Combine for tables that each batch rewrites whole: the rows of the latest batch."""
+    return rows.where(F.col(BATCH_COL) == rows.agg(F.max(BATCH_COL)).scalar())
+
+
+@dataclass
+class RunningBusiestWeekday:
+    """A started stream keeping report 3 as a table."""
+
+    query: StreamingQuery
+    customer_weekdays: KeyedTable
+    busiest_weekday: KeyedTable
+    static: tuple = ()
+
+    def release(self) -> None:
+        """Drop the cached static customers once the stream has stopped."""
+        for df in self.static:
+            df.unpersist()
+
+    def report3(self) -> DataFrame:
+        return self.busiest_weekday.current().drop(BATCH_COL)
+
+
+def start_busiest_weekday_report(
+    spark: SparkSession,
+    purchases: DataFrame,
+    folder: str,
+    customers: DataFrame,
+    processing_time: str | None = None,
+    compact_every: int | None = 50,
+) -> RunningBusiestWeekday:
+    """Keep report 3, the busiest weekday per age band, as a table each micro-batch rewrites.
+
+    Spark keeps running purchase counts per (customer, weekday) in its state
+    store; each batch writes the counts it changed, then recounts the bands
+    from all current counts (at most eight rows per customer) against the
+    static customers and rewrites report 3, which has a few rows per band.
+    """
+    customers_static = customers.select("cust_id", "age_group").persist()
     per_day = reports.purchases_per_customer_weekday(enrich_transactions(purchases))
-    return _start_aggregate(spark, per_day, ["customer_id", "day_of_sales_week"], folder, processing_time)
+    counts = KeyedTable(spark, os.path.join(folder, "customer_weekdays"), ["customer_id", "day_of_sales_week"],
+                        BATCH_COL, with_batch_column(per_day.schema))
+    report_schema = with_batch_column(
+        reports.busiest_weekday(
+            reports.weekday_counts_from_parts(spark.createDataFrame([], per_day.schema), customers_static)
+        ).schema
+    )
+    report = KeyedTable(spark, os.path.join(folder, "busiest_weekday"), ["age_group", "day_of_sales_week"],
+                        BATCH_COL, report_schema, combine=_latest_snapshot)
 
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        tag = batch_tag(batch_id)
+        batch = F.lit(batch_id).cast("long")
+        counts.write(changed.withColumn(BATCH_COL, batch), tag)
+        band_counts = reports.weekday_counts_from_parts(counts.current().drop(BATCH_COL), customers_static)
+        report.write(reports.busiest_weekday(band_counts).withColumn(BATCH_COL, batch), tag)
+        counts.compact_if_needed(compact_every)
+        report.compact_if_needed(compact_every)
 
-def busiest_weekday_view(state: DataFrame, customers: DataFrame) -> DataFrame:
-    return reports.busiest_weekday(reports.weekday_counts_from_parts(state, customers))
+    writer = (
+        per_day.writeStream.outputMode("update")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
+    )
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return RunningBusiestWeekday(writer.start(), counts, report, (customers_static,))
 
 
 # On-time daily store sales with a side table of late records.

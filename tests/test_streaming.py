@@ -139,3 +139,20 @@ def test_report_tables_follow_the_stream_across_restarts(spark, purchase_files,
     batch = report_jobs.customer_weekly_status(spark, small_tables)
     assert _rows(again.report1()) == _rows(batch)
     assert _rows(again.report2()) == _rows(reports.overall_weekly_status(batch))
+
+
+def test_busiest_weekday_table_follows_the_stream_across_restarts(spark, purchase_files, small_tables, tmp_path):
+    purchases, parts, incoming = purchase_files
+    folder = str(tmp_path / "busiest")
+    customers = enrich.enrich_customers(
+        spark.read.parquet(f"{small_tables}/shoppers.parquet").select("cust_id", "cust_name", "cust_dob", "gender"),
+        "2022-12-31",
+    )
+    _deliver(parts, incoming, 2)
+    first = S.start_busiest_weekday_report(spark, _stream(spark, incoming, purchases.schema), folder, customers)
+    run_until_caught_up(first.query)
+    _deliver(parts, incoming, 3)
+    again = S.start_busiest_weekday_report(spark, _stream(spark, incoming, purchases.schema), folder, customers)
+    run_until_caught_up(again.query)
+    again.release()
+    assert _rows(again.report3()) == _rows(report_jobs.busiest_weekday_by_age_group(spark, small_tables))
