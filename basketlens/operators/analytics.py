@@ -405,3 +405,27 @@ def customer_lapse_flags(purchases: DataFrame, customers: DataFrame, weeks: int
     )
     buyers = F.col("customers") - F.col("never_bought")
     return out.withColumn("lapse_rate", F.when(buyers > 0, F.col("lapsed") / buyers))
+
+
+def store_weekly_returns_by_product(purchases: DataFrame) -> DataFrame:
+    """Per calendar week, store and product with returns: returns, returned amount, sales, and the share returned.
+
+    A return is a purchase row with a negative readable amount; ``returned``
+    is the returned amount as a positive number, ``sales_total`` the sum of
+    positive amounts, and ``return_share`` their ratio (NULL without sales).
+    """
+    amount = F.col("amount")
+    per_product = (
+        dated_purchases(purchases)
+        .withColumn("store", normalised_store())
+        .groupBy("week_start", "store", "product_id")
+        .agg(
+            F.count(F.when(amount < 0, 1)).alias("returns"),
+            F.coalesce(-F.sum(F.when(amount < 0, amount)), F.lit(0.0)).alias("returned"),
+            F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0.0)).alias("sales_total"),
+        )
+        .where(F.col("returns") > 0)
+    )
+    return per_product.withColumn(
+        "return_share", F.when(F.col("sales_total") > 0, F.col("returned") / F.col("sales_total"))
+    )

@@ -268,3 +268,16 @@ counted AS (
 SELECT *, CASE WHEN customers - never_bought > 0 THEN lapsed / (customers - never_bought) END AS lapse_rate
 FROM counted
 """
+
+STORE_WEEKLY_RETURNS_BY_PRODUCT_SQL = f"""
+WITH {DATED},
+per AS (
+  SELECT week_start, lower(trim(store_id)) AS store, product_id,
+         COUNT(*) FILTER (WHERE amount < 0) AS returns,
+         COALESCE(-SUM(amount) FILTER (WHERE amount < 0), 0.0) AS returned,
+         COALESCE(SUM(amount) FILTER (WHERE amount > 0), 0.0) AS sales_total
+  FROM weekly GROUP BY ALL
+)
+SELECT *, CASE WHEN sales_total > 0 THEN returned / sales_total END AS return_share
+FROM per WHERE returns > 0
+"""
