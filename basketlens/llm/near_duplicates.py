@@ -5,8 +5,8 @@ minimum hash over its shingles.  The slots are split into eight chunks of five.
 most 15 slots, they differ in at most one slot of some chunk, so indexing every chunk once with each of its slots
 left out finds all such pairs.  Documents as similar as the default threshold differ in six slots on average.
 
-Documents that share an index key are not paired with each other but with the smallest of them, the pivot, and
-these pairs are confirmed on the full shingle sets.  That keeps every group together: if two documents are linked
+Pairs are confirmed on the full shingle sets.  Where many documents share an index key, they are not paired with
+each other but with the smallest of them, the pivot.  That keeps every group together: if two documents are linked
 and a pivot no larger than either holds all their common shingles, both are linked to the pivot as well.  If it
 doesn't, they share a shingle that the pivot lacks.  Such shingles are the index keys of the next round, and rounds
 go on until no new pair turns up.
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.components import connected_components
 from basketlens.llm.words import NO_ID, document_blocks, mix, nullable_ids, window_hashes, word_hashes
-from basketlens.session import cut_lineage
+from basketlens.session import cut_lineage, new_output_dir
+from basketlens.sources.tables import write_table
 
 _BLOCK_BYTES = 4 << 20
 _CHUNKS, _CHUNK_SLOTS = 8, 5
@@ -31,6 +32,8 @@ _SLOTS = _CHUNKS * _CHUNK_SLOTS
 _MULTIPLIERS = (mix(np.arange(1, _SLOTS + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 _SHIFTS = mix(np.arange(1001, _SLOTS + 1001, dtype=np.uint64)).astype(np.uint32)
 _SIGNATURE_STEP = 1 << 14
+#: How many documents with a common key are all compared with each other: in the first round, and at most.
+_FEW, _MOST = 8, 64
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -63,6 +66,11 @@ def index_keys(signatures: np.ndarray) -> np.ndarray:
     return mix(slots.sum(axis=2, keepdims=True) - slots).reshape(-1, _SLOTS)
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """A written copy, whose size Spark knows: small ones are broadcast instead of moving the sets they are joined with."""
+    return write_table(df, new_output_dir(df.sparkSession, "near-duplicates"))
+
+
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets) and the index ``keys`` of every document."""
 
@@ -105,7 +113,7 @@ def _compare(pairs: DataFrame, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked, extras = [], []
-            for own, pivot in zip(batch.column(2), batch.column(3)):
+            for is_open, own, pivot in zip(*batch.columns[2:]):
                 own, pivot = np.frombuffer(own.as_py(), np.uint64), np.frombuffer(pivot.as_py(), np.uint64)
                 extra = own[~np.isin(own, pivot, assume_unique=True)]
                 common = len(own) - len(extra)
@@ -113,28 +121,43 @@ def _compare(pairs: DataFrame, percent: int) -> DataFrame:
                 if not linked[-1]:
                     needed = -(-percent * (len(own) + len(pivot)) // (100 + percent)) - common
                     extra = extra[: max(0, len(extra) - needed + 1)]
-                extras.append(extra.view(np.int64))
+                extras.append(extra.view(np.int64) if is_open.as_py() else extra[:0].view(np.int64))
             bounds = np.concatenate([[0], np.cumsum([len(e) for e in extras])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
-                    *batch.columns[:2],
+                    *batch.columns[:3],
                     pa.array(linked, pa.bool_()),
                     pa.ListArray.from_arrays(bounds, np.concatenate([np.empty(0, np.int64), *extras])),
                 ],
-                ["doc", "pivot", "linked", "extras"],
+                ["doc", "pivot", "open", "linked", "extras"],
             )
 
-    ordered = pairs.select("doc", "pivot", "own_shingles", "pivot_shingles")
-    return ordered.mapInArrow(run, "doc long, pivot long, linked boolean, extras array<long>")
+    ordered = pairs.select("doc", "pivot", "open", "own_shingles", "pivot_shingles")
+    return ordered.mapInArrow(run, "doc long, pivot long, open boolean, linked boolean, extras array<long>")
 
 
-def _pivot_pairs(index: DataFrame) -> DataFrame:
-    """Pair every document of an index key with the key's smallest set, if a document there still seeks links."""
-    pivots = index.groupBy("key").agg(
-        F.min(F.struct("n_shingles", "doc")).alias("first"), F.count(F.lit(1)).alias("docs"), F.max("seeks").alias("seeks")
+def _pairs_to_compare(index: DataFrame, few: int) -> DataFrame:
+    """Pairs of documents that share an index key, if one of them still seeks links there.
+
+    A key of ``few`` documents or less gives all its pairs, which settles it.  Otherwise each document is paired with
+    the key's pivot, and the pair is marked ``open``: what the pivot lacks is looked up in the next round.  The pivot
+    is one of the smallest sets; among those, the one with the most company under all its keys has the least of its
+    own that the others lack.
+    """
+    keys = index.groupBy("key").agg(F.count(F.lit(1)).alias("docs"), F.max("seeks").alias("seeks"))
+    keys = keys.where("docs > 1 and seeks").drop("seeks")
+    shared = cut_lineage(index.select("key", "doc", "n_shingles").join(keys, "key"))
+    settled, crowded = shared.where(F.col("docs") <= few), shared.where(F.col("docs") > few)
+    others = settled.select("key", F.col("doc").alias("pivot"), F.col("n_shingles").alias("pivot_size"))
+    all_pairs = settled.join(others, "key").where("(pivot_size, pivot) < (n_shingles, doc)")
+    company = crowded.groupBy("doc").agg((-F.sum("docs")).alias("company"))
+    first = F.min(F.struct("n_shingles", "company", "doc")).alias("first")
+    pivots = crowded.join(company, "doc").groupBy("key").agg(first).select("key", F.col("first.doc").alias("pivot"))
+    pivot_pairs = crowded.join(pivots, "key").where("doc != pivot")
+    pairs = pivot_pairs.select("doc", "pivot", F.lit(True).alias("open")).union(
+        all_pairs.select("doc", "pivot", F.lit(False).alias("open"))
     )
-    pivots = pivots.where("docs > 1 and seeks").select("key", F.col("first.doc").alias("pivot"))
-    return index.join(pivots, "key").where("doc != pivot").select("doc", "pivot").distinct()
+    return pairs.groupBy("doc", "pivot").agg(F.max("open").alias("open"))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
@@ -153,22 +176,26 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 85) ->
     sizes = classes.join(filled.select("set_id", "n_shingles", "doc_id", "keys"), "set_id").where("doc_id = class_id")
     sizes = sizes.dropDuplicates(["class_id"]).select(F.col("class_id").alias("doc"), "n_shingles", "keys")
     index = sizes.select("doc", "n_shingles", F.explode("keys").alias("key"), F.lit(True).alias("seeks"))
-    pairs = cut_lineage(_pivot_pairs(index))
+    pairs = _written(_pairs_to_compare(index, _FEW))
     sizes = sizes.drop("keys")
 
     # Later rounds only pair documents that shared a key in the first one, so their sets are all that is needed.
     wanted = pairs.select("doc").union(pairs.select("pivot")).distinct().withColumnRenamed("doc", "doc_id")
-    sets = cut_lineage(_sets(documents.join(wanted, "doc_id").dropDuplicates(["doc_id"]), width))
-    compared = None
+    sets = _written(_sets(documents.join(wanted, "doc_id").dropDuplicates(["doc_id"]), width))
+    compared, few = None, _FEW
     while not pairs.isEmpty():
         with_own = pairs.join(sets.withColumnRenamed("shingles", "own_shingles"), "doc")
         pivot_sets = sets.select(F.col("doc").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
+        pivot_sets = pivot_sets.join(pairs.select("pivot"), "pivot", "left_semi")
         new = cut_lineage(_compare(with_own.join(pivot_sets, "pivot"), percent))
         compared = new if compared is None else compared.union(new)
-        shared = compared.join(new.select("pivot").distinct(), "pivot", "left_semi")
+        shared = compared.where("open").join(new.where("open").select("pivot").distinct(), "pivot", "left_semi")
         extras = shared.select("doc", "pivot", (~F.col("linked")).alias("seeks"), F.explode("extras").alias("extra"))
         index = extras.select("doc", "seeks", F.xxhash64("pivot", "extra").alias("key")).join(sizes, "doc")
-        pairs = cut_lineage(_pivot_pairs(index).join(compared, ["doc", "pivot"], "left_anti"))
+        known = compared.groupBy("doc", "pivot").agg(F.max("open").alias("was_open"))
+        few = min(2 * few, _MOST)  # fewer documents are left to settle in each round
+        pairs = _pairs_to_compare(index, few).join(known, ["doc", "pivot"], "left")
+        pairs = _written(pairs.where("was_open is null or (open and not was_open)").drop("was_open"))
     if compared is None:
         return members.select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("component_id"))
     groups = connected_components(compared.where("linked"), "doc", "pivot")

@@ -70,7 +70,7 @@ def _packed_batch(bucket: int, hashes: bytes | None, windows: bytes) -> pa.Recor
     return pa.RecordBatch.from_arrays(arrays, ["bucket", "hashes", "windows"])
 
 
-def repeated_windows(docs: DataFrame, width: int, buckets: int) -> DataFrame:
+def repeated_windows(docs: DataFrame, width: int, buckets: int, document_buckets: int) -> DataFrame:
     """Windows of ``width`` words whose words also start earlier: at a smaller ``doc_id``, or before in the document.
 
     Rows of ``bucket``, which ``document_bucket`` gives for the ids in it, and ``windows``, packed ids and starts.
@@ -105,7 +105,7 @@ def repeated_windows(docs: DataFrame, width: int, buckets: int) -> DataFrame:
             later = _later_windows(np.concatenate(hashes), ids, starts)[1]
             found.append((ids[later], starts[later]))
         ids, starts = (np.concatenate(part) for part in zip(*found))
-        groups = list(_by_bucket(document_bucket(ids, buckets), ids, starts))
+        groups = list(_by_bucket(document_bucket(ids, document_buckets), ids, starts))
         packed = [_pack_windows(ids[rows], starts[rows]) for _, rows in groups]
         keys = pa.array([bucket for bucket, _ in groups], pa.int64())
         return pa.table({"bucket": keys, "windows": pa.array(packed, pa.binary())})
@@ -126,10 +126,11 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, buckets: int | No
     every row.  A null text counts as empty, texts shorter than a window stay whole, and a null id comes first.
     Rows that repeat an id are taken as the same document: none of them is a repeat of another.
 
-    ``buckets`` splits the hashes and the documents; by default eight for each shuffle partition of the session.
+    The documents are split into ``buckets``, by default one for each shuffle partition of the session, and the
+    hashes into four times as many.
     """
     if buckets is None:
-        buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def add_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,7 +170,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, buckets: int | No
         )
 
     keyed = docs.select("doc_id", "text").mapInArrow(add_bucket, "bucket long, doc_id long, text string")
-    repeats = repeated_windows(docs, width, buckets)
+    repeats = repeated_windows(docs, width, 4 * buckets, buckets)
     return (
         keyed.groupBy("bucket")
         .cogroup(repeats.groupBy("bucket"))
