@@ -33,7 +33,7 @@ _MULTIPLIERS = (mix(np.arange(1, _SLOTS + 1, dtype=np.uint64)) | np.uint64(1)).a
 _SHIFTS = mix(np.arange(1001, _SLOTS + 1001, dtype=np.uint64)).astype(np.uint32)
 _SIGNATURE_STEP = 1 << 14
 #: How many documents with a common key are all compared with each other: in the first round, and at most.
-_FEW, _MOST = 8, 64
+_FEW, _MOST = 16, 256
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -144,9 +144,15 @@ def _pairs_to_compare(index: DataFrame, few: int) -> DataFrame:
     is one of the smallest sets; among those, the one with the most company under all its keys has the least of its
     own that the others lack.
     """
-    keys = index.groupBy("key").agg(F.count(F.lit(1)).alias("docs"), F.max("seeks").alias("seeks"))
-    keys = keys.where("docs > 1 and seeks").drop("seeks")
-    shared = cut_lineage(index.select("key", "doc", "n_shingles").join(keys, "key"))
+    keys = index.groupBy("key").agg(
+        F.count(F.lit(1)).alias("docs"),
+        F.max("seeks").alias("seeks"),
+        F.bit_xor(F.xxhash64("doc")).alias("members"),
+        F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("members_again"),
+    )
+    # Of the keys that the very same documents share, one is enough.
+    keys = keys.where("docs > 1 and seeks").groupBy("docs", "members", "members_again").agg(F.min("key").alias("key"))
+    shared = cut_lineage(index.select("key", "doc", "n_shingles").join(keys.select("key", "docs"), "key"))
     settled, crowded = shared.where(F.col("docs") <= few), shared.where(F.col("docs") > few)
     others = settled.select("key", F.col("doc").alias("pivot"), F.col("n_shingles").alias("pivot_size"))
     all_pairs = settled.join(others, "key").where("(pivot_size, pivot) < (n_shingles, doc)")
