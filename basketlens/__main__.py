@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("reports", help="reports 1 to 3 from delivered CSV files")
     for flag in ("--customers", "--offers", "--transactions", "--weeks", "--out"):
         run.add_argument(flag, required=True)
-    run.add_argument("--as-of", default="2022-12-31")
+    run.add_argument("--as-of", help="day for which ages are worked out; today by default")
     job = sub.add_parser("job", help="one job over a folder of Parquet tables, written as a Parquet table")
     job.add_argument("name", choices=sorted(_jobs()))
     job.add_argument("--tables", required=True)

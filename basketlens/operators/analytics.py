@@ -19,6 +19,7 @@ from basketlens.functions.ages import age_band, age_in_years
 from basketlens.functions.dates import read_birth_date, read_date, week_number, week_start, weekday_name
 from basketlens.functions.numbers import read_amount
 from basketlens.operators.dedupe import latest_per_key
+from basketlens.operators.enrich import live_purchase_weeks
 from basketlens.operators.ranking import rank_desc_within
 from basketlens.operators.reports import keep_group_maxima
 
@@ -337,9 +338,6 @@ def offer_spend_uplift(offers: DataFrame, purchases: DataFrame, baseline_days: i
         .distinct()
         .withColumn("from_day", F.date_sub("b", baseline_days))
     )
-    send_weeks = sends.withColumn(
-        "week", F.explode(F.sequence(week_start("from_day"), week_start("e"), F.expr("INTERVAL 7 DAYS")))
-    )
     daily = (
         dated_purchases(purchases)
         .where(F.col("customer_id").isNotNull())
@@ -347,6 +345,9 @@ def offer_spend_uplift(offers: DataFrame, purchases: DataFrame, baseline_days: i
         .agg(F.sum("amount").alias("spend"))
         .withColumn("day_week", week_start("day"))
     )
+    # A send without a week of purchases still counts among the offer's sends.
+    send_weeks = live_purchase_weeks(sends, F.col("from_day"), F.col("e"), daily)
+    send_weeks = send_weeks.withColumn("week", F.explode_outer("live_weeks"))
     cond = (
         (F.col("cust_id") == F.col("customer_id"))
         & (F.col("week") == F.col("day_week"))

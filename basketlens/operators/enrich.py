@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.ages import age_band, checked_age
 from basketlens.operators.checks import require_columns
-from basketlens.functions.dates import read_date, week_number, weekday_name
+from basketlens.functions.dates import read_date, week_number, week_start, weekday_name
 from basketlens.functions.numbers import read_amount, read_int
 
 # Week numbers run from 1 to 53; no date maps to any other number.
@@ -72,6 +72,22 @@ def listed_weeks(weeks: DataFrame) -> DataFrame:
     )
 
 
+def live_purchase_weeks(rows: DataFrame, begin: Column, end: Column, purchase_days: DataFrame) -> DataFrame:
+    """Add ``live_weeks``: the Sundays of the weeks from ``begin`` to ``end`` within the span of ``purchase_days``.
+
+    ``purchase_days`` has a ``day`` per purchase.  Weeks outside its span can match no purchase, so an offer left
+    open until a far date takes no more weeks than there are purchases for.  NULL if no week is left.
+    """
+    span = purchase_days.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    spanned = rows.withColumn("_first", span.select("first_day").scalar()).withColumn(
+        "_last", span.select("last_day").scalar()
+    )
+    low, high = F.greatest(begin, F.col("_first")), F.least(end, F.col("_last"))
+    weeks = F.sequence(week_start(low), week_start(high), F.expr("INTERVAL 7 DAYS"))
+    readable = (begin <= end) & F.col("_first").isNotNull() & (week_start(low) <= week_start(high))
+    return spanned.withColumn("live_weeks", F.when(readable, weeks)).drop("_first", "_last")
+
+
 def offer_weeks_exploded(offers: DataFrame) -> DataFrame:
     """Offer rows with their bounds and one ``week_number`` per week from begin to end (none when reversed)."""
     bounded = offer_week_bounds(offers)

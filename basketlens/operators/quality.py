@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.dates import read_birth_date, read_date, week_number, week_start
 from basketlens.functions.numbers import read_amount
-from basketlens.operators.enrich import listed_weeks, offer_week_bounds, offer_weeks_exploded
+from basketlens.operators.enrich import listed_weeks, live_purchase_weeks, offer_week_bounds, offer_weeks_exploded
 from basketlens.schemas import FEED_COLUMNS
 from basketlens.sources.feeds import FEED_WIDTH, parse_feed, split_lines
 
@@ -227,15 +227,13 @@ def offers_without_purchases(offers: DataFrame, purchases: DataFrame) -> DataFra
         .withColumn("e", end)
         .where(F.col("b") <= F.col("e"))
     )
-    send_weeks = sends.withColumn(
-        "week", F.explode(F.sequence(week_start("b"), week_start("e"), F.expr("INTERVAL 7 DAYS")))
-    )
     days = (
         purchases.select(F.col("customer_id").alias("buyer"), read_date("date").alias("day"))
         .where(F.col("day").isNotNull() & F.col("buyer").isNotNull())
         .distinct()
         .withColumn("day_week", week_start("day"))
     )
+    send_weeks = live_purchase_weeks(sends, F.col("b"), F.col("e"), days).withColumn("week", F.explode("live_weeks"))
     hit = (F.col("cust_id") == F.col("buyer")) & (F.col("week") == F.col("day_week")) & F.col("day").between(
         F.col("b"), F.col("e")
     )

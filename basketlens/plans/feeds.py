@@ -126,6 +126,13 @@ def _load_feeds(customers: DataFrame, offers: DataFrame, transactions: DataFrame
     )
 
 
+def _require_birth_dates(customers: DataFrame) -> None:
+    """Stop before anything is written if any customer row, with or without an id, has no valid birth date."""
+    bad = customers.where(read_birth_date("cust_dob").isNull()).select("cust_dob").first()
+    if bad is not None:
+        raise ValueError(f"invalid birth date: {'NULL' if bad.cust_dob is None else bad.cust_dob}")
+
+
 def reports_from_csv_files(
     spark: SparkSession,
     customers_path: str,
@@ -133,11 +140,16 @@ def reports_from_csv_files(
     transactions_path: str,
     weeks_path: str,
     output_dir: str,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
 ) -> dict[str, DataFrame]:
-    """The whole job on delivered files: three headerless CSV feeds and the week list with its header."""
+    """The whole job on delivered files: three headerless CSV feeds and the week list with its header.
+
+    Ages are those in the year of ``as_of``, today by default.
+    """
+    delivered = read_customers_csv(spark, customers_path)
+    _require_birth_dates(delivered)
     customers, offers, transactions = _load_feeds(
-        read_customers_csv(spark, customers_path),
+        delivered,
         read_offers_csv(spark, offers_path),
         read_transactions_csv(spark, transactions_path),
         output_dir,
@@ -152,8 +164,10 @@ def csv_to_reports(spark: SparkSession, tables_dir: str, output_dir: str | None
     the job, as does any other invalid birth date.
     """
     out = output_dir or new_output_dir(spark, "reports")
+    delivered = _feed(spark, tables_dir, "customers", keep=())
+    _require_birth_dates(delivered)
     customers, offers, transactions = _load_feeds(
-        _feed(spark, tables_dir, "customers", keep=()),
+        delivered,
         _feed(spark, tables_dir, "offers", keep=()),
         _feed(spark, tables_dir, "transactions", keep=()),
         out,

@@ -11,7 +11,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +24,8 @@ from basketlens.session import new_output_dir
 from basketlens.sources.keyed_table import KeyedTable
 from basketlens.sources.tables import write_table
 
+_DAY = "_arrival_day"
+
 
 def dedupe_purchases(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per transaction id, the latest received; written as the deduplicated purchase table."""
@@ -41,20 +42,20 @@ def customer_master(spark: SparkSession, path: str, schema) -> KeyedTable:
 def upsert_customer_master(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the customer deliveries into the customer master and return the master.
 
-    Deliveries are merged by delivery day, each day one committed step.  A
-    delivery newer than the stored record replaces it, an older or repeated
-    one changes nothing, and the master does not depend on the merge order.
+    Every delivered row is merged: one newer than the stored record replaces
+    it, an older or repeated one changes nothing, and the master does not
+    depend on the order of deliveries.
     """
     deliveries = inputs.shoppers(spark, tables_dir)
     master = customer_master(spark, output_dir or new_output_dir(spark, "customer_master"), deliveries.schema)
-    _merge_by_day(master, deliveries, "delivered_at", chunk_days=None)
+    merge_delivery(master, deliveries)
     return master.current()
 
 
 def customer_master_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """History table of customer records: each delivered version with the period it was current.
 
-    Deliveries are merged by delivery day into a table of versions keyed by
+    Deliveries are merged into a table of versions keyed by
     (cust_id, delivered_at), so a repeated delivery adds nothing.  The history
     is then derived from all versions: a new version closes the one before it
     (its ``valid_to``) and becomes the current one.  The history is written
@@ -64,70 +65,51 @@ def customer_master_history(spark: SparkSession, tables_dir: str, output_dir: st
     deliveries = inputs.shoppers(spark, tables_dir).select("cust_id", "delivered_at", "cust_name", "cust_dob", "gender")
     versions = KeyedTable(spark, os.path.join(out, "versions"), ["cust_id", "delivered_at"], "delivered_at",
                           deliveries.schema)
-    _merge_by_day(versions, deliveries, "delivered_at", chunk_days=None)
+    merge_delivery(versions, deliveries)
     history = record_history(versions.current(), "cust_id", "delivered_at")
     return write_table(history, os.path.join(out, "history"))
 
 
-def _merge_by_day(
-    table: KeyedTable, rows: DataFrame, ts_col: str, chunk_days: int | None, compact_after: int | None = 30
-) -> list[str]:
-    """Merge ``rows`` into ``table`` by calendar day of ``ts_col``, resuming after the last committed day.
+def merge_delivery(table: KeyedTable, rows: DataFrame, compact_after: int | None = 30) -> None:
+    """Merge every row of a delivery into ``table`` as one step, whatever the dates of its rows.
 
-    Days are applied in ascending order.  ``chunk_days`` days are committed
-    together (all pending days when None); because the newest row per key
-    wins, applying days together or one by one gives the same table.  Returns
-    the tags committed by this call.  Once more than ``compact_after`` steps
-    follow the last compaction, the table is compacted.
+    The newest row per key wins, so a repeated row changes nothing and the order of deliveries doesn't matter.
     """
-    day = F.to_date(F.col(ts_col))
-
-    def from_day(d: _dt.date):
-        return F.col(ts_col) >= F.lit(_dt.datetime.combine(d, _dt.time())).cast(rows.schema[ts_col].dataType)
-
-    done = table.committed_tags()
-    last_done = _dt.date.fromisoformat(done[-1][:10]) if done else None
-    pending = rows if last_done is None else rows.where(from_day(last_done + _dt.timedelta(days=1)))
-    bounds = pending.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return []
-    lo, hi = bounds["lo"], bounds["hi"]
-    step = _dt.timedelta(days=chunk_days) if chunk_days else (hi - lo) + _dt.timedelta(days=1)
-    written = []
-    start = lo
-    while start <= hi:
-        end = min(start + step - _dt.timedelta(days=1), hi)
-        batch = pending.where(from_day(start) & ~from_day(end + _dt.timedelta(days=1)))
-        tag = end.isoformat()
-        table.write(latest_per_key(batch, table.keys, table.order_col), tag)
-        table.compact_if_needed(compact_after)
-        written.append(tag)
-        start = end + _dt.timedelta(days=1)
-    return written
+    table.write(latest_per_key(rows, table.keys, table.order_col), table.next_tag())
+    table.compact_if_needed(compact_after)
 
 
 def load_purchase_days(
-    spark: SparkSession, purchases: DataFrame, table_path: str, chunk_days: int | None = 30,
-    compact_after: int | None = 30,
+    spark: SparkSession, purchases: DataFrame, table_path: str, compact_after: int | None = 30
 ) -> KeyedTable:
-    """Merge purchases into the purchase table at ``table_path`` in arrival-day batches.
+    """Merge purchases into the purchase table at ``table_path``, one commit per arrival day in ascending order.
 
-    The table is keyed by transaction id; a new id is inserted and a stored
-    one is replaced only by a later arrival.  Each committed batch records
-    its last arrival day, so a restart resumes after the last completed day
-    and a completed day is never applied twice.
+    The table is keyed by transaction id; a new id is inserted and a stored one is replaced only by a later arrival.
+    A step's tag holds its day and a fingerprint of the day's rows.  A day whose rows were all merged before is
+    skipped, so a restart goes on with the first day that is missing; a day with other rows than before is merged
+    (again), so rows that arrive for an earlier or for the newest day are never lost.  All days are written in one
+    pass over ``purchases`` and then committed one by one.
     """
     table = KeyedTable(spark, table_path, ["transaction_id"], "received_at", purchases.schema)
-    _merge_by_day(table, purchases, "received_at", chunk_days, compact_after)
+    dated = purchases.withColumn(_DAY, F.date_format("received_at", "yyyy-MM-dd"))
+    content = F.bit_xor(F.xxhash64(*purchases.columns))
+    days = dated.groupBy(_DAY).agg(F.count(F.lit(1)).alias("rows"), content.alias("content"))
+    done = {tag.split("_", 1)[1] for tag in table.committed_tags()}
+    pending = {  # one entry per calendar day
+        day: f"{day}_{rows}_{content & (2**64 - 1):016x}" for day, rows, content in sorted(days.where(f"{_DAY} is not null").collect())
+    }
+    pending = {day: label for day, label in pending.items() if label not in done}
+    if pending:
+        staged = latest_per_key(dated.where(F.col(_DAY).isin(list(pending))), [_DAY, "transaction_id"], "received_at")
+        table.commit_partitions(staged, _DAY, pending)
+        table.compact_if_needed(compact_after)
     return table
 
 
-def incremental_purchase_load(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, chunk_days: int | None = None
-) -> DataFrame:
+def incremental_purchase_load(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load purchases in daily arrival batches into a purchase table keyed by transaction id."""
     table_path = output_dir or new_output_dir(spark, "purchases_incremental")
-    return load_purchase_days(spark, inputs.purchases(spark, tables_dir), table_path, chunk_days).current()
+    return load_purchase_days(spark, inputs.purchases(spark, tables_dir), table_path).current()
 
 
 def write_customer_weekly_partitioned(

@@ -120,14 +120,13 @@ def year_aware_customer_weekly_status(
 
     An offer with readable dates and begin <= end is live in every week from
     the week of its begin date to the week of its end date; the weeks are
-    generated per offer in seven-day steps.
+    generated per offer in seven-day steps, within the span of the purchases.
     """
     offers = inputs.offers(spark, tables_dir).where(F.col("cust_id").isNotNull())
-    b = week_start(read_date("begin_date"))
-    e = week_start(read_date("end_date"))
-    live = F.when(read_date("begin_date") <= read_date("end_date"), F.sequence(b, e, F.expr("INTERVAL 7 DAYS")))
+    days = inputs.transactions(spark, tables_dir).select(read_date("date").alias("day"))
+    live = enrich.live_purchase_weeks(offers, read_date("begin_date"), read_date("end_date"), days)
     offer_weeks = (
-        offers.select("cust_id", "offer_id", F.explode(live).alias("week_start"))
+        live.select("cust_id", "offer_id", F.explode("live_weeks").alias("week_start"))
         .groupBy("week_start", "cust_id")
         .agg(F.count(F.lit(1)).alias("live_rows"), F.count("offer_id").alias("received"))
         .withColumnRenamed("week_start", "week_number")

@@ -135,8 +135,8 @@ def _made_up_delivery(spark, folder, customer_lines):
     rows = []
     for feed, lines in (
         ("customers", customer_lines),
-        ("offers", ["10001,winter_sale,2,2020-02-02,2020-02-14"]),
-        ("transactions", ["5001,2,2001,store_01,10001,25.00,2020-02-13", "5002,3,2001,store_01,,5.00,2020-02-15"]),
+        ("offers", ["A7,february_deal,2,2020-02-04,2020-02-12"]),
+        ("transactions", ["T1,2,77,store_31,A7,25.00,2020-02-13", "T2,3,77,store_31,,5.00,2020-02-15"]),
     ):
         rows += [(len(rows) + i + 1, feed, f"{feed}_1.csv", i + 1, line) for i, line in enumerate(lines)]
     spark.createDataFrame(rows, "line_id long, feed string, file_name string, line_no int, line string") \
@@ -152,6 +152,13 @@ def test_whole_job_stops_on_an_invalid_birth_date(spark, tmp_path):
         feeds.csv_to_reports(spark, tables, str(tmp_path / "r")).collect()
 
 
+def test_whole_job_stops_on_an_invalid_birth_date_of_a_line_without_an_id(spark, tmp_path):
+    tables = _made_up_delivery(spark, str(tmp_path / "bad"), ["2,b,2000-01-01,F", ",c,31-12-1993,M"])
+    with pytest.raises(Exception, match="invalid birth date"):
+        feeds.csv_to_reports(spark, tables, str(tmp_path / "r"))
+    assert not os.path.exists(tmp_path / "r")
+
+
 def test_whole_job_writes_three_reports(spark, tmp_path):
     tables = _made_up_delivery(spark, str(tmp_path / "good"), ["2,b,2000-01-01,F", "3,c,1990-01-01,M"])
     out = str(tmp_path / "r")

@@ -46,36 +46,52 @@ def test_upsert_job_rerun_changes_nothing(spark, small_tables, tmp_path):
     assert first == second
 
 
-def test_incremental_load_resumes_after_a_stop(spark, small_tables, tmp_path):
-    purchases = spark.read.parquet(f"{small_tables}/purchases.parquet")
-    one_shot = merges.load_purchase_days(spark, purchases, str(tmp_path / "one_shot"), chunk_days=None)
-
-    resumed_path = str(tmp_path / "resumed")
-    stop = dt.datetime(2021, 6, 1)
-    merges.load_purchase_days(spark, purchases.where(F.col("received_at") < F.lit(stop)), resumed_path, 90)
-    resumed = merges.load_purchase_days(spark, purchases, resumed_path, 90)
-    tags = resumed.committed_tags()
-    assert tags == sorted(tags) and len(tags) > 2
-
-    rerun = merges.load_purchase_days(spark, purchases, resumed_path, 90)
-    assert rerun.committed_tags() == tags
-    expected = _rows(latest_per_key(purchases, ["transaction_id"], "received_at"))
-    assert _rows(one_shot.current()) == expected
-    assert _rows(resumed.current()) == expected
-
-
-def test_replaying_a_completed_step_changes_nothing(spark, small_tables, tmp_path):
-    purchases = spark.read.parquet(f"{small_tables}/purchases.parquet")
-    table = merges.load_purchase_days(spark, purchases, str(tmp_path / "t"), chunk_days=365)
-    before = _rows(table.current())
-    tags = table.committed_tags()
-    assert len(tags) >= 2
-    # Replay the last committed step, as a restart after a crash before its progress was seen would.
-    after_previous = dt.date.fromisoformat(tags[-2]) + dt.timedelta(days=1)
-    step_rows = purchases.where(F.to_date("received_at").between(after_previous, dt.date.fromisoformat(tags[-1])))
-    table.write(latest_per_key(step_rows, ["transaction_id"], "received_at"), tags[-1])
-    assert table.committed_tags() == tags
-    assert before == _rows(table.current())
+def test_incremental_load_resumes_after_a_stop(spark, tmp_path):
+    purchases = _purchases(spark, [("1", "5.00", 1, 9), ("2", "7.00", 2, 9), ("1", "6.00", 3, 9)])
+    path = str(tmp_path / "resumed")
+    merges.load_purchase_days(spark, purchases.where("day(received_at) < 3"), path)
+    tags = merges.load_purchase_days(spark, purchases, path).committed_tags()
+    assert [tag.split("_")[1] for tag in tags] == ["2021-03-01", "2021-03-02", "2021-03-03"]
+    resumed = merges.load_purchase_days(spark, purchases, path)
+    assert resumed.committed_tags() == tags
+    assert _rows(resumed.current().select("transaction_id", "sales")) == [("1", "6.00"), ("2", "7.00")]
+
+
+def _purchases(spark, rows):
+    return spark.createDataFrame(
+        [(i, amount, dt.datetime(2021, 3, day, hour)) for i, amount, day, hour in rows],
+        "transaction_id string, sales string, received_at timestamp_ntz",
+    )
+
+
+def test_second_purchase_delivery_may_hold_same_day_older_and_corrected_rows(spark, tmp_path):
+    first = _purchases(spark, [("1", "5.00", 2, 9), ("2", "7.00", 3, 9)])
+    second = _purchases(spark, [("3", "1.00", 3, 18), ("4", "2.00", 1, 9), ("1", "5.50", 3, 10), ("2", "9.00", 2, 8)])
+    for compact_after in (30, 1):
+        path = str(tmp_path / f"purchases{compact_after}")
+        merges.load_purchase_days(spark, first, path, compact_after)
+        got = merges.load_purchase_days(spark, second, path, compact_after).current()
+        assert _rows(got) == _rows(latest_per_key(first.union(second), ["transaction_id"], "received_at"))
+        assert got.count() == 4
+
+
+def test_second_customer_delivery_may_hold_same_day_older_and_corrected_rows(spark, tmp_path):
+    def deliver(name, rows):
+        table = spark.createDataFrame(
+            [(i, f"name {i}", dob, "F", dt.datetime(2021, 3, day, hour)) for i, dob, day, hour in rows],
+            "cust_id string, cust_name string, cust_dob string, gender string, delivered_at timestamp_ntz",
+        )
+        table.write.parquet(str(tmp_path / name / "shoppers.parquet"))
+        return table
+
+    first = deliver("first", [("1", "1990-01-01", 2, 9), ("2", "1991-01-01", 3, 9)])
+    second = deliver("second", [("3", "1992-01-01", 3, 18), ("4", "1993-01-01", 1, 9), ("1", "1990-02-01", 3, 9)])
+    first.union(second).write.parquet(str(tmp_path / "both" / "shoppers.parquet"))
+    for job in (merges.upsert_customer_master, merges.customer_master_history):
+        out = str(tmp_path / job.__name__)
+        job(spark, str(tmp_path / "first"), out)
+        again = _rows(job(spark, str(tmp_path / "second"), out))
+        assert again == _rows(job(spark, str(tmp_path / "both"), out + "_at_once"))
 
 
 def test_partitioned_report_rerun_replaces_partitions(spark, small_tables, tmp_path):
@@ -96,18 +112,6 @@ def test_history_chains_versions(spark, odd_tables):
     assert len(history) == shoppers.select("cust_id", "delivered_at").distinct().count()
 
 
-def test_incremental_load_with_compaction_equals_one_shot(spark, small_tables, tmp_path):
-    purchases = spark.read.parquet(f"{small_tables}/purchases.parquet")
-    table = merges.load_purchase_days(spark, purchases, str(tmp_path / "c"), chunk_days=120)
-    merges._merge_by_day(table, purchases, "received_at", chunk_days=120, compact_after=2)
-    compacted_path = str(tmp_path / "compacting")
-    compacting = merges.KeyedTable(spark, compacted_path, ["transaction_id"], "received_at", purchases.schema)
-    merges._merge_by_day(compacting, purchases, "received_at", chunk_days=120, compact_after=2)
-    assert compacting.base_tag() is not None
-    assert compacting.steps_since_base() <= 2
-    assert _rows(compacting.current()) == _rows(latest_per_key(purchases, ["transaction_id"], "received_at"))
-
-
 def test_additive_table_compaction_does_not_double_count(spark, tmp_path):
     from basketlens.sources.keyed_table import KeyedTable
 
