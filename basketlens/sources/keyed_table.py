@@ -19,6 +19,7 @@ read stays bounded however many steps have run.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Callable
 
@@ -62,15 +63,11 @@ class KeyedTable:
 
     def _committed(self, prefix: str) -> list[str]:
         jvm, root, fs = self._fs()
-        if not fs.exists(root):
-            return []
-        tags = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(prefix):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    tags.append(name[len(prefix):])
-        return sorted(tags)
+        hadoop = jvm.org.apache.hadoop.fs
+        marks = fs.globStatus(hadoop.Path(root, f"{prefix}*/_SUCCESS"))
+        # One call for all names: a table may have a step for every day of many years.
+        names = jvm.org.apache.commons.lang3.ArrayUtils.toString(hadoop.FileUtil.stat2Paths(marks)) if marks else ""
+        return sorted(re.findall(rf"/{prefix}([^/]+)/_SUCCESS", names))
 
     def committed_tags(self) -> list[str]:
         """Tags of every committed step, in step order."""
