@@ -5,8 +5,10 @@ minimum hash over its shingles.  The slots are split into eight chunks of five.
 most 15 slots, they differ in at most one slot of some chunk, so indexing every chunk once with each of its slots
 left out finds all such pairs.  Documents as similar as the default threshold differ in six slots on average.
 
-Pairs are confirmed on the full shingle sets.  Where many documents share an index key, they are not paired with
-each other but with the smallest of them, the pivot.  That keeps every group together: if two documents are linked
+Documents that candidate pairs connect form clusters.  A cluster of bounded size goes to one task, which compares
+the full shingle sets.  Larger clusters are settled in rounds over all tasks, also on full sets.  There, documents
+that share an index key are not paired with each other but with the smallest of them, the pivot, unless they are
+few.  That keeps every group together: if two documents are linked
 and a pivot no larger than either holds all their common shingles, both are linked to the pivot as well.  If it
 doesn't, they share a shingle that the pivot lacks.  Such shingles are the index keys of the next round, and rounds
 go on until no new pair turns up.
@@ -34,6 +36,8 @@ _SHIFTS = mix(np.arange(1001, _SLOTS + 1001, dtype=np.uint64)).astype(np.uint32)
 _SIGNATURE_STEP = 1 << 14
 #: How many documents with a common key are all compared with each other: in the first round, and at most.
 _FEW, _MOST = 16, 256
+#: Largest product of a cluster's documents and shingles that one task compares.
+CLUSTER_WORK = 2_000_000_000
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -166,7 +170,31 @@ def _pairs_to_compare(index: DataFrame, few: int) -> DataFrame:
     return pairs.groupBy("doc", "pivot").agg(F.max("open").alias("open"))
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
+def _cluster_links(table: pa.Table, percent: int) -> pa.Table:
+    """Link each document of a cluster with the smallest one it is connected to, counting common shingles by index."""
+    docs = table["doc"].to_numpy()
+    order = np.argsort(docs)
+    sets = [np.frombuffer(table["shingles"][i].as_py(), np.uint64) for i in order.tolist()]
+    sizes = np.array([len(s) for s in sets])
+    _, number, spread = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(number, kind="stable")]
+    first = np.cumsum(spread) - spread
+    group = np.arange(len(sets))
+    for i, own in enumerate(np.split(number, np.cumsum(sizes)[:-1])):
+        lengths = spread[own]
+        before = np.cumsum(lengths) - lengths
+        common = np.bincount(holders[np.repeat(first[own] - before, lengths) + np.arange(lengths.sum())], minlength=len(sets))
+        joined = np.unique(group[100 * common >= percent * (sizes[i] + sizes - common)])
+        if len(joined) > 1:
+            group[np.isin(group, joined)] = joined[0]
+    moved = np.flatnonzero(group != np.arange(len(sets)))
+    docs = docs[order]
+    return pa.table({"doc": docs[moved], "pivot": docs[group[moved]]})
+
+
+def near_duplicate_groups(
+    docs: DataFrame, width: int = 5, percent: int = 85, cluster_work: int = CLUSTER_WORK
+) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Words are lower-cased (A-Z) and split at ASCII white space.  Returns ``doc_id``, ``n_shingles`` and
@@ -182,13 +210,21 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 85) ->
     sizes = classes.join(filled.select("set_id", "n_shingles", "doc_id", "keys"), "set_id").where("doc_id = class_id")
     sizes = sizes.dropDuplicates(["class_id"]).select(F.col("class_id").alias("doc"), "n_shingles", "keys")
     index = sizes.select("doc", "n_shingles", F.explode("keys").alias("key"), F.lit(True).alias("seeks"))
-    pairs = _written(_pairs_to_compare(index, _FEW))
+    pairs = _written(_pairs_to_compare(index, few=1))
     sizes = sizes.drop("keys")
 
     # Later rounds only pair documents that shared a key in the first one, so their sets are all that is needed.
     wanted = pairs.select("doc").union(pairs.select("pivot")).distinct().withColumnRenamed("doc", "doc_id")
     sets = _written(_sets(documents.join(wanted, "doc_id").dropDuplicates(["doc_id"]), width))
-    compared, few = None, _FEW
+    clusters = connected_components(pairs, "doc", "pivot").withColumnRenamed("node", "doc")
+    work = F.count(F.lit(1)) * F.sum("n_shingles") <= cluster_work
+    bounded = clusters.join(sizes, "doc").groupBy("component").agg(work.alias("bounded"))
+    clusters = _written(clusters.join(bounded, "component"))
+    settled = clusters.where("bounded").join(sets, "doc").select("component", "doc", "shingles").groupBy("component")
+    links = cut_lineage(settled.applyInArrow(lambda table: _cluster_links(table, percent), "doc long, pivot long"))
+    pairs = _written(pairs.join(clusters.where("not bounded").select("doc"), "doc", "left_semi"))
+
+    compared, few = None, _FEW // 2
     while not pairs.isEmpty():
         with_own = pairs.join(sets.withColumnRenamed("shingles", "own_shingles"), "doc")
         pivot_sets = sets.select(F.col("doc").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
@@ -202,9 +238,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 85) ->
         few = min(2 * few, _MOST)  # fewer documents are left to settle in each round
         pairs = _pairs_to_compare(index, few).join(known, ["doc", "pivot"], "left")
         pairs = _written(pairs.where("was_open is null or (open and not was_open)").drop("was_open"))
-    if compared is None:
-        return members.select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("component_id"))
-    groups = connected_components(compared.where("linked"), "doc", "pivot")
+    if compared is not None:
+        links = links.union(compared.where("linked").select("doc", "pivot"))
+    groups = connected_components(links, "doc", "pivot")
     groups = groups.select(F.col("node").alias("class_id"), "component")
     return members.join(groups, "class_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.components import connected_components
 from basketlens.llm.exact_duplicates import exact_duplicates
-from basketlens.llm.near_duplicates import near_duplicate_groups
+from basketlens.llm.near_duplicates import CLUSTER_WORK, near_duplicate_groups
 from basketlens.llm.repeated_passages import remove_repeated_passages
 
 
@@ -72,10 +72,11 @@ def _brute_force_groups(rows, percent):
     return {(i, len(sets[i]), c) for i, c in _smallest_reachable(ids, links).items()}
 
 
-@pytest.mark.parametrize(("groups", "copies"), [(30, 5), (2, 120)])
-def test_near_duplicates_in_small_and_large_groups(spark, groups, copies):
+@pytest.mark.parametrize(("groups", "copies", "work"), [(30, 5, CLUSTER_WORK), (2, 120, CLUSTER_WORK), (2, 120, 0)])
+def test_near_duplicates_in_small_and_large_groups(spark, groups, copies, work):
+    """With clusters compared in one task, and with all of them settled in rounds."""
     rows = _near_copies(groups, groups, copies)
-    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent=85)
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent=85, cluster_work=work)
     assert {tuple(r) for r in found.collect()} == _brute_force_groups(rows, 85)
 
 
