@@ -5,8 +5,8 @@ minimum hash over its shingles.  The slots are split into eight chunks of five.
 most 15 slots, they differ in at most one slot of some chunk, so indexing every chunk once with each of its slots
 left out finds all such pairs.  Documents as similar as the default threshold differ in six slots on average.
 
-Documents that candidate pairs connect form clusters.  A cluster of bounded size goes to one task, which compares
-the full shingle sets.  Larger clusters are settled in rounds over all tasks, also on full sets.  There, documents
+Documents that candidate pairs connect form clusters.  The texts of a cluster of bounded size go to one task, which
+compares their full shingle sets.  Larger clusters are settled in rounds over all tasks, also on full sets.  There, documents
 that share an index key are not paired with each other but with the smallest of them, the pivot, unless they are
 few.  That keeps every group together: if two documents are linked
 and a pivot no larger than either holds all their common shingles, both are linked to the pivot as well.  If it
@@ -98,6 +98,8 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
+    """``doc`` and its ``shingles`` as bytes, for documents whose links take several rounds."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in document_blocks(batches, _BLOCK_BYTES):
             sets = pa.array([s.tobytes() for s in shingle_sets(texts, width)], pa.binary())
@@ -170,11 +172,15 @@ def _pairs_to_compare(index: DataFrame, few: int) -> DataFrame:
     return pairs.groupBy("doc", "pivot").agg(F.max("open").alias("open"))
 
 
-def _cluster_links(table: pa.Table, percent: int) -> pa.Table:
+def _cluster_links(table: pa.Table, width: int, percent: int) -> pa.Table:
     """Link each document of a cluster with the smallest one it is connected to, counting common shingles by index."""
-    docs = table["doc"].to_numpy()
+    ids, sets = [], []
+    for block, texts in document_blocks(table.select(["doc_id", "text"]).to_batches(), _BLOCK_BYTES):
+        ids.append(block)
+        sets += shingle_sets(texts, width)
+    docs = np.concatenate(ids)
     order = np.argsort(docs)
-    sets = [np.frombuffer(table["shingles"][i].as_py(), np.uint64) for i in order.tolist()]
+    sets = [sets[i] for i in order.tolist()]
     sizes = np.array([len(s) for s in sets])
     _, number, spread = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(number, kind="stable")]
@@ -213,17 +219,17 @@ def near_duplicate_groups(
     pairs = _written(_pairs_to_compare(index, few=1))
     sizes = sizes.drop("keys")
 
-    # Later rounds only pair documents that shared a key in the first one, so their sets are all that is needed.
-    wanted = pairs.select("doc").union(pairs.select("pivot")).distinct().withColumnRenamed("doc", "doc_id")
-    sets = _written(_sets(documents.join(wanted, "doc_id").dropDuplicates(["doc_id"]), width))
     clusters = connected_components(pairs, "doc", "pivot").withColumnRenamed("node", "doc")
     work = F.count(F.lit(1)) * F.sum("n_shingles") <= cluster_work
     bounded = clusters.join(sizes, "doc").groupBy("component").agg(work.alias("bounded"))
-    clusters = _written(clusters.join(bounded, "component"))
-    settled = clusters.where("bounded").join(sets, "doc").select("component", "doc", "shingles").groupBy("component")
-    links = cut_lineage(settled.applyInArrow(lambda table: _cluster_links(table, percent), "doc long, pivot long"))
-    pairs = _written(pairs.join(clusters.where("not bounded").select("doc"), "doc", "left_semi"))
-
+    clusters = _written(clusters.join(bounded, "component").withColumnRenamed("doc", "doc_id"))
+    settled = documents.join(clusters.where("bounded"), "doc_id").dropDuplicates(["doc_id"]).groupBy("component")
+    links = cut_lineage(settled.applyInArrow(lambda table: _cluster_links(table, width, percent), "doc long, pivot long"))
+
+    # Rounds only pair documents of the same cluster, so the sets of large clusters are all that is needed.
+    large = clusters.where("not bounded").select("doc_id")
+    pairs = _written(pairs.join(large.withColumnRenamed("doc_id", "doc"), "doc", "left_semi"))
+    sets = None if pairs.isEmpty() else _written(_sets(documents.join(large, "doc_id").dropDuplicates(["doc_id"]), width))
     compared, few = None, _FEW // 2
     while not pairs.isEmpty():
         with_own = pairs.join(sets.withColumnRenamed("shingles", "own_shingles"), "doc")
