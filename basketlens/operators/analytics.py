@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.ages import age_band, age_in_years
 from basketlens.functions.dates import read_birth_date, read_date, week_number, week_start, weekday_name
 from basketlens.functions.numbers import read_amount
-from basketlens.operators.dedupe import latest_per_key
+from basketlens.operators.dedupe import latest_per_key, record_history
 from basketlens.operators.enrich import live_purchase_weeks
 from basketlens.operators.ranking import rank_desc_within
 from basketlens.operators.reports import keep_group_maxima
@@ -376,27 +376,26 @@ def offer_spend_uplift(offers: DataFrame, purchases: DataFrame, baseline_days: i
     )
 
 
-# Weeks without a purchase, counted back from the last purchase day in the data, after which a customer lapses.
+# Weeks without a purchase after which a customer lapses.
 LAPSE_WEEKS = 13
 
 
-def customer_lapse_flags(purchases: DataFrame, customers: DataFrame, weeks: int = LAPSE_WEEKS) -> DataFrame:
+def customer_lapse_flags(
+    purchases: DataFrame, customers: DataFrame, as_of: _dt.date | str | None = None, weeks: int = LAPSE_WEEKS
+) -> DataFrame:
     """Per age band of current customers: how many never bought, how many lapsed, how many are active.
 
-    A customer has lapsed when their last purchase day is more than
-    ``weeks`` weeks before the last purchase day in the data (a scalar
-    subquery, evaluated once).  ``lapse_rate`` is lapsed over customers who
+    A customer has lapsed when their last purchase day is more than ``weeks`` weeks before ``as_of`` (default today).
+    Later purchase days are mistyped or not yet due and don't count.  ``lapse_rate`` is lapsed over customers who
     ever bought, NULL when none did.
     """
-    dated = dated_purchases(purchases)
-    last_day = dated.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.max("day").alias("last_day")
-    )
-    data_end = dated.agg(F.max("day")).scalar()
+    today = F.current_date() if as_of is None else F.lit(as_of).cast("date")
+    bought = dated_purchases(purchases).where(F.col("customer_id").isNotNull() & (F.col("day") <= today))
+    last_day = bought.groupBy("customer_id").agg(F.max("day").alias("last_day"))
     joined = customers.select("cust_id", "age_group").join(
         last_day, customers["cust_id"] == last_day["customer_id"], "left"
     )
-    cutoff = F.date_sub(data_end, 7 * weeks)
+    cutoff = F.date_sub(today, 7 * weeks)
     lapsed = F.col("last_day").isNotNull() & (F.col("last_day") < cutoff)
     out = joined.groupBy("age_group").agg(
         F.count(F.lit(1)).alias("customers"),
@@ -430,3 +429,27 @@ def store_weekly_returns_by_product(purchases: DataFrame) -> DataFrame:
     return per_product.withColumn(
         "return_share", F.when(F.col("sales_total") > 0, F.col("returned") / F.col("sales_total"))
     )
+
+
+def weekly_sales_restatements(purchases: DataFrame, weeks: int = 13) -> DataFrame:
+    """Each week's purchases and sales as known one to ``weeks`` weeks after the week began.
+
+    A record counts from its arrival until a later record of the same transaction arrives, so a correction replaces
+    the old amount only then.  Only what arrived before the day itself is known.  Records are summed by week and the
+    span in which they count; those few sums are then spread over the weeks that follow.
+    """
+    def weeks_after(moment: str) -> F.Column:
+        return F.floor(F.datediff(F.to_date(moment), "week_start") / 7)
+
+    records = dated_purchases(record_history(purchases, "transaction_id", "received_at"))
+    spans = records.groupBy(
+        "week_start",
+        F.greatest(weeks_after("valid_from") + 1, F.lit(1)).alias("first"),
+        F.least(weeks_after("valid_to"), F.lit(weeks)).alias("last"),  # a current record has no end
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"))
+    spread = spans.withColumn("weeks_later", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+    counts = F.col("weeks_later").between(F.col("first"), F.col("last"))
+    return spread.groupBy("week_start", "weeks_later").agg(
+        F.coalesce(F.sum(F.when(counts, F.col("n"))), F.lit(0)).alias("purchases"),
+        F.coalesce(F.sum(F.when(counts, F.col("s"))), F.lit(0.0)).alias("sales_total"),
+    )

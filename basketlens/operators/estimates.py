@@ -17,8 +17,9 @@ from basketlens.functions.numbers import read_amount
 from basketlens.operators.analytics import dated_purchases
 from basketlens.operators.sliced import running_aggregates
 
-# HyperLogLog++ relative standard deviation: 1%, so a 5% error is five standard deviations away.
-DISTINCT_RSD = 0.01
+# HyperLogLog++ relative standard deviation.  With the 2**18 registers it takes, a count below 100 is off by more than
+# 1 about twice in 10,000 weeks: customers must share registers twice.
+DISTINCT_RSD = 0.0025
 
 
 def approx_weekly_active_customers(purchases: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

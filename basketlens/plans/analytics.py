@@ -115,9 +115,14 @@ def offer_spend_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_lapse_flags(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per age band, current customers who never bought, lapsed (no purchase in the last 13 weeks) or are active."""
-    return A.customer_lapse_flags(inputs.purchases(spark, tables_dir), _current(spark, tables_dir, as_of))
+    return A.customer_lapse_flags(inputs.purchases(spark, tables_dir), _current(spark, tables_dir, as_of), as_of)
 
 
 def store_weekly_returns_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Returns per calendar week, store and product, with the share of sales returned."""
     return A.store_weekly_returns_by_product(inputs.purchases(spark, tables_dir))
+
+
+def weekly_sales_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each week's sales as known one to thirteen weeks after it began, as late records and corrections came in."""
+    return A.weekly_sales_restatements(inputs.purchases(spark, tables_dir))

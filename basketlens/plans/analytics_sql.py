@@ -253,11 +253,11 @@ FROM per_offer
 CUSTOMER_LAPSE_FLAGS_SQL = f"""
 WITH {CURRENT_CUSTOMERS}, {DATED},
 last_days AS (
-  SELECT customer_id, MAX(day) AS last_day FROM dated WHERE customer_id IS NOT NULL GROUP BY customer_id
+  SELECT customer_id, MAX(day) AS last_day FROM dated
+  WHERE customer_id IS NOT NULL AND day <= DATE '2022-12-31' GROUP BY customer_id
 ),
-cutoff AS (SELECT CAST(MAX(day) - INTERVAL 91 DAY AS DATE) AS cutoff FROM dated),
 flagged AS (
-  SELECT c.age_group, l.last_day, (SELECT cutoff FROM cutoff) AS cutoff
+  SELECT c.age_group, l.last_day, DATE '2022-12-31' - 91 AS cutoff
   FROM current_customers c LEFT JOIN last_days l ON c.cust_id = l.customer_id
 ),
 counted AS (
@@ -281,3 +281,23 @@ per AS (
 SELECT *, CASE WHEN sales_total > 0 THEN returned / sales_total END AS return_share
 FROM per WHERE returns > 0
 """
+
+WEEKLY_SALES_RESTATEMENTS_SQL = f"""
+WITH {DATED},
+grid AS (
+  SELECT week_start, k AS weeks_later, week_start + 7 * k AS known_on
+  FROM (SELECT DISTINCT week_start FROM weekly), (SELECT CAST(unnest(range(1, 14)) AS INTEGER) AS k)
+),
+known AS (
+  SELECT d.known_on, p.transaction_id, p.received_at
+  FROM (SELECT DISTINCT known_on FROM grid) d JOIN purchases p ON p.received_at < d.known_on
+  QUALIFY row_number() OVER (PARTITION BY d.known_on, p.transaction_id ORDER BY p.received_at DESC) = 1
+),
+records AS (SELECT DISTINCT transaction_id, received_at, week_start, amount FROM weekly),
+counting AS (
+  SELECT k.known_on, r.week_start, r.amount FROM known k JOIN records r USING (transaction_id, received_at)
+)
+SELECT g.week_start, g.weeks_later, COUNT(c.week_start) AS purchases, COALESCE(SUM(c.amount), 0.0) AS sales_total
+FROM grid g LEFT JOIN counting c ON c.known_on = g.known_on AND c.week_start = g.week_start
+GROUP BY ALL
+"""
