@@ -10,31 +10,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.session import cut_lineage
+from basketlens.session import new_output_dir
+from basketlens.sources.tables import write_table
 
 #: Stands for a variable field.
 FIELD = "<*>"
 _WORD_WITH_DIGIT = r"(?<!\S)(?=\S*\d)\S+"
+_SPACES = " \t\v\f\r"
 
 
-def _masked(line: Column) -> Column:
-    return F.regexp_replace(F.trim(F.regexp_replace(line, r"\s+", " ")), _WORD_WITH_DIGIT, FIELD)
+def _words(line: str) -> Column:
+    return F.split(F.trim(line, F.lit(_SPACES)), r"\s+")
 
 
-def line_templates(docs: DataFrame, min_documents: int, depth: int, min_words: int, min_constant: float) -> DataFrame:
-    """``line``, the hash of a masked line, and its ``template``, for lines that may recur.
+def _masked(words: Column) -> Column:
+    return F.regexp_replace(F.array_join(words, " "), _WORD_WITH_DIGIT, FIELD)
 
-    A template needs ``min_words`` words, of which a share of ``min_constant`` is constant.
+
+def lines_of_full_leaves(docs: DataFrame, min_documents: int, depth: int, min_words: int) -> DataFrame:
+    """Lines in leaves of at least ``min_documents`` lines, as ``doc_id``, ``leaf``, ``masked`` and a hash ``raw``.
+
+    Most lines are alone in their leaf.  Leaves are counted by their hashes first, so only lines that may recur are
+    masked and written.
     """
-    lines = F.array_distinct(F.transform(F.split("text", "\n"), _masked))
-    # Each line once per document and, after partial aggregation, once per task.
-    variants = docs.select(F.explode(lines).alias("masked")).groupBy("masked").agg(F.count(F.lit(1)).alias("documents"))
-    words = F.split("masked", " ")
-    leaf = F.xxhash64(F.size(words), F.slice(words, 1, depth))
-    variants = variants.where(F.size(words) >= min_words).select("masked", "documents", leaf.alias("leaf"))
-    leaves = variants.groupBy("leaf").agg(F.sum("documents").alias("in_leaf")).where(F.col("in_leaf") >= min_documents)
-    shared = cut_lineage(variants.join(leaves.select("leaf"), "leaf"))
-    fields = shared.select(F.xxhash64("masked").alias("line"), "leaf", "documents", F.posexplode(words).alias("place", "word"))
+    lines = docs.where("doc_id is not null").select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+    lines = lines.withColumn("words", _words("line"))
+    leaf = F.xxhash64(F.size("words"), _masked(F.slice("words", 1, depth)))
+    lines = lines.select("doc_id", "line", F.size("words").alias("n"), leaf.alias("leaf"))
+    leaves = lines.groupBy("leaf").agg(F.count_if(F.col("n") >= min_words).alias("in_leaf"))
+    spark = docs.sparkSession
+    # A written table has a known size, by which Spark chooses to broadcast it or not.
+    full = write_table(leaves.where(F.col("in_leaf") >= min_documents).select("leaf"), new_output_dir(spark, "line_leaves"))
+    masked = _masked(_words("line")).alias("masked")
+    shared = lines.join(full, "leaf").select("doc_id", "leaf", masked, F.xxhash64("line").alias("raw"))
+    return write_table(shared, new_output_dir(spark, "leaf_lines"))
+
+
+def line_templates(lines: DataFrame, min_documents: int, min_constant: float) -> DataFrame:
+    """``line``, the hash of a masked line, and its ``template``, for ``lines`` as from ``lines_of_full_leaves``.
+
+    A share of ``min_constant`` of a template's words is constant.
+    """
+    variants = lines.select("doc_id", "leaf", "masked").distinct().groupBy("leaf", "masked").agg(F.count("doc_id").alias("documents"))
+    fields = variants.select(
+        F.xxhash64("masked").alias("line"), "leaf", "documents", F.posexplode(F.split("masked", " ")).alias("place", "word")
+    )
     constant = fields.where(F.col("word") != FIELD).groupBy("leaf", "place", "word").agg(F.sum("documents").alias("n"))
     constant = constant.where(F.col("n") >= min_documents).select("leaf", "place", "word", F.lit(True).alias("constant"))
     parts = fields.join(constant, ["leaf", "place", "word"], "left")
@@ -53,21 +73,24 @@ def drop_template_lines(
 
     Lines are separated by line feeds.  Lines of fewer than ``min_words`` words stay, as short sentences recur by
     chance.  Returns ``doc_id``, ``text`` (the lines that stay, unchanged), ``n_lines`` and ``n_dropped`` for every
-    row.  A null or empty text has one empty line.  Rows that repeat a ``doc_id`` count as one document and lose the
-    same lines; rows without an id never lose any.
+    row.  A null or empty text has one empty line.  Rows that repeat a ``doc_id`` count as one document; rows without
+    an id never lose a line.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    templates = cut_lineage(line_templates(docs, min_documents, depth, min_words, min_constant))
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "raw"))
-    lines = lines.select("doc_id", "place", F.xxhash64(_masked(F.col("raw"))).alias("line")).join(templates, "line")
+    lines = lines_of_full_leaves(docs, min_documents, depth, min_words)
+    templates = line_templates(lines, min_documents, min_constant).select("line", F.xxhash64("template").alias("template"))
+    templates = write_table(templates, new_output_dir(docs.sparkSession, "line_templates"))
+    lines = lines.select("doc_id", "raw", F.xxhash64("masked").alias("line")).join(templates, "line")
     recurring = lines.select("doc_id", "template").distinct().groupBy("template").count()
     recurring = recurring.where(F.col("count") >= min_documents).select("template")
-    dropped = lines.join(recurring, "template").groupBy("doc_id").agg(F.collect_set("place").alias("dropped"))
-    all_lines, none = F.split("text", "\n"), F.array().cast("array<int>")
-    kept = F.filter(all_lines, lambda line, place: ~F.array_contains(F.coalesce("dropped", none), place))
-    return docs.join(dropped, "doc_id", "left").select(
+    dropped = lines.join(recurring, "template").groupBy("doc_id").agg(F.collect_set("raw").alias("dropped"))
+    all_lines = F.split("text", "\n")
+    kept = F.filter(all_lines, lambda line: ~F.array_contains("dropped", F.xxhash64(line)))
+    n_lines = F.size(all_lines).cast("long")
+    found = docs.join(dropped, "doc_id", "left").withColumn("kept", F.when(F.col("dropped").isNotNull(), kept))
+    return found.select(
         "doc_id",
-        F.array_join(kept, "\n").alias("text"),
-        F.size(all_lines).cast("long").alias("n_lines"),
-        (F.size(all_lines) - F.size(kept)).cast("long").alias("n_dropped"),
+        F.coalesce(F.array_join("kept", "\n"), "text").alias("text"),
+        n_lines.alias("n_lines"),
+        F.coalesce(n_lines - F.array_size("kept"), F.lit(0)).cast("long").alias("n_dropped"),
     )
