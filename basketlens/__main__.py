@@ -16,11 +16,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from basketlens.plans import analytics, estimates, feeds, merges, quality, reports, streams
+from basketlens.plans import analytics, baskets, estimates, feeds, merges, quality, reports, streams
 from basketlens.session import recommended_conf
 from basketlens.sources.tables import write_table
 
-JOB_MODULES = (reports, feeds, quality, merges, streams, analytics, estimates)
+JOB_MODULES = (reports, feeds, quality, merges, streams, analytics, baskets, estimates)
 
 
 def _jobs() -> dict:

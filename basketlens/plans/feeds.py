@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.dates import read_birth_date
 from basketlens.operators import enrich, quality, reports
+from basketlens.operators.dedupe import latest_per_key
 from basketlens.plans import inputs
 from basketlens.plans.inputs import DEFAULT_AS_OF
+from basketlens.schemas import CUSTOMER_COLUMNS, OFFER_COLUMNS, TRANSACTION_COLUMNS
 from basketlens.session import new_output_dir
 from basketlens.sources.feeds import parse_feed, read_customers_csv, read_offers_csv, read_transactions_csv
 from basketlens.sources.tables import write_table
@@ -197,3 +199,75 @@ def csv_to_reports_quarantined(
         customers.where(valid).drop(*_KEEP), offers, transactions, inputs.weeks(spark, tables_dir), out, as_of
     )
     return written["overall_weekly_status"]
+
+
+def _merge_lines(stored: DataFrame, stored_at: str, lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """One record per id, the first of ``columns``: the last delivered line, else the newest stored record."""
+    position = "struct<delivered: boolean, at: timestamp_ntz, file_name: string, line_no: bigint, line_id: bigint>"
+    none = F.lit(None)
+    old = F.struct(F.lit(False), F.col(stored_at), none, none, none).cast(position).alias("position")
+    new = F.struct(F.lit(True), none, "file_name", "line_no", "line_id").cast(position).alias("position")
+    records = stored.select(*columns, old).unionByName(lines.select(*columns, new))
+    return latest_per_key(records, [columns[0]], "position").select(*columns)
+
+
+def merge_delivery_and_report(
+    lines: DataFrame,
+    shoppers: DataFrame,
+    offers: DataFrame,
+    purchases: DataFrame,
+    weeks: DataFrame,
+    output_dir: str,
+    as_of=None,
+) -> dict[str, DataFrame]:
+    """Merge a night's delivered lines into the stored tables and rebuild reports 1 to 3 from them.
+
+    A delivered line replaces the stored record with its id; the last line by file name and line number wins, so
+    delivering a file again changes nothing.  Customers without an id or a valid birth date and purchase lines without
+    an id are rejected; rejected lines are written with the reason.  Merged tables, rejected lines and reports are
+    written under ``output_dir``.  Ages are those in the year of ``as_of``, today by default.
+    """
+    keep = ("line_id", "feed", *_KEEP)
+    customer_lines, offer_lines, purchase_lines = (
+        parse_feed(lines.where(F.col("feed") == feed), feed, keep=keep) for feed in ("customers", "offers", "transactions")
+    )
+    no_id, valid_birth_date = F.lit("no_id"), read_birth_date("cust_dob").isNotNull()
+    accepted = F.col("cust_id").isNotNull() & valid_birth_date
+    rejected = [
+        quality.malformed_lines(lines).select(*keep, "reason"),
+        customer_lines.where(~accepted).select(
+            *keep, F.when(F.col("cust_id").isNull(), no_id).otherwise("invalid_birth_date").alias("reason")
+        ),
+        purchase_lines.where("transaction_id is null").select(*keep, no_id.alias("reason")),
+    ]
+    write_table(rejected[0].union(rejected[1]).union(rejected[2]), os.path.join(output_dir, "rejected_lines"))
+
+    customers = _merge_lines(shoppers.where(accepted), "delivered_at", customer_lines.where(accepted), CUSTOMER_COLUMNS)
+    transactions = _merge_lines(
+        purchases, "received_at", purchase_lines.where("transaction_id is not null"), TRANSACTION_COLUMNS
+    )
+    offers = offers.select(*OFFER_COLUMNS).union(offer_lines.select(*OFFER_COLUMNS)).distinct()
+    return write_reports(
+        write_table(customers, os.path.join(output_dir, "customers")),
+        write_table(offers, os.path.join(output_dir, "offers")),
+        write_table(transactions, os.path.join(output_dir, "transactions")),
+        weeks,
+        output_dir,
+        as_of,
+    )
+
+
+def nightly_delivery_to_reports(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """The nightly run: delivered lines merged into the tables, reports 1 to 3 rebuilt; returns report 1."""
+    written = merge_delivery_and_report(
+        inputs.feed_lines(spark, tables_dir),
+        inputs.shoppers(spark, tables_dir),
+        inputs.offers(spark, tables_dir),
+        inputs.purchases(spark, tables_dir),
+        inputs.weeks(spark, tables_dir),
+        output_dir or new_output_dir(spark, "nightly"),
+        as_of,
+    )
+    return written["customer_weekly_status"]
