@@ -83,6 +83,8 @@ def drop_template_lines(
     lines = lines.select("doc_id", "raw", F.xxhash64("masked").alias("line")).join(templates, "line")
     recurring = lines.select("doc_id", "template").distinct().groupBy("template").count()
     recurring = recurring.where(F.col("count") >= min_documents).select("template")
+    # Written, so that the join can split or broadcast a template that very many lines share.
+    recurring = write_table(recurring, new_output_dir(docs.sparkSession, "recurring_templates"))
     dropped = lines.join(recurring, "template").groupBy("doc_id").agg(F.collect_set("raw").alias("dropped"))
     all_lines = F.split("text", "\n")
     kept = F.filter(all_lines, lambda line: ~F.array_contains("dropped", F.xxhash64(line)))
