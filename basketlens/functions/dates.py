@@ -4,13 +4,13 @@ Delivered dates are text.  Two readings exist:
 
 * ``read_date`` reads purchase and offer dates: after optional white space the
   text must start with a four-digit year, a one- or two-digit month and day
-  joined by ``-`` that form a real calendar date, followed by nothing, white
+  joined by ``-`` that form a real calendar date, followed by nothing, a
   space or ``T`` (a time of day).  Anything else is NULL.
 * ``read_birth_date`` reads birth dates the way the age rule needs them: the
   date only has to be followed by something other than a digit, so
   ``1989-06-22 junk`` still gives 1989-06-22.
 
-Both are a regular expression followed by ``try_cast``; no Python runs per row.
+No Python runs per row.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SPACES = " \t\n\v\f\r"
 # A four-digit year, then one- or two-digit month and day; the group is what Spark casts to a date.
-_DATE_TEXT = r"^\s*(\d{4}-\d{1,2}-\d{1,2})(?:[\sT]|$)"
 _BIRTH_DATE_TEXT = r"^\s*(\d{4}-\d{1,2}-\d{1,2})(?!\d)"
 
 
@@ -29,7 +29,11 @@ def _col(c: Column | str) -> Column:
 
 def read_date(text: Column | str) -> Column:
     """Purchase or offer date text to a DATE, NULL when unreadable or not a real date."""
-    return F.regexp_extract(_col(text), _DATE_TEXT, 1).try_cast("date")
+    t = F.ltrim(_col(text), F.lit(_SPACES))
+    # The cast also reads a year or a month alone and years of more digits, so both dashes must be in place.  That is
+    # cheaper than a regular expression, and every purchase passes here.
+    dashes = (F.substring(t, 5, 1) == "-") & ((F.substring(t, 7, 1) == "-") | (F.substring(t, 8, 1) == "-"))
+    return F.when(dashes, t.try_cast("date"))
 
 
 def read_birth_date(text: Column | str) -> Column:
