@@ -1,8 +1,8 @@
 """Finding test items of a benchmark in training documents, also as edited copies.
 
-Runs of a few words that a document shares with an item are seeds.  Runs that far more documents hold than the
-item's rarest ones are common phrases and don't count.  Around its seeds, a document is aligned with the item word
-by word (Smith-Waterman), and the best score decides.
+Runs of a few words that a document shares with an item are seeds, however many documents hold them.  Around its
+seeds, a document is aligned with the item word by word (Smith-Waterman), and the best score decides.  Where a
+document shares too few words with the item to reach the least score, as around most common phrases, it isn't aligned.
 """
 
 from __future__ import annotations
@@ -37,13 +37,6 @@ class SeedIndex:
         order = np.argsort(seeds, kind="stable")
         return cls(seeds[order], items[order], places[order], np.split(words, np.cumsum(counts)[:-1]))
 
-    def without_common(self, documents: np.ndarray, factor: int) -> SeedIndex:
-        """Leave out seeds in more than ``factor`` times as many documents as their item's rarest seed."""
-        rarest = np.full(len(self.words), np.iinfo(np.int64).max)
-        np.minimum.at(rarest, self.items, documents)
-        rare = documents <= factor * (rarest[self.items] + 1)
-        return SeedIndex(self.seeds[rare], self.items[rare], self.places[rare], self.words)
-
     def quick_filter(self) -> np.ndarray:
         table = np.zeros(1 << _FILTER_BITS, bool)
         table[self.seeds >> np.uint64(64 - _FILTER_BITS)] = True
@@ -57,27 +50,6 @@ def _seed_hits(seeds: np.ndarray, table: np.ndarray, hashes: np.ndarray) -> np.n
     return maybe[seeds[at] == hashes[maybe]]
 
 
-def _document_counts(docs: DataFrame, index: SeedIndex, width: int) -> np.ndarray:
-    """For each seed of the index, the number of documents that hold it."""
-    seeds, table = np.unique(index.seeds), index.quick_filter()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(seeds), np.int64)
-        for _, texts in document_blocks(batches, _BLOCK_BYTES):
-            hashes, text, _ = window_hashes(*word_hashes(texts, lower=True), width)
-            hits = _seed_hits(seeds, table, hashes)
-            held = np.unique(text[hits] * len(seeds) + np.searchsorted(seeds, hashes[hits]))
-            np.add.at(total, held % len(seeds), 1)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["seed", "documents"])
-
-    counts = docs.mapInArrow(count, "seed long, documents long").groupBy("seed").agg(F.sum("documents").alias("documents"))
-    found = counts.toPandas()  # at most one row per seed
-    documents = np.zeros(len(seeds), np.int64)
-    documents[found["seed"].to_numpy(np.int64)] = found["documents"].to_numpy(np.int64)
-    return documents[np.searchsorted(seeds, index.seeds)]
-
-
 def alignment_score(document: np.ndarray, item: np.ndarray) -> int:
     """Smith-Waterman score of two word sequences: 1 for a match, -1 for a mismatch or a word left out."""
     best, row, steps = 0, np.zeros(len(document) + 1, np.int64), np.arange(len(document) + 1)
@@ -94,7 +66,6 @@ def benchmark_overlap(
     benchmark: DataFrame,
     min_score: float = 0.5,
     width: int = 4,
-    common_factor: int = 10,
     items_at_once: int = 10_000,
 ) -> DataFrame:
     """``doc_id``, ``item_id`` and ``score`` for documents that hold an item of ``benchmark`` (``item_id``, ``text``).
@@ -111,19 +82,16 @@ def benchmark_overlap(
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        part = _overlap_with(docs, [r.item_id for r in rows], [r.text.encode() for r in rows], min_score, width, common_factor)
+        part = _overlap_with(docs, [r.item_id for r in rows], [r.text.encode() for r in rows], min_score, width)
         found = part if found is None else found.union(part)
     return found
 
 
-def _overlap_with(
-    docs: DataFrame, item_ids: list[int], texts: list[bytes], min_score: float, width: int, common_factor: int
-) -> DataFrame:
+def _overlap_with(docs: DataFrame, item_ids: list[int], texts: list[bytes], min_score: float, width: int) -> DataFrame:
     schema = "doc_id long, item_id long, score double"
     index = SeedIndex.of_texts(texts, width) if texts else None
     if index is None or not len(index.seeds):
         return docs.sparkSession.createDataFrame([], schema)
-    index = index.without_common(_document_counts(docs, index, width), common_factor)
     table = index.quick_filter()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +113,11 @@ def _overlap_with(
                     aligned.add((doc, item, region))
                     start = first[doc] + max(0, (region - 1) * len(own))
                     end = min(first[doc] + counts[doc], first[doc] + max(0, (region + 3) * len(own)))
-                    score = alignment_score(words[start:end], own) / len(own)
+                    near = words[start:end]
+                    # No alignment scores more than the item's words that stand here.
+                    if np.isin(own, near).sum() / len(own) < min_score:
+                        continue
+                    score = alignment_score(near, own) / len(own)
                     if score >= min_score:
                         best[doc, item] = max(score, best.get((doc, item), 0))
             yield pa.RecordBatch.from_arrays(

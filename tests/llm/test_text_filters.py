@@ -46,6 +46,17 @@ def test_verbatim_and_edited_items_are_found(spark, odd_docs, no_docs):
     assert benchmark_overlap(odd_docs, benchmark.limit(0)).count() == 0
 
 
+def test_edited_items_are_found_in_any_number_of_copies(spark):
+    item = [f"w{i}" for i in range(38)]
+    edited = " ".join([*item[:19], "edited", *item[20:]])
+    docs = [(i, f"before {edited} after") for i in range(1000)] + [(i, " ".join(item)) for i in range(1000, 1003)]
+    # A phrase of the item alone is no copy.
+    docs += [(i, " ".join([*item[:8], *(f"own{i}x{k}" for k in range(40))])) for i in range(1003, 1010)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = benchmark_overlap(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {r.doc_id: r.score for r in found} == {i: 36 / 38 if i < 1000 else 1 for i in range(1003)}
+
+
 def test_alignment_counts_matches_less_changes():
     import numpy as np
 
