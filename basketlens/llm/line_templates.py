@@ -1,6 +1,6 @@
-"""Dropping lines whose template recurs across documents, such as notices, form letters and log lines.
+"""Dropping lines that recur across documents, such as notices, form letters and log lines.
 
-Lines are parsed like log messages with a tree of fixed depth: by their number of words, then by their first words.
+A line recurs if the same words stand in many documents, or if its template does.  For templates, lines are parsed like log messages with a tree of fixed depth: by their number of words, then by their first words.
 Words with a digit are variable fields.  In each leaf of the tree, a word that many documents have at its place is
 part of a template, and any other word there is one more variable field.
 """
@@ -27,22 +27,23 @@ def _masked(words: Column) -> Column:
     return F.regexp_replace(F.array_join(words, " "), _WORD_WITH_DIGIT, FIELD)
 
 
-def lines_of_full_leaves(docs: DataFrame, min_documents: int, depth: int, min_words: int) -> DataFrame:
-    """Lines in leaves of at least ``min_documents`` lines, as ``doc_id``, ``leaf``, ``masked`` and a hash ``raw``.
+def lines_of_full_leaves(docs: DataFrame, min_documents: int, depth: int) -> DataFrame:
+    """Lines in leaves of at least ``min_documents`` lines that aren't blank.
 
-    Most lines are alone in their leaf.  Leaves are counted by their hashes first, so only lines that may recur are
-    masked and written.
+    Returns ``doc_id``, ``leaf``, ``n`` (the number of words), ``masked``, and hashes of the line (``raw``) and of its
+    words (``same``).  Most lines are alone in their leaf, and lines of the same words share one.  Leaves are counted
+    by their hashes first, so only lines that may recur are masked and written.
     """
     lines = docs.where("doc_id is not null").select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.withColumn("words", _words("line"))
+    lines = lines.where(F.trim("line", F.lit(_SPACES)) != "").withColumn("words", _words("line"))
     leaf = F.xxhash64(F.size("words"), _masked(F.slice("words", 1, depth)))
     lines = lines.select("doc_id", "line", F.size("words").alias("n"), leaf.alias("leaf"))
-    leaves = lines.groupBy("leaf").agg(F.count_if(F.col("n") >= min_words).alias("in_leaf"))
+    leaves = lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("in_leaf"))
     spark = docs.sparkSession
     # A written table has a known size, by which Spark chooses to broadcast it or not.
     full = write_table(leaves.where(F.col("in_leaf") >= min_documents).select("leaf"), new_output_dir(spark, "line_leaves"))
-    masked = _masked(_words("line")).alias("masked")
-    shared = lines.join(full, "leaf").select("doc_id", "leaf", masked, F.xxhash64("line").alias("raw"))
+    masked, same = _masked(_words("line")).alias("masked"), F.xxhash64(F.array_join(_words("line"), " ")).alias("same")
+    shared = lines.join(full, "leaf").select("doc_id", "leaf", "n", masked, F.xxhash64("line").alias("raw"), same)
     return write_table(shared, new_output_dir(spark, "leaf_lines"))
 
 
@@ -66,26 +67,33 @@ def line_templates(lines: DataFrame, min_documents: int, min_constant: float) ->
     return templates.where(F.col("n_constant") >= min_constant * F.col("n")).select("line", template)
 
 
+def _in_many_documents(lines: DataFrame, key: str, min_documents: int) -> DataFrame:
+    """``doc_id`` and ``raw`` of the ``lines`` whose ``key`` stands in at least ``min_documents`` documents."""
+    recurring = lines.select("doc_id", key).distinct().groupBy(key).count()
+    recurring = recurring.where(F.col("count") >= min_documents).select(key)
+    # Written, so that the join can split or broadcast a key that very many lines share.
+    recurring = write_table(recurring, new_output_dir(lines.sparkSession, f"recurring_{key}"))
+    return lines.join(recurring, key).select("doc_id", "raw")
+
+
 def drop_template_lines(
     docs: DataFrame, min_documents: int = 10, depth: int = 3, min_words: int = 4, min_constant: float = 0.6
 ) -> DataFrame:
-    """Remove every line whose template occurs in at least ``min_documents`` documents.
+    """Remove every line whose words, or whose template, occur in at least ``min_documents`` documents.
 
-    Lines are separated by line feeds.  Lines of fewer than ``min_words`` words stay, as short sentences recur by
-    chance.  Returns ``doc_id``, ``text`` (the lines that stay, unchanged), ``n_lines`` and ``n_dropped`` for every
+    Lines are separated by line feeds.  Lines of fewer than ``min_words`` words have no template, as short sentences
+    resemble each other by chance; they go if they recur word for word.  Blank lines part paragraphs and stay.  Returns ``doc_id``, ``text`` (the lines that stay, unchanged), ``n_lines`` and ``n_dropped`` for every
     row.  A null or empty text has one empty line.  Rows that repeat a ``doc_id`` count as one document; rows without
     an id never lose a line.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    lines = lines_of_full_leaves(docs, min_documents, depth, min_words)
-    templates = line_templates(lines, min_documents, min_constant).select("line", F.xxhash64("template").alias("template"))
+    lines = lines_of_full_leaves(docs, min_documents, depth)
+    long_lines = lines.where(F.col("n") >= min_words)
+    templates = line_templates(long_lines, min_documents, min_constant).select("line", F.xxhash64("template").alias("template"))
     templates = write_table(templates, new_output_dir(docs.sparkSession, "line_templates"))
-    lines = lines.select("doc_id", "raw", F.xxhash64("masked").alias("line")).join(templates, "line")
-    recurring = lines.select("doc_id", "template").distinct().groupBy("template").count()
-    recurring = recurring.where(F.col("count") >= min_documents).select("template")
-    # Written, so that the join can split or broadcast a template that very many lines share.
-    recurring = write_table(recurring, new_output_dir(docs.sparkSession, "recurring_templates"))
-    dropped = lines.join(recurring, "template").groupBy("doc_id").agg(F.collect_set("raw").alias("dropped"))
+    long_lines = long_lines.select("doc_id", "raw", F.xxhash64("masked").alias("line")).join(templates, "line")
+    recurring = _in_many_documents(lines, "same", min_documents).union(_in_many_documents(long_lines, "template", min_documents))
+    dropped = recurring.groupBy("doc_id").agg(F.collect_set("raw").alias("dropped"))
     all_lines = F.split("text", "\n")
     kept = F.filter(all_lines, lambda line: ~F.array_contains("dropped", F.xxhash64(line)))
     n_lines = F.size(all_lines).cast("long")

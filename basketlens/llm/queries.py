@@ -76,7 +76,7 @@ def placed_pieces(docs: DataFrame) -> DataFrame:
 
 
 def texts_without_template_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines whose template recurs across documents."""
+    """Every document without the lines that recur across documents, word for word or by their template."""
     return drop_template_lines(documents(spark, tables_dir))
 
 

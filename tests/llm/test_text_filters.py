@@ -20,11 +20,20 @@ def test_lines_of_a_recurring_template_go(spark, odd_docs, no_docs):
     found = {r.doc_id: r for r in drop_template_lines(docs, min_documents=10).collect()}
     for doc_id, text in rows:
         lines = text.split("\n")
-        assert found[doc_id].text == "\n".join(lines[2:]) and found[doc_id].n_dropped == 2
+        assert found[doc_id].text == "\n".join(lines[3:]) and found[doc_id].n_dropped == 3
     assert drop_template_lines(odd_docs).where("n_dropped > 0").count() == 0
     assert drop_template_lines(no_docs).count() == 0
 
 
+def test_lines_that_recur_word_for_word_go_whatever_their_length_and_digits(spark):
+    # The phone number is made up for the test.
+    rows = [(i, f"All rights reserved.\n\nown{i}\n  Tel. 030 1234 5678\n{'Rare line' if i < 9 else 'end'}") for i in range(12)]
+    found = drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_documents=10).collect()
+    assert {r.doc_id: (r.text, r.n_dropped) for r in found} == {
+        i: (f"\nown{i}\n{'Rare line' if i < 9 else 'end'}", 2) for i in range(12)
+    }
+
+
 def test_verbatim_and_edited_items_are_found(spark, odd_docs, no_docs):
     draw = random.Random(2)
     words = [f"v{i}" for i in range(3000)]
