@@ -19,13 +19,36 @@ _HREF = r"(?is)\bhref\s*=\s*[\"']?\s*([^\"'\s>]+)"
 _REFRESH_URL = r"(?is)\burl\s*=\s*[\"']?\s*([^\"'\s>]+)"
 
 
+def _without_dots(path: Column) -> Column:
+    """Resolve the segments ``.`` and ``..`` of a path that starts with a slash."""
+    # A dot segment at the end names a folder.
+    segments = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    resolved = F.aggregate(
+        segments,
+        F.array().cast("array<string>"),
+        lambda done, segment: F.when(segment == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(segment == ".", done)
+        .otherwise(F.concat(done, F.array(segment))),
+    )
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.array_join(resolved, "/")).otherwise(path)
+
+
 def _absolute(target: Column, url: Column) -> Column:
+    """``target`` as a browser resolves it on the page at ``url``; null for schemes without a host, such as mailto."""
     scheme = F.regexp_extract(url, r"^[^:/?#]+:", 0)
     site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    page = F.regexp_extract(url, r"(?s)^[^?#]*", 0)
+    folder = F.regexp_extract(url, r"(?s)^[^:/?#]+://[^/?#]*(/[^?#]*/|/)", 1)
+    path = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    query = F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    full_path = F.when(path.startswith("/"), path).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), path))
     return (
-        F.when(target.contains("://"), target)
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
         .when(target.startswith("//"), F.concat(scheme, target))
-        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (target == ""), F.lit(None))
+        .when(target.startswith("?"), F.concat(page, target))
+        .when(target.startswith("#"), F.concat(F.regexp_extract(url, r"(?s)^[^#]*", 0), target))
+        .otherwise(F.concat(site, _without_dots(full_path), query))
     )
 
 

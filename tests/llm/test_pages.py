@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from basketlens.llm.main_text import extract_main_text
 from basketlens.llm.queries import URL_RULES
-from basketlens.llm.url_rules import judge_urls
+from basketlens.llm.url_rules import judge_urls, page_links
 
 PAGE_SCHEMA = "page_id long, url string, html string, host string, text string"
 LONG = "A paragraph of the article that goes on for a while, &amp; then ends."
@@ -54,3 +54,23 @@ def test_rules_and_aliases(spark):
         (9, "clean.org", "/p", None, "allow"),
     }
     assert judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_link_targets_are_resolved_on_their_page(spark):
+    page = "http://a.example/x/y/page.html?id=1/2#top"
+    expected = {
+        "next.html": "http://a.example/x/y/next.html",
+        "../a": "http://a.example/x/a",
+        "../../../a/./b?to=../c": "http://a.example/a/b?to=../c",
+        "..": "http://a.example/x/",
+        "?id=2": "http://a.example/x/y/page.html?id=2",
+        "#end": "http://a.example/x/y/page.html?id=1/2#end",
+        "/z": "http://a.example/z",
+        "//b.example/z": "http://b.example/z",
+        "go?to=http://b.example/": "http://a.example/x/y/go?to=http://b.example/",
+        "https://b.example/z": "https://b.example/z",
+    }
+    rows = [(page, f'<link rel=canonical href="{target}"><body>') for target in [*expected, "mailto:a@b.example"]]
+    rows.append(("http://c.example", '<meta http-equiv=refresh content="0; url=next.html"><body>'))
+    found = page_links(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r.target for r in found) == sorted([*expected.values(), "http://c.example/next.html"])
