@@ -17,8 +17,9 @@ from basketlens.llm.packing import pack_documents
 from basketlens.llm.repeated_passages import remove_repeated_passages
 from basketlens.llm.token_files import read_token_files, token_checksums, write_token_files
 from basketlens.llm.url_rules import judge_urls
+from basketlens.llm.vector_codes import compress_vectors
 from basketlens.session import new_output_dir
-from basketlens.sources.tables import read_table
+from basketlens.sources.tables import read_table, write_table
 
 #: Hosts, path prefixes and decisions of the URL filter.
 URL_RULES = [
@@ -112,3 +113,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = language_of(trained_language_model(docs), F.col("text"))
     predicted = docs.select("doc_id", _held_out("doc_id").alias("held_out"), found.alias("found"))
     return predicted.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code and error of every embedding, the error of all embeddings with its label, and a digest of the codebooks."""
+    found = compress_vectors(read_table(spark, tables_dir, "embeddings"))
+    codes = write_table(found.codes, new_output_dir(spark, "vector-codes"))
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(found.codebooks_sha256()).alias("codebooks_sha256")
+    )
