@@ -15,6 +15,7 @@ from basketlens.llm.main_text import extract_main_text
 from basketlens.llm.near_duplicates import near_duplicate_groups
 from basketlens.llm.packing import pack_documents
 from basketlens.llm.repeated_passages import remove_repeated_passages
+from basketlens.llm.repeated_strings import remove_repeated_strings
 from basketlens.llm.token_files import read_token_files, token_checksums, write_token_files
 from basketlens.llm.url_rules import judge_urls
 from basketlens.llm.vector_codes import compress_vectors
@@ -87,6 +88,19 @@ def texts_without_repeated_passages(spark: SparkSession, tables_dir: str) -> Dat
     return texts.withColumn("kept_sha256", F.sha2(F.col("kept_text").cast("binary"), 256)).drop("kept_text")
 
 
+def texts_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and spans removed from every document as part of strings that recur, and a digest of the rest."""
+    found = remove_repeated_strings(documents(spark, tables_dir), width=400)
+    cut = found.texts.select("text_key", "n_removed", "n_spans", F.sha2("kept", 256).alias("cut_sha256"))
+    return found.documents.join(cut, "text_key", "left").select(
+        "doc_id",
+        "n_bytes",
+        F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
+        F.coalesce("cut_sha256", "text_sha256").alias("kept_sha256"),
+    )
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document; the one with the smallest id is kept."""
     groups = near_duplicate_groups(documents(spark, tables_dir), width=5, percent=85)
