@@ -81,7 +81,7 @@ def _find_stretches(texts: DataFrame, width: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, parts, offsets, held = [], [], [], 0
-            for key, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for key, text in zip(*(c.to_pylist() for c in batch.columns[:2])):
                 for at in range(0, len(text) - width + 1, _BLOCK_BYTES):  # a longer text in overlapping parts
                     keys.append(key)
                     offsets.append(at)
@@ -98,7 +98,8 @@ def _find_stretches(texts: DataFrame, width: int) -> DataFrame:
         own_keys = pa.array(keys, pa.binary()).take(pa.array(text))
         return pa.RecordBatch.from_arrays([own_keys, *map(pa.array, [np.array(offsets)[text] + first, *found])], names)
 
-    whole = texts.where(F.octet_length("text") >= width).select("text_key", F.col("text").cast("binary"))
+    # Only with all columns of the texts does Spark reuse one shuffle of them for everything that reads them.
+    whole = texts.where(F.octet_length("text") >= width).select("text_key", F.col("text").cast("binary"), "copies")
     return whole.mapInArrow(find, "text_key binary, first long, windows long, anchor long, twice boolean")
 
 
