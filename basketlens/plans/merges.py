@@ -80,29 +80,31 @@ def merge_delivery(table: KeyedTable, rows: DataFrame, compact_after: int | None
 
 
 def load_purchase_days(
-    spark: SparkSession, purchases: DataFrame, table_path: str, compact_after: int | None = 30
+    spark: SparkSession, purchases: DataFrame, table_path: str, compact_after: int | None = 30, days_at_once: int = 366
 ) -> KeyedTable:
-    """Merge purchases into the purchase table at ``table_path``, one commit per arrival day in ascending order.
+    """Merge purchases into the purchase table at ``table_path``, by arrival day in ascending order.
 
     The table is keyed by transaction id; a new id is inserted and a stored one is replaced only by a later arrival.
-    A step's tag holds its day and a fingerprint of the day's rows.  A day whose rows were all merged before is
-    skipped, so a restart goes on with the first day that is missing; a day with other rows than before is merged
-    (again), so rows that arrive for an earlier or for the newest day are never lost.  All days are written in one
-    pass over ``purchases`` and then committed one by one.
+    Up to ``days_at_once`` days are written as one step, which is in the table once its write has committed.  Only then
+    are the days recorded, each with a fingerprint of its rows, in the table ``days`` beside the steps.  A restart
+    goes on with the first day not recorded.  A day that was merged but not recorded, or now has other rows than
+    before, is merged again, which changes nothing but what is new.
     """
     table = KeyedTable(spark, table_path, ["transaction_id"], "received_at", purchases.schema)
+    log, log_schema = os.path.join(table.path, "days"), f"{_DAY} string, n_rows long, content long"
     dated = purchases.withColumn(_DAY, F.date_format("received_at", "yyyy-MM-dd"))
-    content = F.bit_xor(F.xxhash64(*purchases.columns))
-    days = dated.groupBy(_DAY).agg(F.count(F.lit(1)).alias("rows"), content.alias("content"))
-    done = {tag.split("_", 1)[1] for tag in table.committed_tags()}
-    pending = {  # one entry per calendar day
-        day: f"{day}_{rows}_{content & (2**64 - 1):016x}" for day, rows, content in sorted(days.where(f"{_DAY} is not null").collect())
-    }
-    pending = {day: label for day, label in pending.items() if label not in done}
-    if pending:
-        staged = latest_per_key(dated.where(F.col(_DAY).isin(list(pending))), [_DAY, "transaction_id"], "received_at")
-        table.commit_partitions(staged, _DAY, pending)
-        table.compact_if_needed(compact_after)
+    days = dated.where(f"{_DAY} is not null").groupBy(_DAY).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.bit_xor(F.xxhash64(*purchases.columns)).alias("content")
+    )
+    if table.exists("days"):
+        days = days.join(spark.read.schema(log_schema).parquet(log), days.columns, "left_anti")
+    pending = sorted(days.collect())  # one row per calendar day
+    for at in range(0, len(pending), days_at_once):
+        some = pending[at : at + days_at_once]
+        rows = dated.where(F.col(_DAY).isin([day[0] for day in some]))
+        table.write(latest_per_key(rows.drop(_DAY), table.keys, table.order_col), table.next_tag())
+        spark.createDataFrame(some, log_schema).coalesce(1).write.mode("append").parquet(log)
+    table.compact_if_needed(compact_after)
     return table
 
 

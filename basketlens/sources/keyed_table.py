@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import os
 import re
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,27 +83,15 @@ class KeyedTable:
             os.path.join(self.path, f"{_PART}{tag}")
         )
 
+    def exists(self, name: str) -> bool:
+        """Whether the table's folder holds ``name``."""
+        jvm, root, fs = self._fs()
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(root, name))
+
     def next_tag(self) -> str:
         """A tag after every committed step, for tables whose steps are numbered."""
         tags = self.committed_tags()
-        return f"{int(tags[-1].split('_')[0]) + 1 if tags else 0:08d}"
-
-    def commit_partitions(self, rows: DataFrame, column: str, labels: dict[str, str]) -> None:
-        """Write ``rows`` in one pass and commit each value of ``column`` as a numbered step, in the order of ``labels``.
-
-        A step's tag is its number and the value's label.  Files are written under a folder that readers ignore;
-        a step moves to its place and is then marked as committed, so a stop in between leaves whole steps only.
-        """
-        jvm, root, fs = self._fs()
-        path = jvm.org.apache.hadoop.fs.Path
-        staging = path(root, f"staging-{uuid.uuid4().hex[:12]}")
-        written = rows.select(column, *self.schema.fieldNames()).repartition(column)
-        written.write.partitionBy(column).parquet(staging.toString())
-        first = int(self.next_tag())
-        for number, (value, label) in enumerate(labels.items(), first):
-            step = path(root, f"{_PART}{number:08d}_{label}")
-            fs.rename(path(staging, f"{column}={value}"), step)
-            fs.create(path(step, "_SUCCESS")).close()
+        return f"{int(tags[-1]) + 1 if tags else 0:08d}"
 
     def rows(self, upto: str | None = None) -> DataFrame:
         """The newest base and every committed step after it (up to step ``upto`` when given)."""

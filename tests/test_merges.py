@@ -6,6 +6,8 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from basketlens.operators.dedupe import latest_per_key, merge_latest, record_history
@@ -46,15 +48,29 @@ def test_upsert_job_rerun_changes_nothing(spark, small_tables, tmp_path):
     assert first == second
 
 
-def test_incremental_load_resumes_after_a_stop(spark, tmp_path):
-    purchases = _purchases(spark, [("1", "5.00", 1, 9), ("2", "7.00", 2, 9), ("1", "6.00", 3, 9)])
-    path = str(tmp_path / "resumed")
-    merges.load_purchase_days(spark, purchases.where("day(received_at) < 3"), path)
-    tags = merges.load_purchase_days(spark, purchases, path).committed_tags()
-    assert [tag.split("_")[1] for tag in tags] == ["2021-03-01", "2021-03-02", "2021-03-03"]
-    resumed = merges.load_purchase_days(spark, purchases, path)
-    assert resumed.committed_tags() == tags
-    assert _rows(resumed.current().select("transaction_id", "sales")) == [("1", "6.00"), ("2", "7.00")]
+@pytest.mark.parametrize("stop_at", range(8))
+def test_incremental_load_resumes_after_a_stop(spark, tmp_path, monkeypatch, stop_at):
+    """Stopped before or after each write of a step or of its days, the load goes on to the same table."""
+    purchases = _purchases(spark, [("1", "5.00", 1, 9), ("2", "7.00", 2, 9), ("1", "6.00", 3, 9), ("3", "1.00", 3, 9)])
+    path, writes = str(tmp_path / "resumed"), []
+    parquet = DataFrameWriter.parquet
+
+    def stopping(self, *args, **options):
+        writes.append(args)
+        if len(writes) == stop_at // 2 + 1 and stop_at % 2 == 0:
+            raise KeyboardInterrupt
+        parquet(self, *args, **options)
+        if len(writes) == stop_at // 2 + 1:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        merges.load_purchase_days(spark, purchases, path, days_at_once=2)
+    monkeypatch.undo()
+    tags = merges.load_purchase_days(spark, purchases, path, days_at_once=2).committed_tags()
+    again = merges.load_purchase_days(spark, purchases, path, days_at_once=2)
+    assert again.committed_tags() == tags  # nothing was left to load
+    assert _rows(again.current().select("transaction_id", "sales")) == [("1", "6.00"), ("2", "7.00"), ("3", "1.00")]
 
 
 def _purchases(spark, rows):

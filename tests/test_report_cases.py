@@ -49,44 +49,46 @@ def test_repeated_and_missing_weeks_in_the_week_list(spark):
     assert _rows(enrich.expand_offer_weeks(offers, weeks).select("week_number")) == [(19,), (19,)]
 
 
-def _small_report_inputs(spark):
-    customers = spark.createDataFrame(
-        [("21", "1998-03-04", "F", 23, "25_age_group"), ("22", "1991-07-15", "M", 30, "30_age_group"),
-         ("23", "2001-11-30", "F", 20, "20_age_group")],
-        "cust_id string, cust_dob string, gender string, age int, age_group string",
-    )
-    transactions = spark.createDataFrame(
-        [("801", "21", "610", "store_11", "C7", "12.5", "2021-03-09"),
-         ("802", "22", "620", "store_12", "C8", "40.00", "2021-03-17"),
-         ("803", "21", "630", "store_11", "C9", "7.25", "2021-04-06"),
-         ("804", "22", "620", "store_12", "C8", "8.00", "2021-03-23")],
-        TRANSACTION_SCHEMA,
-    )
-    offer_weeks = spark.createDataFrame(
-        [(w, "C7", "tea_week", "21", "2021-03-01", "2021-03-18", "10", "12") for w in ("10", "11", "12")]
-        + [(w, "C8", "new_store", "22", "2021-03-08", "2021-03-19", "11", "12") for w in ("11", "12")],
-        "week_number string, offer_id string, offer_name string, cust_id string, begin_date string, "
-        "end_date string, begin_week_number string, end_week_number string",
+def _two_weeks_in_may(spark):
+    """Two Sunday-start weeks of 2022: week 19 (1 to 7 May) with two live offers, week 20 with returned goods."""
+    customers = enrich.enrich_customers(
+        spark.createDataFrame(
+            [("7", "Ida", "2004-10-02", "F"), ("70", "Jon", "1999-01-31", "M"), ("700", "Kai", "1980-05-05", None)], CUSTOMER_SCHEMA
+        ),
+        "2022-05-31",
     )
-    return customers, offer_weeks, enrich.enrich_transactions(transactions)
+    sales = {
+        "7": [("2022-05-02", "3.00", None), ("2022-05-02", "4.50", "G1"), ("2022-05-06", "2.50", None)],
+        "70": [("2022-05-08", "10.00", None), ("2022-05-14", "-4.00", None)],
+        "700": [("2022-05-14", "1.00", None)],
+    }
+    purchases = [
+        (f"{customer}-{n}", customer, "bread", "corner shop", offer, amount, day)
+        for customer, own in sales.items()
+        for n, (day, amount, offer) in enumerate(own)
+    ]
+    offers = [
+        ("G1", "picnic", "7", "2022-05-05", "2022-05-09"),
+        ("G2", "labour day", "7", "2022-05-01", "2022-05-02"),
+        ("G3", "too late", "70", "2022-05-15", "2022-05-20"),
+    ]
+    offer_weeks = enrich.expand_offer_weeks(spark.createDataFrame(offers, OFFER_SCHEMA), _weeks(spark))
+    return customers, offer_weeks, enrich.enrich_transactions(spark.createDataFrame(purchases, TRANSACTION_SCHEMA))
 
 
-def test_reports_on_small_hand_worked_inputs(spark):
-    customers, offer_weeks, tx = _small_report_inputs(spark)
+def test_reports_on_two_weeks_in_may(spark):
+    customers, offer_weeks, tx = _two_weeks_in_may(spark)
     weekly = reports.customer_weekly_status(customers, offer_weeks, tx)
+    # Three purchases worth 10 under two offers count double; a return lowers the sum and is a visit.
     assert [tuple(r) for r in sort_customer_weekly(weekly).collect()] == [
-        (11, "21", 23, "25_age_group", 12.5, 1, 1, 1),
-        (12, "22", 30, "30_age_group", 40.0, 1, 1, 1),
-        (13, "22", 30, "30_age_group", 8.0, 0, 1, 1),
-        (15, "21", 23, "25_age_group", 7.25, 0, 1, 1),
+        (19, "7", 18, "20_age_group", 20.0, 6, 2, 6),
+        (20, "70", 23, "25_age_group", 6.0, 0, 0, 2),
+        (20, "700", 42, "unknown", 1.0, 0, 0, 1),
     ]
     overall = reports.sort_overall_weekly(reports.overall_weekly_status(weekly))
-    assert [tuple(r) for r in overall.collect()] == [
-        (11, 1, 1, 1, 12.5, 1), (12, 1, 1, 1, 40.0, 1), (13, 1, 0, 1, 8.0, 1), (15, 1, 0, 1, 7.25, 1),
-    ]
-    banded = enrich.band_transactions(tx, customers)
-    busiest = [("Tue", "25_age_group", 2), ("Tue", "30_age_group", 1), ("Wed", "30_age_group", 1)]
-    assert _rows(reports.busiest_weekday_from_banded(banded)) == busiest
+    assert [tuple(r) for r in overall.collect()] == [(19, 1, 6, 2, 20.0, 6), (20, 2, 0, 0, 7.0, 3)]
+    busiest = [("Mon", "20_age_group", 2), ("Sat", "25_age_group", 1), ("Sat", "unknown", 1), ("Sun", "25_age_group", 1)]
+    assert _rows(reports.busiest_weekday_from_banded(enrich.band_transactions(tx, customers))) == busiest
     assert _rows(reports.busiest_weekday(reports.weekday_counts(tx, customers))) == busiest
 
 
@@ -153,10 +155,10 @@ def test_pre_aggregated_report_equals_the_plain_join(spark):
 
 
 def test_preview_takes_the_first_rows_in_report_order(spark):
-    customers, offer_weeks, tx = _small_report_inputs(spark)
+    customers, offer_weeks, tx = _two_weeks_in_may(spark)
     weekly = reports.customer_weekly_status(customers, offer_weeks, tx)
     top = preview_rows(weekly, customer_weekly_order(), 2).collect()
-    assert [(r["rank"], r["sales_week_number"], r["customer_id"]) for r in top] == [(1, 11, "21"), (2, 12, "22")]
+    assert [(r["rank"], r["sales_week_number"], r["customer_id"]) for r in top] == [(1, 19, "7"), (2, 20, "70")]
 
 
 def test_customer_ids_sort_as_integers(spark):
@@ -169,7 +171,7 @@ def test_customer_ids_sort_as_integers(spark):
 
 
 def test_missing_input_is_a_clear_error(spark):
-    customers, offer_weeks, tx = _small_report_inputs(spark)
+    customers, offer_weeks, tx = _two_weeks_in_may(spark)
     with pytest.raises(ValueError):
         reports.customer_weekly_status(customers, None, tx)
     with pytest.raises(ValueError):
