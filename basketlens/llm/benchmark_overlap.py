@@ -1,7 +1,8 @@
 """Finding test items of a benchmark in training documents, also as edited copies.
 
-Runs of a few words that a document shares with an item are seeds, however many documents hold them.  Around its
-seeds, a document is aligned with the item word by word (Smith-Waterman), and the best score decides.  Where a
+Seeds are runs of a few words.  Spark counts how often the documents hold those of each item, and of every stretch of
+an item the rarest one is kept, however common it is, so that phrases shared by many items hardly matter and any copy
+with an intact stretch is found.  Around its seeds, a document is aligned with the item word by word (Smith-Waterman), and the best score decides.  Where a
 document shares too few words with the item to reach the least score, as around most common phrases, it isn't aligned.
 """
 
@@ -37,6 +38,15 @@ class SeedIndex:
         order = np.argsort(seeds, kind="stable")
         return cls(seeds[order], items[order], places[order], np.split(words, np.cumsum(counts)[:-1]))
 
+    def rarest(self, counts: dict[int, int], stretch: int) -> SeedIndex:
+        """Of each ``stretch`` of places of an item, the seed with the smallest count."""
+        found = np.array([counts.get(seed, 0) for seed in self.seeds.view(np.int64).tolist()])
+        part = self.places // stretch
+        order = np.lexsort((self.places, found, part, self.items))
+        first = np.diff(self.items[order], prepend=-1).astype(bool) | np.diff(part[order], prepend=-1).astype(bool)
+        chosen = np.sort(order[first])
+        return SeedIndex(self.seeds[chosen], self.items[chosen], self.places[chosen], self.words)
+
     def quick_filter(self) -> np.ndarray:
         table = np.zeros(1 << _FILTER_BITS, bool)
         table[self.seeds >> np.uint64(64 - _FILTER_BITS)] = True
@@ -66,6 +76,7 @@ def benchmark_overlap(
     benchmark: DataFrame,
     min_score: float = 0.5,
     width: int = 4,
+    stretch: int = 8,
     items_at_once: int = 10_000,
 ) -> DataFrame:
     """``doc_id``, ``item_id`` and ``score`` for documents that hold an item of ``benchmark`` (``item_id``, ``text``).
@@ -82,16 +93,33 @@ def benchmark_overlap(
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        part = _overlap_with(docs, [r.item_id for r in rows], [r.text.encode() for r in rows], min_score, width)
+        part = _overlap_with(docs, [r.item_id for r in rows], [r.text.encode() for r in rows], min_score, width, stretch)
         found = part if found is None else found.union(part)
     return found
 
 
-def _overlap_with(docs: DataFrame, item_ids: list[int], texts: list[bytes], min_score: float, width: int) -> DataFrame:
+def _seed_counts(docs: DataFrame, index: SeedIndex, width: int) -> dict[int, int]:
+    """How often the documents hold each seed of the index, for those that they hold."""
+    table = index.quick_filter()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in document_blocks(batches, _BLOCK_BYTES):
+            hashes = window_hashes(*word_hashes(texts, lower=True), width)[0]
+            seeds, counts = np.unique(hashes[_seed_hits(index.seeds, table, hashes)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(counts)], ["seed", "n"])
+
+    counts = docs.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
+    return {row.seed: row.n for row in counts.collect()}  # at most the seeds of one block of items
+
+
+def _overlap_with(
+    docs: DataFrame, item_ids: list[int], texts: list[bytes], min_score: float, width: int, stretch: int
+) -> DataFrame:
     schema = "doc_id long, item_id long, score double"
     index = SeedIndex.of_texts(texts, width) if texts else None
     if index is None or not len(index.seeds):
         return docs.sparkSession.createDataFrame([], schema)
+    index = index.rarest(_seed_counts(docs, index, width), stretch)
     table = index.quick_filter()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,13 +2,12 @@
 
 For each language, the counts of bytes after their last three, two, one and no bytes form a context tree.  A byte is
 coded in the longest context that has seen it; every context left on the way adds the cost of an escape.  After
-training the counts are frozen, so a byte's code length depends on its last three bytes only, and a text's length in
-bits is a sum of table entries.  The language with the shortest code wins.
+training the counts are frozen, so a byte's code length depends on the three bytes before it only, and a text's length
+in bits is a sum of table entries.  The language with the shortest code wins.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -22,49 +21,53 @@ UNKNOWN = "und"
 #: Between texts and before the first, so that no context reaches into another text.
 _GAP = b"\n\n\n"
 _BLOCK_BYTES = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
 _BIT = 1024  # code lengths are kept in units of 1/1024 bit
 
 
 @dataclass
 class LanguageModel:
-    """Frozen counts of byte quadruples by language, over an alphabet of the most common bytes and one for the rest."""
+    """Frozen counts of runs of four bytes, by language."""
 
     languages: list[str]
-    symbols: np.ndarray  # the symbol of each byte
-    n_symbols: int
-    counts: list[tuple[np.ndarray, np.ndarray]]  # quadruple numbers and their counts, for each language
+    counts: list[tuple[np.ndarray, np.ndarray]]  # runs as whole numbers and their counts, for each language
     key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
-    def code_lengths(self) -> list[np.ndarray]:
-        """For each language, the code length of the last symbol of every quadruple."""
-        return [self._code_lengths(*counts) for counts in self.counts]
-
-    def _code_lengths(self, quadruples: np.ndarray, seen: np.ndarray) -> np.ndarray:
-        size = self.n_symbols
-        full = np.bincount(quadruples, seen, minlength=size**4).astype(np.float32).reshape((size,) * 4)
-        bits = np.full(size, np.log2(size), np.float32)
-        for order in range(4):
-            counts = full.sum(axis=tuple(range(3 - order))) if order < 3 else full
-            total, kinds = counts.sum(axis=-1, keepdims=True), (counts > 0).sum(axis=-1, keepdims=True)
+
+class _ContextTree:
+    """The contexts seen in any language, and in each language the code length of every byte after each of them."""
+
+    def __init__(self, model: LanguageModel):
+        runs = np.unique(np.concatenate([runs for runs, _ in model.counts]))
+        # Contexts of no, one, two and three bytes, numbered in this order.
+        self._contexts = [np.unique(runs >> 8 & (1 << 8 * size) - 1) for size in range(4)]
+        self._first = np.cumsum([0] + [len(c) for c in self._contexts])
+        # The longest seen context that three bytes end with.
+        self.context_of = np.zeros((256, 256, 256), np.int32)
+        for size in (1, 2, 3):
+            numbers = self._first[size] + np.arange(len(self._contexts[size]))
+            for context, number in zip(self._contexts[size].tolist(), numbers.tolist()):
+                self.context_of[(..., *context.to_bytes(size, "big"))] = number
+        self.context_of = self.context_of.ravel()
+        self.lengths = [self._code_lengths(*counts) for counts in model.counts]
+
+    def _code_lengths(self, runs: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        shorter = np.full((1, 256), 8, np.float32)  # without any count, all bytes are equally likely
+        tables = []
+        for size, contexts in enumerate(self._contexts):
+            place = np.searchsorted(contexts, runs >> 8 & (1 << 8 * size) - 1)
+            counts = np.bincount(place << 8 | runs & 255, seen, minlength=len(contexts) << 8).astype(np.float32)
+            counts = counts.reshape(-1, 256)
+            total, kinds = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
+            if size:  # the same context without its first byte
+                shorter = tables[-1][np.searchsorted(self._contexts[size - 1], contexts & (1 << 8 * (size - 1)) - 1)]
             with np.errstate(divide="ignore", invalid="ignore"):
                 escape = np.where(total > 0, np.log2((total + kinds) / kinds), 0)
-                bits = np.where(counts > 0, np.log2((total + kinds) / counts), escape + bits).astype(np.float32)
-        return np.minimum(np.rint(bits.ravel() * _BIT), 65535).astype(np.uint16)
-
-
-def _quadruples(symbols: np.ndarray, size: int) -> np.ndarray:
-    """Number of each run of four symbols, by the place of its last symbol less three."""
-    number = symbols[:-3].astype(np.int32)
-    for k in (1, 2, 3):
-        number *= size
-        number += symbols[k : len(symbols) - 3 + k]
-    return number
+                bits = np.where(counts > 0, np.log2((total + kinds) / counts), escape + shorter)
+            tables.append(bits.astype(np.float32))
+        return np.minimum(np.rint(np.concatenate(tables).ravel() * _BIT), 65535).astype(np.uint16)
 
 
-def train_language_model(
-    docs: DataFrame, documents_per_language: int = 2000, n_symbols: int = 48
-) -> LanguageModel:
+def train_language_model(docs: DataFrame, documents_per_language: int = 2000) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``docs``, leaving out rows where either is null.
 
     Of each language, about ``documents_per_language`` documents, chosen by a hash of their id, are read in full;
@@ -73,7 +76,7 @@ def train_language_model(
     labelled = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros(256, np.uint8), n_symbols, [])
+        return LanguageModel([], [])
     shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, documents_per_language / n)))
     draw = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0))), F.lit(1 << 20)) / (1 << 20)
     sample = labelled.where(draw < F.element_at(shares, F.col("lang"))).select("lang", "text")
@@ -86,52 +89,45 @@ def train_language_model(
             for lang, own in texts.items():
                 data = np.frombuffer(_GAP + _GAP.join(own), np.uint8).astype(np.uint32)
                 runs = data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:]
+                gaps = np.cumsum([len(t) + len(_GAP) for t in own])[:-1, None] - 1 - np.arange(len(_GAP))
+                runs = np.delete(runs, gaps.ravel())  # nothing is learned about what follows a text
                 runs, seen = np.unique(runs, return_counts=True)
                 columns = [pa.array([lang] * len(runs)), pa.array(runs.astype(np.int64)), pa.array(seen)]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "run", "seen"])
 
     counts = sample.mapInArrow(count, "lang string, run long, seen long").groupBy("lang", "run").agg(F.sum("seen").alias("seen"))
     counts = counts.toPandas()  # distinct runs of four bytes in the sample
-    by_byte = np.bincount(counts["run"].to_numpy() & 255, counts["seen"], minlength=256)
-    common = np.argsort(-by_byte, kind="stable")[: n_symbols - 1]
-    symbols = np.full(256, n_symbols - 1, np.uint8)
-    symbols[common] = np.arange(len(common))
-    model = LanguageModel([], symbols, n_symbols, [])
+    model = LanguageModel([], [])
     for lang, own in counts.groupby("lang"):
-        raw = own["run"].to_numpy()
-        number = np.zeros(len(raw), np.int64)
-        for shift in (24, 16, 8, 0):
-            number = number * n_symbols + symbols[raw >> shift & 255]
-        quadruples, place = np.unique(number, return_inverse=True)
         model.languages.append(lang)
-        model.counts.append((quadruples, np.bincount(place, own["seen"])))
+        model.counts.append((own["run"].to_numpy(), own["seen"].to_numpy()))
     return model
 
 
-_tables: dict[str, list[np.ndarray]] = {}
+_trees: dict[str, _ContextTree] = {}
 
 
-def _tables_of(model: LanguageModel) -> list[np.ndarray]:
-    """The model's tables, built once per Python worker; those of the model before it are let go."""
-    if model.key not in _tables:
-        _tables.clear()
-        _tables[model.key] = model.code_lengths()
-    return _tables[model.key]
+def _tree_of(model: LanguageModel) -> _ContextTree:
+    """The model's context tree, built once per Python worker; that of the model before it is let go."""
+    if model.key not in _trees:
+        _trees.clear()
+        _trees[model.key] = _ContextTree(model)
+    return _trees[model.key]
 
 
 def text_bits(model: LanguageModel, texts: list[bytes]) -> np.ndarray:
     """Code length of each text (row) in each language (column), in bits."""
-    tables = _tables_of(model)
+    tree = _tree_of(model)
     lengths = np.array([len(t) for t in texts])
-    bits = np.zeros((len(texts), len(tables)))
+    bits = np.zeros((len(texts), len(tree.lengths)))
     at = 0
     while at < len(texts):
         stop = max(at + 1, at + int(np.searchsorted(np.cumsum(lengths[at:]), _BLOCK_BYTES, "right")))
-        data = np.frombuffer(_GAP + _GAP.join(texts[at:stop]).lower(), np.uint8)
-        runs = _quadruples(model.symbols[data], model.n_symbols)
+        data = np.frombuffer(_GAP + _GAP.join(texts[at:stop]).lower(), np.uint8).astype(np.int32)
+        places = tree.context_of[data[:-3] << 16 | data[1:-2] << 8 | data[2:-1]] << 8 | data[3:]
         starts = np.cumsum(lengths[at:stop] + 3) - lengths[at:stop] - 3
-        for i, table in enumerate(tables):
-            sums = np.concatenate([[0], np.cumsum(table[runs], dtype=np.int64)])
+        for i, lengths_after in enumerate(tree.lengths):
+            sums = np.concatenate([[0], np.cumsum(lengths_after[places], dtype=np.int64)])
             bits[at:stop, i] = (sums[starts + lengths[at:stop]] - sums[starts]) / _BIT
         at = stop
     return bits
@@ -147,7 +143,7 @@ def language_of(model: LanguageModel, text: Column) -> Column:
     @F.arrow_udf("lang string, score double")
     def predict(column: pa.Array) -> pa.Array:
         texts = [t.as_py() for t in column]
-        known = np.array([bool(model.languages and t and _LETTER.search(t)) for t in texts], bool)
+        known = np.array([bool(model.languages and t and any(map(str.isalpha, t))) for t in texts], bool)
         langs, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
         if known.any():
             bits = text_bits(model, [t.encode() for t, k in zip(texts, known) if k])

@@ -7,6 +7,10 @@ part of a template, and any other word there is one more variable field.
 
 from __future__ import annotations
 
+from itertools import compress
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +71,20 @@ def line_templates(lines: DataFrame, min_documents: int, min_constant: float) ->
     return templates.where(F.col("n_constant") >= min_constant * F.col("n")).select("line", template)
 
 
+def _without_lines(texts: pa.Array, hashes: pa.Array, dropped: pa.Array) -> pa.Array:
+    """Each text without the lines whose hash is among the dropped ones; null where nothing is dropped."""
+    kept_texts, counts = [], []
+    for text, own, gone in zip(texts, hashes, dropped):
+        if not gone.is_valid:
+            kept_texts.append(None)
+            counts.append(0)
+            continue
+        stays = ~np.isin(own.values.to_numpy(), gone.values.to_numpy())
+        kept_texts.append("\n".join(compress(text.as_py().split("\n"), stays)))
+        counts.append(int((~stays).sum()))
+    return pa.StructArray.from_arrays([pa.array(kept_texts, pa.string()), pa.array(counts)], ["text", "n_dropped"])
+
+
 def _in_many_documents(lines: DataFrame, key: str, min_documents: int) -> DataFrame:
     """``doc_id`` and ``raw`` of the ``lines`` whose ``key`` stands in at least ``min_documents`` documents."""
     recurring = lines.select("doc_id", key).distinct().groupBy(key).count()
@@ -95,12 +113,14 @@ def drop_template_lines(
     recurring = _in_many_documents(lines, "same", min_documents).union(_in_many_documents(long_lines, "template", min_documents))
     dropped = recurring.groupBy("doc_id").agg(F.collect_set("raw").alias("dropped"))
     all_lines = F.split("text", "\n")
-    kept = F.filter(all_lines, lambda line: ~F.array_contains("dropped", F.xxhash64(line)))
-    n_lines = F.size(all_lines).cast("long")
-    found = docs.join(dropped, "doc_id", "left").withColumn("kept", F.when(F.col("dropped").isNotNull(), kept))
+    hashes = F.transform(all_lines, lambda line: F.xxhash64(line))
+    cut = F.col("dropped").isNotNull()
+    without_lines = F.arrow_udf(_without_lines, "text string, n_dropped long")
+    kept = without_lines(F.when(cut, F.col("text")), F.when(cut, hashes), F.col("dropped"))
+    found = docs.join(dropped, "doc_id", "left").withColumn("kept", kept)
     return found.select(
         "doc_id",
-        F.coalesce(F.array_join("kept", "\n"), "text").alias("text"),
-        n_lines.alias("n_lines"),
-        F.coalesce(n_lines - F.array_size("kept"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce("kept.text", "text").alias("text"),
+        F.size(all_lines).cast("long").alias("n_lines"),
+        F.coalesce("kept.n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -220,7 +220,7 @@ def near_duplicate_groups(
     sizes = sizes.drop("keys")
 
     clusters = connected_components(pairs, "doc", "pivot").withColumnRenamed("node", "doc")
-    work = F.count(F.lit(1)) * F.sum("n_shingles") <= cluster_work
+    work = F.count(F.lit(1)).cast("double") * F.sum("n_shingles") <= cluster_work
     bounded = clusters.join(sizes, "doc").groupBy("component").agg(work.alias("bounded"))
     clusters = _written(clusters.join(bounded, "component").withColumnRenamed("doc", "doc_id"))
     settled = documents.join(clusters.where("bounded"), "doc_id").dropDuplicates(["doc_id"]).groupBy("component")

@@ -68,21 +68,27 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 1024, block_bytes: int = 16 << 20
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    capacity: int = 1024,
+    special_as_text: bool = False,
+    block_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Place the tokens of every document in sequences of at most ``capacity`` tokens.
 
     A document is its text's token ids and ``end_id``; a null or empty text is just that id.  Documents longer than
     a sequence are cut into full pieces after a first piece that takes the rest.  Each task packs the rows it reads
     in blocks of ``block_bytes`` of text, so tokens are never shuffled, memory is bounded, and at most one sequence
-    in thousands is left part empty.  Rows that repeat a ``doc_id`` are separate documents.
+    in thousands is left part empty.  Rows that repeat a ``doc_id`` are separate documents.  Names of special tokens
+    in a text become those tokens unless ``special_as_text``.
 
     One row per piece: ``start`` counts the document's tokens before it, ``offset`` those before it in its sequence,
     and ``tokens`` holds its ids as little-endian unsigned 32-bit integers.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first_sequence = encoder_for(tokenizer_file), TaskContext.get().partitionId() << 32
+        encoder, first_sequence = encoder_for(tokenizer_file, special_as_text), TaskContext.get().partitionId() << 32
         for block in _token_blocks(batches, encoder, end_id, block_bytes):
             ids, sizes, tokens = block
             cut = [np.arange(size % capacity or capacity, size + 1, capacity) for size in sizes.tolist()]

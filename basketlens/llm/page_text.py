@@ -37,6 +37,10 @@ _SIDE_WORDS = frozenset(
     "pagination popup promo promoted promotion related replies reply respond share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget widgets".split()
 )
+#: Words that turn a side word into a trait of the element: `no-sidebar`, `comments-open`, `ad-free`.
+_TRAIT_WORDS = frozenset("closed disabled enabled free has no not open with without".split())
+#: Elements that hold the whole page, whatever their classes say about its parts.
+_PAGE_TAGS = frozenset("body html main".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -49,12 +53,22 @@ class Page:
     lines: list[tuple[int, str, int]] = field(default_factory=list)
 
 
+def _marks(tag: str, names: list[str]) -> set[str]:
+    """Words in the classes and id of an element that say what it is, not what it has."""
+    if tag in _PAGE_TAGS:
+        return set()
+    if tag == "article":  # the page's article or a reader's comment, which then is a class of its own
+        return {name.lower() for name in names}
+    words = [{w.lower() for w in _WORD.findall(name)} for name in names]
+    return set().union(*(own for own in words if tag in _LINES or not own & _TRAIT_WORDS))
+
+
 def _is_side(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
     if tag in _SIDE_TAGS or "hidden" in attributes or attributes.get("role", "").lower() in _SIDE_ROLES:
         return True
     if re.search(r"display\s*:\s*none", attributes.get("style", ""), re.I):
         return True
-    words = {w.lower() for w in _WORD.findall(attributes.get("class", "") + " " + attributes.get("id", ""))}
+    words = _marks(tag, attributes.get("class", "").split() + attributes.get("id", "").split())
     # The header of an article holds its title; that of a page holds its name and menu.
     return bool(words & _SIDE_WORDS) or (not in_article and (tag == "header" or "header" in words))
 

@@ -30,16 +30,18 @@ _ORC_OPTIONS = {
 }
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
+def write_token_files(
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, special_as_text: bool = False
+) -> None:
     """Write the token ids of every document to ORC files under the new folder ``path``.
 
-    Each text is encoded whole, without special tokens, and followed by ``end_id``; a null or empty text is just
-    that id.  Rows are ordered by ``doc_id``, nulls first; rows that repeat an id are all kept, side by side.
+    Each text is encoded whole, without special tokens around it, and followed by ``end_id``; a null or empty text is
+    just that id.  Names of special tokens in a text become those tokens unless ``special_as_text``.  Rows are ordered by ``doc_id``, nulls first; rows that repeat an id are all kept, side by side.
     An empty table gives an empty one.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, written = encoder_for(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, shard, written = encoder_for(tokenizer_file, special_as_text), TaskContext.get().partitionId(), 0
         for ids, texts in document_blocks(batches, _ENCODE_BYTES):
             tokens = [np.append(t, np.uint32(end_id)) for t in encoder.encode(texts)]
             bounds = np.concatenate([[0], np.cumsum([len(t) for t in tokens])])

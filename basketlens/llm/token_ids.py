@@ -21,14 +21,21 @@ _ENCODE_AT_ONCE = 5000
 
 
 class PieceEncoder:
-    """Encodes UTF-8 texts; keeps the ids of at most ``max_pieces`` distinct pieces in memory."""
+    """Encodes UTF-8 texts; keeps the ids of at most ``max_pieces`` distinct pieces in memory.
 
-    def __init__(self, tokenizer_file: str, max_pieces: int = 1_500_000):
+    The names of special tokens in a text become those tokens, as the library does it, or plain text if
+    ``special_as_text``.
+    """
+
+    def __init__(self, tokenizer_file: str, special_as_text: bool = False, max_pieces: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = special_as_text
+        # Special tokens may take white space beside them, so texts that name one are encoded whole.
+        added = [] if special_as_text else self._tokenizer.get_added_tokens_decoder().values()
+        self._special = re.compile(b"|".join(re.escape(t.content.encode()) for t in added) or b"(?!)")
         self._max_pieces = max_pieces
         self._forget()
 
@@ -52,8 +59,9 @@ class PieceEncoder:
         self._entry = np.insert(self._entry, places, entries)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """Ids of each text as 32-bit integers, without special tokens."""
-        whole = {i for i, t in enumerate(texts) if not t.isascii() and _WIDE_SPACE.search(t.decode())}
+        """Ids of each text as 32-bit integers, without special tokens around it."""
+        wide = {i for i, t in enumerate(texts) if not t.isascii() and _WIDE_SPACE.search(t.decode())}
+        whole = wide | {i for i, t in enumerate(texts) if self._special.search(t)}
         out = self._encode_pieces([b"" if i in whole else t for i, t in enumerate(texts)])
         for i in whole:
             out[i] = np.array(self._tokenizer.encode(texts[i].decode(), add_special_tokens=False).ids, np.uint32)
@@ -86,11 +94,12 @@ class PieceEncoder:
         return np.split(ids, before[np.searchsorted(cuts, bounds[1:-1])])
 
 
-_encoders: dict[str, PieceEncoder] = {}
+_encoders: dict[tuple[str, bool], PieceEncoder] = {}
 
 
-def encoder_for(tokenizer_file: str) -> PieceEncoder:
+def encoder_for(tokenizer_file: str, special_as_text: bool) -> PieceEncoder:
     """One encoder per tokenizer file and Python worker, reused by later tasks."""
-    if tokenizer_file not in _encoders:
-        _encoders[tokenizer_file] = PieceEncoder(tokenizer_file)
-    return _encoders[tokenizer_file]
+    key = tokenizer_file, special_as_text
+    if key not in _encoders:
+        _encoders[key] = PieceEncoder(*key)
+    return _encoders[key]

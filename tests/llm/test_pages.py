@@ -74,3 +74,20 @@ def test_link_targets_are_resolved_on_their_page(spark):
     rows.append(("http://c.example", '<meta http-equiv=refresh content="0; url=next.html"><body>'))
     found = page_links(spark.createDataFrame(rows, "url string, html string")).collect()
     assert sorted(r.target for r in found) == sorted([*expected.values(), "http://c.example/next.html"])
+
+
+def test_classes_that_say_what_an_element_has_keep_it(spark):
+    article, side = f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p>", "<div class='{}'><p>Something else that readers may skip here.</p></div>"
+    bodies = [
+        "<body class='no-sidebar comments-open'><div>{}</div>",
+        "<body id=menu><article class='post comments-open ad-free'>{}</article>",
+        "<body><main class='with-navigation sidebar'>{}</main>",
+        "<body><div class='content no-sidebar'>{}</div>",
+        "<body><div class='ad-free hentry'>{}</div>",
+    ]
+    sides = "".join(side.format(name) for name in ("sidebar", "widget-area left-sidebar", "comment-list", "ad"))
+    sides += "<article class=comment><p>A reader's comment under the article.</p></article>"
+    pages = [(i, f"http://{i}.example/", body.format(article) + sides, "", "") for i, body in enumerate(bodies)]
+    line = LONG.replace("&amp;", "&")
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, PAGE_SCHEMA)).collect()}
+    assert found == {i: f"Title\n{line}\n{line}" for i in range(len(bodies))}

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from basketlens.llm.benchmark_overlap import alignment_score, benchmark_overlap
-from basketlens.llm.language_id import language_of, train_language_model
+from basketlens.llm.language_id import language_of, text_bits, train_language_model
 from basketlens.llm.line_templates import drop_template_lines
 
 
@@ -34,6 +37,12 @@ def test_lines_that_recur_word_for_word_go_whatever_their_length_and_digits(spar
     }
 
 
+def test_long_documents_of_recurring_lines(spark):
+    rows = [(i, "\n".join(f"line of day {n} recurs" if n % 3 else f"own{i}x{n}" for n in range(20_000))) for i in range(10)]
+    found = drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_documents=10).collect()
+    assert {r.doc_id: r.text for r in found} == {i: "\n".join(f"own{i}x{n}" for n in range(0, 20_000, 3)) for i in range(10)}
+
+
 def test_verbatim_and_edited_items_are_found(spark, odd_docs, no_docs):
     draw = random.Random(2)
     words = [f"v{i}" for i in range(3000)]
@@ -66,6 +75,15 @@ def test_edited_items_are_found_in_any_number_of_copies(spark):
     assert {r.doc_id: r.score for r in found} == {i: 36 / 38 if i < 1000 else 1 for i in range(1003)}
 
 
+def test_phrases_that_many_items_share_are_no_copies(spark):
+    phrase = " ".join(f"shared{i}" for i in range(9))
+    items = [(i, f"{phrase} {' '.join(f'item{i}word{k}' for k in range(12))}") for i in range(300)]
+    docs = [(i, f"{phrase} own{i}") for i in range(300)] + [(300 + i, items[i][1]) for i in range(5)]
+    schema = "{} long, text string"
+    found = benchmark_overlap(spark.createDataFrame(docs, schema.format("doc_id")), spark.createDataFrame(items, schema.format("item_id")))
+    assert {(r.doc_id, r.item_id): r.score for r in found.collect()} == {(300 + i, i): 1 for i in range(5)}
+
+
 def test_alignment_counts_matches_less_changes():
     import numpy as np
 
@@ -87,6 +105,49 @@ def test_languages_of_texts_not_learned_from(spark, small_tables, odd_docs, no_d
     assert odd_docs.select(language_of(nothing, F.col("text"))["lang"]).distinct().collect() == [("und",)]
 
 
+def _bits(texts: list[bytes], text: bytes) -> float:
+    """Code length by following the contexts of each byte from the longest one down."""
+    seen: dict[bytes, Counter] = {}
+    for own in texts:
+        own = b"\n\n\n" + own
+        for at in range(3, len(own)):
+            for size in range(4):
+                seen.setdefault(own[at - size : at], Counter())[own[at]] += 1
+    bits, text = 0.0, b"\n\n\n" + text
+    for at in range(3, len(text)):
+        for size in (3, 2, 1, 0):
+            after = seen.get(text[at - size : at])
+            if after and text[at] in after:
+                bits += math.log2((after.total() + len(after)) / after[text[at]])
+                break
+            bits += math.log2((after.total() + len(after)) / len(after)) if after else 0
+        else:
+            bits += 8
+    return bits
+
+
+def test_code_lengths_are_those_of_all_256_bytes(spark):
+    draw = random.Random(9)
+    alphabets = {"xx": "abc éàœ.7½", "yy": "abcдежя ,"}
+    rows = [(i, "".join(draw.choices(alphabets[lang], k=40)), lang) for i in range(20) for lang in alphabets]
+    model = train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = ["", "abc é", "яея abc", "\x7f unseen ü", "½" * 9]
+    found = text_bits(model, [t.encode() for t in asked])
+    for column, lang in enumerate(model.languages):
+        own = [text.encode() for _, text, of in rows if of == lang]
+        assert found[:, column] == pytest.approx([_bits(own, t.encode()) for t in asked], abs=0.05)
+    texts = spark.createDataFrame([("½ ²①",), ("½ a",), ("Я",), (None,)], "text string")
+    assert [r[0] != "und" for r in texts.select(language_of(model, F.col("text"))["lang"]).collect()] == [False, True, True, False]
+
+
+def test_one_exact_copy_stays_whatever_the_ids(spark, small_tables):
+    rows = [(1, "one"), (1, "one"), (2, "one"), (None, "two"), (None, "two"), (None, "one"), (3, None), (4, ""), (5, "three"), (5, "four")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, keep_id string")
+    kept = corpus_pipeline.keep_one_exact_copy(spark, docs, small_tables)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == [("2", "one"), ("4", ""), ("5", "four"), ("5", "three"), ("None", "two")]
+
+
 def test_pipeline_keeps_clean_documents_and_one_of_each_group(spark, small_tables):
     docs = spark.read.parquet(f"{small_tables}/documents.parquet").withColumn("keep_id", F.lit(1))
     for _, stage in corpus_pipeline.STAGES[:-1]:

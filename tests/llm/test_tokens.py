@@ -6,15 +6,17 @@ import os
 import random
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from basketlens.llm.packing import best_fit_decreasing, pack_documents
 from basketlens.llm.token_files import read_token_files, token_checksums, write_token_files
+from basketlens.llm.token_ids import encoder_for
 
 
-def _ids(path, rows, end):
+def _ids(path, rows, end, special_as_text=False):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     return {i: tokenizer.encode(text or "", add_special_tokens=False).ids + [end] for i, text in rows}
 
 
@@ -29,6 +31,16 @@ def test_token_files_round_trip(spark, odd_docs, odd_rows, tokenizers, tmp_path)
     assert token_checksums(read).count() == len(odd_rows)
 
 
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_names_of_special_tokens(tokenizers, special_as_text):
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "a<|endoftext|>\n\n b  c", "plain text", "<|endoftext|> \u3000 wide"]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        path = os.path.join(tokenizers, name)
+        expected = _ids(path, enumerate(texts), 0, special_as_text)
+        found = encoder_for(path, special_as_text).encode([t.encode() for t in texts])
+        assert [ids.tolist() + [0] for ids in found] == list(expected.values())
+
+
 def test_packed_pieces_rebuild_every_document(odd_docs, odd_rows, tokenizers):
     vocabulary = os.path.join(tokenizers, "byte_bpe_50k.json")
     expected, found, places = _ids(vocabulary, odd_rows, 2), {}, {}
