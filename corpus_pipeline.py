@@ -21,29 +21,40 @@ def _rows_of(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFra
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without a letter."""
+    """Drop documents without a language: null texts and texts without a letter.  Ids don't matter."""
     model = queries.trained_language_model(docs)
     return docs.where(language_of(model, F.col("text"))["lang"] != UNKNOWN)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return _rows_of(docs, exact_duplicates(docs).where("kept"))
+    """Keep one document of each text: that with the largest id, or one without an id if none has any.
+
+    A null text counts as empty.  Of rows that repeat an id and a text, one stays.
+    """
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    chosen = exact_duplicates(docs).where("kept").groupBy("doc_id", "text_sha256").count()
+    chosen = chosen.select(F.col("doc_id").alias("chosen_id"), "text_sha256", (F.col("count") > 1).alias("repeated"))
+    same = F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (digest == F.col("text_sha256"))
+    repeated = docs.join(chosen.where("repeated"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(chosen.where("not repeated"), same, "left_semi").union(repeated)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts without words and documents without an id all stay; rows that repeat an id stay or go together.
+    """
     groups = near_duplicate_groups(docs, width=5, percent=80)
     return _rows_of(docs, groups.where("doc_id <=> component_id"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item.  Null texts hold none; rows that share an id go together."""
     return _rows_of(docs, benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark")), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place what is left in training sequences."""
+    """Place what is left in training sequences; every row is a document, and a null text an empty one."""
     return queries.placed_pieces(docs)
 
 
