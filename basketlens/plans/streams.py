@@ -1,6 +1,6 @@
-"""Streaming jobs run over the purchase table until they have caught up.
+"""Streaming jobs run over the delivered tables until they have caught up.
 
-Each job streams ``purchases.parquet`` from the tables folder, with its
+Each job streams ``purchases.parquet`` (or what it names) from the tables folder, with its
 checkpoint and result tables in a new folder under the session's shared
 folder, and returns the result once the stream has processed every record
 present.  Pointing the same job at a folder that receives new files, with a
@@ -17,14 +17,15 @@ from basketlens.operators import enrich, reports
 from basketlens.plans import inputs
 from basketlens.plans.inputs import DEFAULT_AS_OF
 from basketlens.session import new_output_dir
+from basketlens.sources.tables import read_table
+from basketlens.streaming import cards, conversions
 from basketlens.streaming import purchases as S
 from basketlens.streaming.sinks import run_until_caught_up
 from basketlens.streaming.sources import parquet_stream
 
 
-def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = os.path.join(tables_dir, "purchases.parquet")
-    return parquet_stream(spark, path, inputs.purchases(spark, tables_dir).schema)
+def _stream(spark: SparkSession, tables_dir: str, table: str = "purchases") -> DataFrame:
+    return parquet_stream(spark, os.path.join(tables_dir, f"{table}.parquet"), read_table(spark, tables_dir, table).schema)
 
 
 def _run(spark, tables_dir, name, start, folder=None):
@@ -100,3 +101,23 @@ def stream_weekly_active_customers(spark: SparkSession, tables_dir: str, folder:
     """Distinct buying customers per week start, exact."""
     running = _run(spark, tables_dir, "stream_weekly_buyers", S.start_weekly_buyers, folder)
     return S.weekly_active_view(running.state())
+
+
+def stream_card_misuse_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Receipts of cards that were used in another store within the hour before."""
+    receipts = _stream(spark, tables_dir, "receipts")
+    running = cards.start_card_alerts(spark, receipts, folder or new_output_dir(spark, "stream_card_alerts"))
+    run_until_caught_up(running.query)
+    return running.state()
+
+
+def stream_offer_conversions(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Sent offers their recipients used: when first, how soon and how often."""
+    running = conversions.start_offer_uses(
+        spark,
+        _stream(spark, tables_dir, "offer_sends"),
+        _stream(spark, tables_dir),
+        folder or new_output_dir(spark, "stream_offer_conversions"),
+    )
+    run_until_caught_up(running.query)
+    return conversions.conversions(running.state())

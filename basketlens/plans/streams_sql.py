@@ -71,3 +71,25 @@ SELECT CAST(day - CAST(dayofweek(day) AS INTEGER) AS DATE) AS week_start, COUNT(
        AS active_customers, COUNT(*) AS purchases
 FROM d WHERE day IS NOT NULL GROUP BY 1
 """
+
+STREAM_CARD_MISUSE_ALERTS_SQL = """
+WITH r AS (
+  SELECT DISTINCT receipt_id, customer_id, lower(trim(store_id)) AS store, sold_at FROM receipts
+  WHERE customer_id <> '1' AND store_id IS NOT NULL
+)
+SELECT a.receipt_id, a.customer_id, a.store, a.sold_at, COUNT(DISTINCT b.store) AS stores
+FROM r a JOIN r b ON b.customer_id = a.customer_id AND b.sold_at BETWEEN a.sold_at - INTERVAL 1 HOUR AND a.sold_at
+GROUP BY ALL HAVING COUNT(DISTINCT b.store) > 1
+"""
+
+STREAM_OFFER_CONVERSIONS_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT offer_id, cust_id, {DATE_OF.format('begin_date')} AS begin_day, {DATE_OF.format('end_date')} AS end_day
+  FROM offer_sends WHERE cust_id IS NOT NULL
+),
+p AS (SELECT *, {DATE_OF.format('date')} AS day FROM purchases)
+SELECT s.offer_id, s.cust_id, begin_day, end_day, MIN(day) AS first_used,
+       CAST(MIN(day - begin_day) AS INTEGER) AS days_to_use, COUNT(DISTINCT transaction_id) AS uses
+FROM s JOIN p ON p.offer_id = s.offer_id AND p.customer_id = s.cust_id AND day BETWEEN begin_day AND end_day
+GROUP BY ALL
+"""
