@@ -1,7 +1,7 @@
 """Estimates with stated error bounds.
 
-Distinct counts use HyperLogLog++, an aggregate Spark builds map-side and
-merges in the shuffle, so its memory is bounded by the sketch, not the data.
+Distinct counts use HyperLogLog sketches, which Spark builds map-side and
+merges in the shuffle, so memory is bounded by the sketch, not the data.
 Quantiles and heavy hitters are computed exactly from counts per distinct
 value, which bounds the work by the number of distinct amounts or products.
 """
@@ -17,16 +17,15 @@ from basketlens.functions.numbers import read_amount
 from basketlens.operators.analytics import dated_purchases
 from basketlens.operators.sliced import running_aggregates
 
-# HyperLogLog++ relative standard deviation.  With the 2**18 registers it takes, a count below 100 is off by more than
-# 1 about twice in 10,000 weeks: customers must share registers twice.
-DISTINCT_RSD = 0.0025
+# 2**14 registers: a relative standard error of 0.8%.  Small counts are kept as lists of hashes and are exact.
+SKETCH_BITS = 14
 
 
-def approx_weekly_active_customers(purchases: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct buying customers per week start (HyperLogLog++), with exact purchase counts."""
+def approx_weekly_active_customers(purchases: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """Estimated distinct buying customers per week start (HyperLogLog), with exact purchase counts."""
     dated = dated_purchases(purchases).where(F.col("customer_id").isNotNull())
     return dated.groupBy("week_start").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", sketch_bits)).cast("double").alias("active_customers_est"),
         F.count(F.lit(1)).alias("purchases"),
     )
 

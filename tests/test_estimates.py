@@ -40,6 +40,12 @@ def test_weekly_active_customers_within_error(purchases):
             assert abs(got["active_customers_est"] - r["n"]) <= 0.05 * r["n"]
 
 
+def test_weeks_with_few_customers_are_counted_within_one(spark):
+    rows = [(f"{week}-{c}", f"2021-{1 + week // 4:02d}-{1 + 7 * (week % 4):02d}", "1") for week in range(40) for c in range(60 + week)]
+    found = estimates.approx_weekly_active_customers(spark.createDataFrame(rows * 2, "customer_id string, date string, sales string"))
+    assert [abs(r.active_customers_est - 60 - week) <= 1 for week, r in enumerate(found.orderBy("week_start").collect())] == [True] * 40
+
+
 def test_sales_quantiles_have_ranks_within_one_percent(spark, purchases, mid_tables):
     customers = current_customers(spark.read.parquet(f"{mid_tables}/shoppers.parquet"), "2022-12-31")
     got = estimates.approx_sales_quantiles_by_age_group(purchases, customers).collect()
