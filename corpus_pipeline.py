@@ -11,7 +11,7 @@ from basketlens.llm.exact_duplicates import exact_duplicates
 from basketlens.llm.language_id import UNKNOWN, language_of
 from basketlens.llm.near_duplicates import near_duplicate_groups
 from basketlens.session import new_output_dir
-from basketlens.sources.tables import read_table
+from basketlens.sources.tables import read_table, write_table
 
 
 def _rows_of(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -31,12 +31,18 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A null text counts as empty.  Of rows that repeat an id and a text, one stays.
     """
+    verdicts = exact_duplicates(docs)
+    ids = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    ids = write_table(ids, new_output_dir(spark, "exact-copies"))
+    single = _rows_of(docs, ids.where("kept and n = 1 and doc_id is not null"))
+    unclear = ids.where("kept and (n > 1 or doc_id is null)")
+    if unclear.isEmpty():
+        return single
+    # An id alone doesn't tell these rows apart.
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    chosen = exact_duplicates(docs).where("kept").groupBy("doc_id", "text_sha256").count()
-    chosen = chosen.select(F.col("doc_id").alias("chosen_id"), "text_sha256", (F.col("count") > 1).alias("repeated"))
+    chosen = verdicts.where("kept").select(F.col("doc_id").alias("chosen_id"), "text_sha256")
     same = F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (digest == F.col("text_sha256"))
-    repeated = docs.join(chosen.where("repeated"), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(chosen.where("not repeated"), same, "left_semi").union(repeated)
+    return single.union(_rows_of(docs, unclear).join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
