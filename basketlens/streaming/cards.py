@@ -23,48 +23,53 @@ _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class _CardUse(StatefulProcessor):
-    """Remembers each card's receipts for as long as an alert may need them."""
-
-    def __init__(self, within: int, wait: int):
-        self._within, self._wait = within * _SECOND, wait * _SECOND
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._handle = handle
-        self._recent = handle.getListState("recent", "at long, receipt_id long, store string")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        known = {receipt_id: (at, store) for at, receipt_id, store in self._recent.get()}
-        arrived = {}
-        for frame in rows:
-            arrived |= dict(zip(frame["receipt_id"].tolist(), zip(frame["at"].tolist(), frame["store"])))
-        new = [at for receipt_id, (at, _) in arrived.items() if receipt_id not in known]
-        if not new:
-            return
-        used = sorted((at, receipt_id, store) for receipt_id, (at, store) in (known | arrived).items())
-        times = [at for at, _, _ in used]
-        # A receipt also changes the alerts of those up to an hour after it that came before it.
-        alerts = []
-        for place in range(bisect_left(times, min(new)), len(used)):
-            at, receipt_id, store = used[place]
-            if receipt_id in arrived or at <= max(new) + self._within:
-                hour = used[bisect_left(times, at - self._within) : bisect_right(times, at)]
-                if (stores := len({s for _, _, s in hour})) > 1:
-                    alerts.append((receipt_id, key[0], store, at, stores))
-        needed = used[bisect_left(times, times[-1] - self._within - self._wait) :]
-        self._recent.put(needed)
-        for timer in self._handle.listTimers():
-            self._handle.deleteTimer(timer[0] if isinstance(timer, tuple) else timer)
-        self._handle.registerTimer((times[-1] + self._within + self._wait) // 1000)
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["receipt_id", "customer_id", "store", "at", "stores"])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self._recent.clear()
-        return iter([])
-
-    def close(self) -> None:
-        pass
+def _card_use(within: int, wait: int) -> StatefulProcessor:
+    """The state of each card, for receipts at most ``within`` microseconds apart that come up to ``wait`` late.
+
+    The class is made here so that it travels to the workers as a whole.
+    """
+
+    class CardUse(StatefulProcessor):
+        """Remembers each card's receipts for as long as an alert may need them."""
+
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self._handle = handle
+            self._recent = handle.getListState("recent", "at long, receipt_id long, store string")
+
+        def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+            known = {receipt_id: (at, store) for at, receipt_id, store in self._recent.get()}
+            arrived = {}
+            for frame in rows:
+                arrived |= dict(zip(frame["receipt_id"].tolist(), zip(frame["at"].tolist(), frame["store"])))
+            new = [at for receipt_id, (at, _) in arrived.items() if receipt_id not in known]
+            if not new:
+                return
+            used = sorted((at, receipt_id, store) for receipt_id, (at, store) in (known | arrived).items())
+            times = [at for at, _, _ in used]
+            # A receipt also changes the alerts of those up to an hour after it that came before it.
+            alerts = []
+            for place in range(bisect_left(times, min(new)), len(used)):
+                at, receipt_id, store = used[place]
+                if receipt_id in arrived or at <= max(new) + within:
+                    hour = used[bisect_left(times, at - within) : bisect_right(times, at)]
+                    if (stores := len({s for _, _, s in hour})) > 1:
+                        alerts.append((receipt_id, key[0], store, at, stores))
+            needed = used[bisect_left(times, times[-1] - within - wait) :]
+            self._recent.put(needed)
+            for timer in self._handle.listTimers():
+                self._handle.deleteTimer(timer[0] if isinstance(timer, tuple) else timer)
+            self._handle.registerTimer((times[-1] + within + wait) // 1000)
+            if alerts:
+                yield pd.DataFrame(alerts, columns=["receipt_id", "customer_id", "store", "at", "stores"])
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+            self._recent.clear()
+            return iter([])
+
+        def close(self) -> None:
+            pass
+
+    return CardUse()
 
 
 @contextmanager
@@ -100,7 +105,7 @@ def start_card_alerts(
     events = used.select("receipt_id", "customer_id", store.alias("store"), at).withColumn("sold", F.timestamp_micros("at"))
     schema = "receipt_id long, customer_id string, store string, at long, stores long"
     alerts = events.withWatermark("sold", f"{wait_seconds} seconds").groupBy("customer_id").transformWithStateInPandas(
-        _CardUse(within_seconds, wait_seconds), schema, "Update", "EventTime"
+        _card_use(within_seconds * _SECOND, wait_seconds * _SECOND), schema, "Update", "EventTime"
     )
     sold_at = F.expr(f"timestampadd(MICROSECOND, at, {_EPOCH})").alias("sold_at")
     alerts = alerts.select("receipt_id", "customer_id", "store", sold_at, "stores")
