@@ -234,8 +234,3 @@ def preview_rows(df: DataFrame, order: list, n: int = 20) -> DataFrame:
     top = df.orderBy(*order).limit(n)
     position = F.row_number().over(Window.orderBy(*order)).cast("int")
     return top.select(position.alias("rank"), *df.columns)
-
-
-def table_difference(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct rows of ``left`` with no equal row in ``right`` (NULL equals NULL)."""
-    return left.subtract(right)
