@@ -27,7 +27,7 @@ _LINES = frozenset("dd dl dt figcaption h1 h2 h3 h4 h5 h6 hgroup li ol p pre tab
 _ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
     "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"},
-}
+}
 _SIDE_TAGS = frozenset("aside button dialog footer form menu nav search select".split())
 _SIDE_ROLES = frozenset("banner complementary contentinfo dialog navigation search".split())
 #: Words in a class or id that mark menus, adverts, notices, comments and the like.

@@ -19,7 +19,7 @@ def odd_rows() -> list[tuple]:
         (1, None), (2, ""), (3, " \n\t "), (4, "one"), (5, "the same few words here again"),
         (6, "The same few words here again"), (7, "the same few words here again"), (8, "12 34 !?"),
         (9, long_text), (10, long_text + " end"), (11, "ligne une  été\n\nÉTÉ deux\r\n"), (12, "<|endoftext|> x"),
-    ]
+    ]
 
 
 @pytest.fixture(scope="session")

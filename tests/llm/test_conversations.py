@@ -30,7 +30,7 @@ def _tree(turns, conv_ids):
                 sum((len(members[s]) - 1) * len(s[-1][1].encode()) for s in below if s),
                 hashlib.sha256(ends.encode()).hexdigest(),
             )
-        )
+        )
     return rows
 
 
@@ -40,7 +40,7 @@ def test_tree_of_conversations(spark):
     turns = [
         (c, k if k else None, draw.choice(["user", None]), draw.choice(["Hi", "Grüß dich", None]))
         for c in range(60) for k in range(draw.randrange(9))
-    ]
+    ]
     turns += [(100 + c, k, "user", f"turn {k}") for c in range(3) for k in range(40)] + [(7, 2, "user", "Hi")] * 2
     ids = [*range(60), 100, 101, 102, 200, 201]
     given = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")

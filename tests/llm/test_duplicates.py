@@ -68,7 +68,7 @@ def _brute_force_groups(rows, percent):
     links = [
         (a, b) for a in ids for b in ids
         if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
-    ]
+    ]
     return {(i, len(sets[i]), c) for i, c in _smallest_reachable(ids, links).items()}
 
 

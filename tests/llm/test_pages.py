@@ -28,7 +28,7 @@ def test_the_path_of_the_host_is_read_on_all_its_pages(spark):
     line = LONG.replace("&amp;", "&")
     assert found == {
         0: f"Title here\n{line}\n{line}", 1: found[0], 2: found[0], 3: "Title here\nBrief.", 4: "", 5: "", 6: "a b <",
-    }
+    }
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
@@ -39,7 +39,7 @@ def test_rules_and_aliases(spark):
         (4, "http://x.net/fr/1", ""), (5, "http://alias.org/", link.format("http://x.net/fr/1")),
         (6, "http://second.org/", link.format("http://alias.org/")), (7, None, link), (8, "no scheme", link),
         (9, "http://clean.org/p#x", link.format("/q")),
-    ]
+    ]
     pages = spark.createDataFrame([(*r, "x", "y") for r in rows], PAGE_SCHEMA)
     rules = spark.createDataFrame(URL_RULES, "rule_host string, rule_path string, verdict string")
     assert {tuple(r) for r in judge_urls(pages, rules).collect()} == {
