@@ -30,7 +30,7 @@ def test_delivered_lines_replace_stored_records(spark, tmp_path):
         written = merge_delivery_and_report(
             spark.createDataFrame(lines, "line_id long, feed string, file_name string, line_no int, line string"),
             shoppers, offers, purchases, weeks, str(tmp_path / name), dt.date(2022, 12, 31),
-        )
+        )
         return sorted(map(tuple, written["customer_weekly_status"].collect()), key=str)
 
     shoppers = spark.createDataFrame(
@@ -53,4 +53,4 @@ def test_delivered_lines_replace_stored_records(spark, tmp_path):
     rejected = {(r.file_name, r.line_no, r.reason) for r in spark.read.parquet(str(tmp_path / "once/rejected_lines")).collect()}
     assert rejected == {
         ("c_1", 3, "invalid_birth_date"), ("c_1", 4, "no_id"), ("c_1", 5, "too_few_fields"), ("t_1", 3, "no_id"),
-    }
+    }
