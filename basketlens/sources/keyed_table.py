@@ -13,7 +13,9 @@ default the row with the greatest ordering value per key, an aggregate that
 Spark combines map-side.  ``combine`` must be associative, so ``compact`` can
 fold everything up to the latest step into a base folder; readers then take
 the newest committed base and only the steps after it, and the cost of a
-read stays bounded however many steps have run.
+read stays bounded however many steps have run.  Steps and bases that a run
+wrote itself are removed at the second compaction after them, so its folders
+stay bounded too; until then, readers that began earlier still find them.
 """
 
 from __future__ import annotations
@@ -36,7 +38,8 @@ class KeyedTable:
 
     ``order_col`` decides which of a key's rows is current (greatest wins)
     unless ``combine`` is given, which then maps all rows to the current rows
-    and must give the same result when applied in stages.
+    and must give the same result when applied in stages.  Files are sorted by
+    ``sort_by`` when given, so that a filter on it skips most of their contents.
     """
 
     def __init__(
@@ -47,6 +50,7 @@ class KeyedTable:
         order_col: str,
         schema: StructType,
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        sort_by: str | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -54,6 +58,8 @@ class KeyedTable:
         self.order_col = order_col
         self.schema = schema
         self._combine = combine
+        self._sort_by = sort_by
+        self._written: set[str] = set()  # folders that this run made
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -79,9 +85,23 @@ class KeyedTable:
 
     def write(self, rows: DataFrame, tag: str) -> None:
         """Write one load step's rows under ``tag``, replacing an earlier attempt of the same step."""
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            os.path.join(self.path, f"{_PART}{tag}")
-        )
+        self._write_folder(rows, f"{_PART}{tag}")
+
+    def _write_folder(self, rows: DataFrame, name: str) -> None:
+        rows = rows.select(*self.schema.fieldNames())
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(self._sort_by)
+        if not self.exists(name):
+            self._written.add(name)
+        rows.write.mode("overwrite").parquet(os.path.join(self.path, name))
+
+    def _remove_folded(self, base: str) -> None:
+        """Remove what this run wrote and ``base`` has replaced."""
+        jvm, root, fs = self._fs()
+        for name in sorted(self._written):
+            if name.startswith(_PART) and name <= f"{_PART}{base}" or name.startswith(_BASE) and name < f"{_BASE}{base}":
+                fs.delete(jvm.org.apache.hadoop.fs.Path(root, name), True)
+                self._written.remove(name)
 
     def exists(self, name: str) -> bool:
         """Whether the table's folder holds ``name``."""
@@ -124,14 +144,14 @@ class KeyedTable:
         tags = self.committed_tags()
         if not tags:
             return None
-        last = tags[-1]
-        if self.base_tag() == last:
+        last, base = tags[-1], self.base_tag()
+        if base == last:
             return last
         # Exactly the steps up to ``last``: a step committed meanwhile stays outside the base.
         current = self.combine(self.rows(upto=last))
-        current.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            os.path.join(self.path, f"{_BASE}{last}")
-        )
+        self._write_folder(current, f"{_BASE}{last}")
+        if base is not None:
+            self._remove_folded(base)
         return last
 
     def compact_if_needed(self, max_steps: int | None) -> None:

@@ -125,7 +125,8 @@ def start_weekly_reports(
     state store; each batch emits the customer weeks it changed.  Their
     report-1 rows are rebuilt against the static offer and customer tables
     (computed once and kept in memory) and replace the previous rows of
-    those customer weeks; report 2 is then recomputed for the weeks touched.
+    those customer weeks; report 2 is then recomputed for the weeks touched,
+    from the part of report 1 that holds them: its files are sorted by week.
     Every table is written under the batch id, so a replayed batch rewrites
     the same rows.
     """
@@ -140,7 +141,8 @@ def start_weekly_reports(
         ).schema
     )
     weekly = KeyedTable(spark, os.path.join(folder, "customer_weekly_status"), ["sales_week_number", "customer_id"],
-                        BATCH_COL, report_schema, combine=_rows_of_latest_batch(["sales_week_number", "customer_id"]))
+                        BATCH_COL, report_schema, combine=_rows_of_latest_batch(["sales_week_number", "customer_id"]),
+                        sort_by="sales_week_number")
     overall_schema = with_batch_column(
         reports.overall_weekly_status(spark.createDataFrame([], report_schema).drop(BATCH_COL)).schema
     )
@@ -153,9 +155,9 @@ def start_weekly_reports(
         changed.persist()
         rows = reports.customer_weekly_from_parts(changed, offers_static, customers_static)
         weekly.write(rows.withColumn(BATCH_COL, batch), tag)
-        touched = changed.select(F.col("week").alias("_week")).distinct()
-        current = weekly.current().drop(BATCH_COL)
-        affected = current.join(touched, current["sales_week_number"].eqNullSafe(touched["_week"]), "left_semi")
+        touched = [row.week for row in changed.select("week").distinct().collect()]  # at most 53 numbers and NULL
+        week = F.col("sales_week_number")
+        affected = weekly.current().where(week.isin([w for w in touched if w is not None]) | (week.isNull() & F.lit(None in touched)))
         overall.write(reports.overall_weekly_status(affected).withColumn(BATCH_COL, batch), tag)
         changed.unpersist()
         weekly.compact_if_needed(compact_every)
@@ -182,7 +184,7 @@ class RunningBusiestWeekday:
     """A started stream keeping report 3 as a table."""
 
     query: StreamingQuery
-    customer_weekdays: KeyedTable
+    weekday_counts: KeyedTable
     busiest_weekday: KeyedTable
     static: tuple = ()
 
@@ -195,6 +197,12 @@ class RunningBusiestWeekday:
         return self.busiest_weekday.current().drop(BATCH_COL)
 
 
+def _sum_weekday_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day_of_sales_week", "age_group").agg(
+        F.sum("days_count").alias("days_count"), F.max(BATCH_COL).alias(BATCH_COL)
+    )
+
+
 def start_busiest_weekday_report(
     spark: SparkSession,
     purchases: DataFrame,
@@ -205,34 +213,32 @@ def start_busiest_weekday_report(
 ) -> RunningBusiestWeekday:
     """Keep report 3, the busiest weekday per age band, as a table each micro-batch rewrites.
 
-    Spark keeps running purchase counts per (customer, weekday) in its state
-    store; each batch writes the counts it changed, then recounts the bands
-    from all current counts (at most eight rows per customer) against the
-    static customers and rewrites report 3, which has a few rows per band.
+    Each batch counts its own purchases per weekday and band against the
+    static customers and writes these few rows under its batch id.  Counts
+    add up over batches, so report 3 follows from their sum: no batch reads
+    the purchases of another, and the stream needs no state.
     """
     customers_static = customers.select("cust_id", "age_group").persist()
-    per_day = reports.purchases_per_customer_weekday(enrich_transactions(purchases))
-    counts = KeyedTable(spark, os.path.join(folder, "customer_weekdays"), ["customer_id", "day_of_sales_week"],
-                        BATCH_COL, with_batch_column(per_day.schema))
-    report_schema = with_batch_column(
-        reports.busiest_weekday(
-            reports.weekday_counts_from_parts(spark.createDataFrame([], per_day.schema), customers_static)
-        ).schema
+    transactions = enrich_transactions(purchases)
+    counts_schema = with_batch_column(
+        reports.weekday_counts(spark.createDataFrame([], transactions.schema), customers_static).schema
     )
+    counts = KeyedTable(spark, os.path.join(folder, "weekday_counts"), ["day_of_sales_week", "age_group"],
+                        BATCH_COL, counts_schema, combine=_sum_weekday_counts)
+    report_schema = with_batch_column(reports.busiest_weekday(spark.createDataFrame([], counts_schema)).schema)
     report = KeyedTable(spark, os.path.join(folder, "busiest_weekday"), ["age_group", "day_of_sales_week"],
                         BATCH_COL, report_schema, combine=_latest_snapshot)
 
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
+    def write_batch(arrived: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch_id)
         batch = F.lit(batch_id).cast("long")
-        counts.write(changed.withColumn(BATCH_COL, batch), tag)
-        band_counts = reports.weekday_counts_from_parts(counts.current().drop(BATCH_COL), customers_static)
-        report.write(reports.busiest_weekday(band_counts).withColumn(BATCH_COL, batch), tag)
+        counts.write(reports.weekday_counts(arrived, customers_static).withColumn(BATCH_COL, batch), tag)
+        report.write(reports.busiest_weekday(counts.current()).withColumn(BATCH_COL, batch), tag)
         counts.compact_if_needed(compact_every)
         report.compact_if_needed(compact_every)
 
     writer = (
-        per_day.writeStream.outputMode("update")
+        transactions.writeStream.outputMode("append")
         .foreachBatch(write_batch)
         .option("checkpointLocation", os.path.join(folder, "checkpoint"))
     )

@@ -16,11 +16,16 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def parquet_stream(
-    spark: SparkSession, path: str, schema: StructType | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: str = "256g",
 ) -> DataFrame:
     """Stream the Parquet files of a folder, oldest first; new files become new micro-batches.
 
-    A single file is streamed as its folder restricted to that file name.
+    A backlog is taken in micro-batches of at most ``max_files_per_trigger`` files if given, else of about
+    ``max_bytes_per_trigger``.  A single file is streamed as its folder restricted to that file name.
     Without a ``schema`` it is taken from the files present now.
     """
     if schema is None:
@@ -28,6 +33,8 @@ def parquet_stream(
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if _is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketlens.operators import enrich, reports
 from basketlens.operators.dedupe import latest_per_key
 from basketlens.plans import reports as report_jobs
+from basketlens.sources.keyed_table import KeyedTable
 from basketlens.streaming import purchases as S
 from basketlens.streaming.sinks import run_until_caught_up
 from basketlens.streaming.sources import parquet_stream
@@ -156,3 +157,35 @@ def test_busiest_weekday_table_follows_the_stream_across_restarts(spark, purchas
     run_until_caught_up(again.query)
     again.release()
     assert _rows(again.report3()) == _rows(report_jobs.busiest_weekday_by_age_group(spark, small_tables))
+
+
+def test_backlog_comes_in_limited_batches_and_leaves_few_folders(spark, purchase_files, small_tables, tmp_path):
+    purchases, _, incoming = purchase_files
+    purchases.repartition(9).write.parquet(os.path.join(incoming, "backlog"))
+    customers = enrich.enrich_customers(
+        spark.read.parquet(f"{small_tables}/shoppers.parquet").select("cust_id", "cust_name", "cust_dob", "gender"),
+        "2022-12-31",
+    )
+    stream = parquet_stream(spark, incoming + "/*", purchases.schema, max_bytes_per_trigger="1")
+    running = S.start_busiest_weekday_report(spark, stream, str(tmp_path / "busiest"), customers, compact_every=1)
+    run_until_caught_up(running.query)
+    running.release()
+    assert running.weekday_counts.committed_tags()[-1] == f"{8:012d}"
+    folders = [name for name in os.listdir(running.weekday_counts.path) if not name.startswith(".")]
+    assert len(folders) <= 6
+    assert _rows(running.report3()) == _rows(report_jobs.busiest_weekday_by_age_group(spark, small_tables))
+
+
+def test_table_removes_only_folders_of_its_own_run(spark, tmp_path):
+    def table():
+        schema = spark.createDataFrame([], "k int, step int").schema
+        return KeyedTable(spark, str(tmp_path / "t"), ["k"], "step", schema, sort_by="k")
+
+    earlier, later = table(), table()
+    for step in range(8):
+        run = earlier if step < 2 else later
+        run.write(spark.createDataFrame([(step % 3, step)], "k int, step int"), f"{step:04d}")
+        run.compact_if_needed(1)
+    assert _rows(later.current()) == [(0, 6), (1, 7), (2, 5)]
+    assert {"part-0000", "part-0001", "base-0001"} <= set(os.listdir(later.path))
+    assert "part-0002" not in os.listdir(later.path)
