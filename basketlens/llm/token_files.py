@@ -3,10 +3,14 @@
 A file holds documents in ascending ``doc_id`` order.  ORC stores the ids with integer run-length encoding, keeps
 minima and maxima of ``doc_id`` per stripe and row group, and gets a Bloom filter on ``doc_id``: a filter on it
 reads only stripes that may hold the document, and Spark reads different stripes in parallel.
+
+The folder ``tokens`` holds these files.  Beside it, the small table ``starts`` says how many ids come before those of
+each file, so that places in the whole corpus are known without moving any tokens.
 """
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -36,8 +40,8 @@ def write_token_files(
     """Write the token ids of every document to ORC files under the new folder ``path``.
 
     Each text is encoded whole, without special tokens around it, and followed by ``end_id``; a null or empty text is
-    just that id.  Names of special tokens in a text become those tokens unless ``special_as_text``.  Rows are ordered by ``doc_id``, nulls first; rows that repeat an id are all kept, side by side.
-    An empty table gives an empty one.
+    just that id.  Names of special tokens in a text become those tokens unless ``special_as_text``.  Rows are ordered
+    by ``doc_id``, nulls first; rows that repeat an id are all kept, side by side.  An empty table gives an empty one.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,17 +63,21 @@ def write_token_files(
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     schema = "doc_id long, shard int, shard_start long, n_tokens long, tokens array<int>"
-    ordered.mapInArrow(encode, schema).write.options(**_ORC_OPTIONS).orc(path)
+    tokens = os.path.join(path, "tokens")
+    ordered.mapInArrow(encode, schema).write.options(**_ORC_OPTIONS).orc(tokens)
+    # One row per writing task, so the running total over all of them stays small.
+    shards = docs.sparkSession.read.orc(tokens).groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))
+    before = F.sum("shard_tokens").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
+    starts = shards.select("shard", F.coalesce(before, F.lit(0)).alias("before"))
+    starts.write.parquet(os.path.join(path, "starts"))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``tokens`` of every document."""
-    rows = spark.read.orc(path)
-    # One row per file, so the running total over all of them stays small.
-    shards = rows.groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))
-    before = F.sum("shard_tokens").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
-    shards = shards.select("shard", F.coalesce(before, F.lit(0)).alias("before"))
-    return rows.join(shards, "shard").select(
+    rows = spark.read.orc(os.path.join(path, "tokens"))
+    # Spark knows the size of this table from its file, and sends it to the tokens instead of shuffling them.
+    starts = spark.read.parquet(os.path.join(path, "starts"))
+    return rows.join(starts, "shard").select(
         "doc_id", (F.col("before") + F.col("shard_start")).alias("start"), "n_tokens", "tokens"
     )
 

@@ -29,6 +29,19 @@ def test_token_files_round_trip(spark, odd_docs, odd_rows, tokenizers, tmp_path)
         assert (rows[doc_id].start, rows[doc_id].n_tokens, rows[doc_id].tokens) == (start, len(ids), ids)
         start += len(ids)
     assert token_checksums(read).count() == len(odd_rows)
+    assert "Exchange hashpartitioning" not in read._jdf.queryExecution().toString()
+
+
+def test_token_files_hold_indexes(spark, odd_docs, tokenizers, tmp_path):
+    write_token_files(odd_docs, str(tmp_path / "ids"), os.path.join(tokenizers, "word_bpe_49k.json"), end_id=1)
+    orc, path = spark._jvm.org.apache.orc.OrcFile, spark._jvm.org.apache.hadoop.fs.Path
+    files = list((tmp_path / "ids" / "tokens").glob("*.orc"))
+    assert files
+    for file in files:
+        reader = orc.createReader(path(str(file)), orc.readerOptions(spark._jsc.hadoopConfiguration()))
+        for stripe in reader.getStripes():
+            streams = reader.rows().readStripeFooter(stripe).toString()
+            assert "BLOOM_FILTER_UTF8" in streams and "ROW_INDEX" in streams
 
 
 @pytest.mark.parametrize("special_as_text", [False, True])
