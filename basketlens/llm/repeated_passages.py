@@ -1,6 +1,8 @@
 """Removing passages that occur earlier in the corpus, wherever they start and however documents cut them.
 
-Every window of a fixed number of words gets a Rabin-Karp hash.  Tasks drop repeats among their own rows first, so
+Every window of a fixed number of words gets two Rabin-Karp hashes.  One picks the bucket where equal windows meet;
+the other, with a byte of the first, tells the windows of a bucket apart.  With a hundred thousand buckets that makes
+almost 90 bits, enough for all windows of 100 TB of text.  Tasks drop repeats among their own rows first, so
 a passage in a third of all documents reaches the shuffle once per task.  The hashes meet in buckets of hash
 values, packed into a few large rows; what repeats there is sent on to the documents, where overlapping windows
 merge into maximal spans.
@@ -14,6 +16,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketlens.llm.words import (
     NO_ID,
@@ -27,20 +30,26 @@ from basketlens.llm.words import (
 )
 
 _BLOCK_BYTES = 12 << 20
-_HASH_BYTES = 7  # of each hash in the shuffle; the bucket holds the rest
+_OTHER_WORDS = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _later_windows(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows that come first with their hash, by id and start, and rows whose hash another place had earlier."""
+def _later_windows(
+    hashes: np.ndarray, more: np.ndarray, ids: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that come first with their hash, by id and start, and rows whose hash another place had earlier.
+
+    ``more`` holds further bits of each hash.
+    """
     order = np.argsort(hashes, kind="stable")
     ordered = hashes[order]
     same = ordered[1:] == ordered[:-1]
     repeated = np.concatenate([same, [False]]) | np.concatenate([[False], same])
     single, group = order[~repeated], order[repeated]
-    group = group[np.lexsort((starts[group], ids[group], hashes[group]))]
+    group = group[np.lexsort((starts[group], ids[group], more[group], hashes[group]))]
     if not len(group):
         return single, group
-    leads = np.concatenate([[True], hashes[group][1:] != hashes[group][:-1]])
+    changes = (hashes[group][1:] != hashes[group][:-1]) | (more[group][1:] != more[group][:-1])
+    leads = np.concatenate([[True], changes])
     lead = group[np.flatnonzero(leads)[np.cumsum(leads) - 1]]
     later = (ids[group] != ids[lead]) | (starts[group] != starts[lead])
     return np.concatenate([single, group[leads]]), group[later]
@@ -78,31 +87,34 @@ def repeated_windows(docs: DataFrame, width: int, buckets: int, document_buckets
 
     def find_local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in document_blocks(batches, _BLOCK_BYTES):
-            hashes, text, starts = window_hashes(*word_hashes(texts), width)
-            window_ids = ids[text]
-            first, later = _later_windows(hashes, window_ids, starts)
+            words, counts = word_hashes(texts)
+            places, text, starts = window_hashes(words, counts, width)
+            hashes = window_hashes(mix(words ^ _OTHER_WORDS), counts, width)[0]
+            more, window_ids = (places >> np.uint64(56)).astype(np.uint8), ids[text]
+            places = (places % np.uint64(buckets)).astype(np.int64)
+            first, later = _later_windows(hashes, more, window_ids, starts)
             if len(later):  # known already; passes through the next step as it is
                 later = later[np.lexsort((starts[later], window_ids[later]))]
-                bucket = int(hashes[later[0]] % np.uint64(buckets))
-                yield _packed_batch(bucket, None, _pack_windows(window_ids[later], starts[later]))
-            hashes, window_ids, starts = hashes[first], window_ids[first], starts[first]
-            for bucket, rows in _by_bucket((hashes % np.uint64(buckets)).astype(np.int64), window_ids, starts):
-                planes = pack_bytes(hashes[rows] // np.uint64(buckets))[: _HASH_BYTES * len(rows)]
-                yield _packed_batch(bucket, planes, _pack_windows(window_ids[rows], starts[rows]))
+                yield _packed_batch(int(places[later[0]]), None, _pack_windows(window_ids[later], starts[later]))
+            for bucket, rows in _by_bucket(places[first], window_ids[first], starts[first]):
+                rows = first[rows]
+                packed = pack_bytes(hashes[rows]) + more[rows].tobytes()
+                yield _packed_batch(bucket, packed, _pack_windows(window_ids[rows], starts[rows]))
 
     def find_across(table: pa.Table) -> pa.Table:
-        found, hashes, ids, starts = [], [], [], []
-        for planes, windows in zip(table["hashes"], table["windows"]):
-            some = _unpack_windows(windows.as_py())
-            if planes.as_py() is None:
+        found, hashes, more, ids, starts = [], [], [], [], []
+        for packed, windows in zip(table["hashes"], table["windows"]):
+            some, packed = _unpack_windows(windows.as_py()), packed.as_py()
+            if packed is None:
                 found.append(some)
             else:
-                hashes.append(unpack_bytes(planes.as_py() + bytes((8 - _HASH_BYTES) * len(some[0])), np.uint64))
+                hashes.append(unpack_bytes(packed[: 8 * len(some[0])], np.uint64))
+                more.append(np.frombuffer(packed[8 * len(some[0]) :], np.uint8))
                 ids.append(some[0])
                 starts.append(some[1])
         if hashes:
             ids, starts = np.concatenate(ids), np.concatenate(starts)
-            later = _later_windows(np.concatenate(hashes), ids, starts)[1]
+            later = _later_windows(np.concatenate(hashes), np.concatenate(more), ids, starts)[1]
             found.append((ids[later], starts[later]))
         ids, starts = (np.concatenate(part) for part in zip(*found))
         groups = list(_by_bucket(document_bucket(ids, document_buckets), ids, starts))
@@ -118,7 +130,7 @@ def document_bucket(ids: np.ndarray, buckets: int) -> np.ndarray:
     return (mix(ids.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
 
 
-def remove_repeated_passages(docs: DataFrame, width: int = 20, buckets: int | None = None) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, width: int = 20, bucket_bytes: int = 128 << 20) -> DataFrame:
     """Remove each word that a window of ``width`` words covers if the same words start earlier in the corpus.
 
     Earlier means at a smaller ``doc_id``, or before in the same document; windows are judged on the texts as given.
@@ -126,11 +138,14 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, buckets: int | No
     every row.  A null text counts as empty, texts shorter than a window stay whole, and a null id comes first.
     Rows that repeat an id are taken as the same document: none of them is a repeat of another.
 
-    The documents are split into ``buckets``, by default one for each shuffle partition of the session, and the
-    hashes into four times as many.
+    A task holds one bucket of documents or of hashes in memory at a time.  Their number follows from the size of all
+    texts: at most about ``bucket_bytes`` of text are in a bucket of documents, and half as much is behind a bucket of
+    hashes, whatever the session's number of shuffle partitions.
     """
-    if buckets is None:
-        buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_bytes = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    needed = 1 + n_bytes // bucket_bytes
+    buckets = max(partitions, needed)
 
     def add_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,7 +185,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, buckets: int | No
         )
 
     keyed = docs.select("doc_id", "text").mapInArrow(add_bucket, "bucket long, doc_id long, text string")
-    repeats = repeated_windows(docs, width, 4 * buckets, buckets)
+    repeats = repeated_windows(docs, width, max(4 * partitions, 2 * needed), buckets)
     return (
         keyed.groupBy("bucket")
         .cogroup(repeats.groupBy("bucket"))

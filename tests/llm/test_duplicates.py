@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from basketlens.llm.components import connected_components
 from basketlens.llm.exact_duplicates import exact_duplicates
 from basketlens.llm.near_duplicates import CLUSTER_WORK, near_duplicate_groups
-from basketlens.llm.repeated_passages import remove_repeated_passages
+from basketlens.llm.repeated_passages import _later_windows, remove_repeated_passages
 
 
 def _near_copies(seed: int, groups: int, copies: int) -> list[tuple[int, str]]:
@@ -84,7 +85,8 @@ def test_near_duplicates_of_odd_texts(odd_docs, odd_rows):
     assert {tuple(r) for r in near_duplicate_groups(odd_docs).collect()} == _brute_force_groups(odd_rows, 85)
 
 
-def test_repeated_passages(spark, odd_docs, odd_rows):
+@pytest.mark.parametrize("bucket_bytes", [128 << 20, 4000])
+def test_repeated_passages(spark, odd_docs, odd_rows, bucket_bytes):
     draw = random.Random(5)
     shared = [" ".join(f"p{draw.randrange(900)}" for _ in range(n)) for n in (19, 20, 21, 60)]
     rows = odd_rows + [
@@ -102,7 +104,8 @@ def test_repeated_passages(spark, odd_docs, odd_rows):
         }
         kept = b" ".join(w for at, w in enumerate(words) if at not in gone).decode()
         expected.add((i, len(words), len(gone), kept))
-    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = remove_repeated_passages(docs, bucket_bytes=bucket_bytes)
     assert {tuple(r) for r in found.collect()} == expected
 
 
@@ -117,3 +120,10 @@ def test_components_of_a_long_path_and_a_star(spark):
 def test_empty_tables(no_docs):
     for operator in (exact_duplicates, near_duplicate_groups, remove_repeated_passages):
         assert operator(no_docs).count() == 0
+
+
+def test_windows_with_one_equal_hash_are_told_apart():
+    hashes, more = np.array([7, 7, 7, 8, 7], np.uint64), np.array([1, 2, 1, 1, 2], np.uint8)
+    ids, starts = np.array([5, 4, 3, 2, 1]), np.zeros(5, np.int64)
+    first, later = _later_windows(hashes, more, ids, starts)
+    assert sorted(first.tolist()) == [2, 3, 4] and sorted(later.tolist()) == [0, 1]
