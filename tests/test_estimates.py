@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from basketlens.functions.dates import read_date
 from basketlens.functions.numbers import read_amount
 from basketlens.operators import estimates, learning
 from basketlens.operators.analytics import current_customers, dated_purchases
@@ -98,3 +99,15 @@ def test_propensity_scores_every_send_and_is_calibrated_on_training_sends(spark,
     assert scored["propensity"].between(0, 1).all()
     train = scored[scored["begin_date"].astype(str) < "2022-01-01"]
     assert math.isclose(train["propensity"].mean(), train["redeemed"].mean(), abs_tol=0.02)
+
+
+def test_propensity_learns_nothing_from_after_the_cut_off(spark, purchases, mid_tables):
+    offers = spark.read.parquet(f"{mid_tables}/offer_sends.parquet")
+    customers = current_customers(spark.read.parquet(f"{mid_tables}/shoppers.parquet"), "2022-12-31")
+    earlier = purchases.where(read_date("date") < "2022-01-01")
+    scores = [
+        learning.offer_redemption_propensity(offers, known, customers, "2022-01-01")
+        .where("begin_date < '2022-01-01'").toPandas().set_index(["offer_id", "cust_id"])["propensity"].sort_index()
+        for known in (purchases, earlier)
+    ]
+    assert len(scores[0]) and (scores[0] - scores[1]).abs().max() < 1e-6
