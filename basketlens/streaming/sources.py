@@ -20,7 +20,7 @@ def parquet_stream(
     path: str,
     schema: StructType | None = None,
     max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: str = "256g",
+    max_bytes_per_trigger: int = 256 << 30,
 ) -> DataFrame:
     """Stream the Parquet files of a folder, oldest first; new files become new micro-batches.
 
@@ -34,7 +34,7 @@ def parquet_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if _is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)

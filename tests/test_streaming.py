@@ -166,7 +166,7 @@ def test_backlog_comes_in_limited_batches_and_leaves_few_folders(spark, purchase
         spark.read.parquet(f"{small_tables}/shoppers.parquet").select("cust_id", "cust_name", "cust_dob", "gender"),
         "2022-12-31",
     )
-    stream = parquet_stream(spark, incoming + "/*", purchases.schema, max_bytes_per_trigger="1")
+    stream = parquet_stream(spark, incoming + "/*", purchases.schema, max_bytes_per_trigger=1)
     running = S.start_busiest_weekday_report(spark, stream, str(tmp_path / "busiest"), customers, compact_every=1)
     run_until_caught_up(running.query)
     running.release()
