@@ -24,8 +24,9 @@ from basketlens.streaming.sinks import run_until_caught_up
 from basketlens.streaming.sources import parquet_stream
 
 
-def _stream(spark: SparkSession, tables_dir: str, table: str = "purchases") -> DataFrame:
-    return parquet_stream(spark, os.path.join(tables_dir, f"{table}.parquet"), read_table(spark, tables_dir, table).schema)
+def _stream(spark: SparkSession, tables_dir: str, table: str = "purchases", **limits) -> DataFrame:
+    schema = read_table(spark, tables_dir, table).schema
+    return parquet_stream(spark, os.path.join(tables_dir, f"{table}.parquet"), schema, **limits)
 
 
 def _run(spark, tables_dir, name, start, folder=None):
@@ -105,7 +106,9 @@ def stream_weekly_active_customers(spark: SparkSession, tables_dir: str, folder:
 
 def stream_card_misuse_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Receipts of cards that were used in another store within the hour before."""
-    receipts = _stream(spark, tables_dir, "receipts")
+    # The files of a finished table need not follow the time of sale, and receipts that come much too late don't count:
+    # all that is there now has to be one micro-batch.
+    receipts = _stream(spark, tables_dir, "receipts", max_bytes_per_trigger=None)
     running = cards.start_card_alerts(spark, receipts, folder or new_output_dir(spark, "stream_card_alerts"))
     run_until_caught_up(running.query)
     return running.state()

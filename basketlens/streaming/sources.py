@@ -20,12 +20,12 @@ def parquet_stream(
     path: str,
     schema: StructType | None = None,
     max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: int = 256 << 30,
+    max_bytes_per_trigger: int | None = 256 << 30,
 ) -> DataFrame:
     """Stream the Parquet files of a folder, oldest first; new files become new micro-batches.
 
     A backlog is taken in micro-batches of at most ``max_files_per_trigger`` files if given, else of about
-    ``max_bytes_per_trigger``.  A single file is streamed as its folder restricted to that file name.
+    ``max_bytes_per_trigger``; with neither, as one.  A single file is streamed as its folder restricted to that file name.
     Without a ``schema`` it is taken from the files present now.
     """
     if schema is None:
@@ -33,7 +33,7 @@ def parquet_stream(
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    else:
+    elif max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if _is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
