@@ -6,12 +6,13 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from basketlens.llm.components import connected_components
 from basketlens.llm.exact_duplicates import exact_duplicates
-from basketlens.llm.near_duplicates import CLUSTER_WORK, near_duplicate_groups
+from basketlens.llm.near_duplicates import CLUSTER_WORK, _cluster_links, near_duplicate_groups
 from basketlens.llm.repeated_passages import _later_windows, remove_repeated_passages
 
 
@@ -81,6 +82,16 @@ def test_near_duplicates_in_small_and_large_groups(spark, groups, copies, work):
     assert {tuple(r) for r in found.collect()} == _brute_force_groups(rows, 85)
 
 
+def test_near_copies_of_a_cluster_are_compared_once(monkeypatch):
+    texts = [" ".join(f"w{j}" if j != i else "other" for j in range(300)) for i in range(200)]
+    texts += [" ".join(f"w{j}" if j % 9 else f"v{j}" for j in range(300))] * 2
+    counted, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, *a, **b: counted.append(len(x)) or count(x, *a, **b))
+    links = _cluster_links(pa.table({"doc_id": range(1, 203), "text": texts}), 5, 85).to_pylist()
+    assert {r["doc"]: r["pivot"] for r in links} == {i: 1 for i in range(2, 201)} | {202: 201}
+    assert sum(counted) < 3 * 202 * 300
+
+
 def test_near_duplicates_of_odd_texts(odd_docs, odd_rows):
     assert {tuple(r) for r in near_duplicate_groups(odd_docs).collect()} == _brute_force_groups(odd_rows, 85)
 
