@@ -59,14 +59,23 @@ def _keys(ends: Column, born: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(ends, of_end)))
 
 
+def _shared_keys(keyed: DataFrame) -> DataFrame:
+    """Rows of ``keyed`` whose ``key`` others have as well, with their number ``n``.
+
+    Every record has dozens of keys.  The size that Spark expects leaves that out, so without the hint it would collect
+    all keys in the driver to broadcast them.
+    """
+    sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return keyed.hint("merge").join(sizes, "key")
+
+
 def _pairs(keyed: DataFrame, most: int) -> DataFrame:
     """Pairs ``a`` < ``b`` of records with a common key.
 
     Records that share a key with more than ``most`` others also need the rest of the name to be alike, and are then
     paired with the first of those only, as all of them are near each other.
     """
-    sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = cut_lineage(keyed.join(sizes, "key"))
+    shared = cut_lineage(_shared_keys(keyed))
     few = shared.where(F.col("n") <= most).select("key", "id")
     near = few.withColumnRenamed("id", "a").join(few.withColumnRenamed("id", "b"), "key").where("a < b").select("a", "b")
     near_names = F.flatten(F.array(*(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators.components import linked_groups
 from basketlens.operators.dedupe import latest_per_key
-from basketlens.operators.identity import customer_identity_links, same_person_odds
+from basketlens.operators.identity import _shared_keys, customer_identity_links, same_person_odds
 
 SCHEMA = "cust_id string, cust_name string, cust_dob string, gender string"
 
@@ -86,3 +86,10 @@ def test_groups_of_a_path_and_a_star(spark):
     links = [(f"{i:03d}", f"{i + 1:03d}") for i in range(40)] + [("x", f"y{i}") for i in range(9)] + [("z", "z")]
     groups = linked_groups(spark.createDataFrame(links, "a string, b string")).collect()
     assert {r.node: r.first for r in groups} == {n: "000" if n[0] == "0" else "z" if n == "z" else "x" for pair in links for n in pair}
+
+
+def test_keys_are_never_collected_to_be_broadcast(spark):
+    keyed = spark.range(1000).select("id", F.explode(F.array(F.lit(1), F.col("id"))).alias("key"))
+    shared = _shared_keys(keyed)
+    assert "Broadcast" not in shared._jdf.queryExecution().sparkPlan().toString()
+    assert {r.key for r in shared.collect()} == {1}
