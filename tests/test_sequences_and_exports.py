@@ -40,6 +40,21 @@ def test_sequences_match_all_sequences_of_small_data(spark):
     assert purchase_sequences(spark.createDataFrame([], RECEIPTS)).count() == 0
 
 
+def test_customers_with_very_many_sales_follow_the_same_sequences(spark):
+    draw, start = random.Random(5), dt.datetime(2021, 5, 1)
+    cards = [draw.choice(["shared", "busy", *map(str, range(60))]) if draw.random() < 0.7 else "shared" for _ in range(900)]
+    rows = [
+        (i, card, start + dt.timedelta(hours=draw.randrange(300)), [(draw.choice("abcdef"), 1), (draw.choice("abcdef"), 1)])
+        for i, card in enumerate(cards)
+    ]
+    receipts = spark.createDataFrame(rows, RECEIPTS)
+    found, expected = (
+        {tuple(r.products): (r.customers, r.next_share) for r in purchase_sequences(receipts, 20, most_sales=most).collect()}
+        for most in (50, 1_000_000)
+    )
+    assert max(map(len, expected)) > 2 and found == expected
+
+
 def test_export_hides_ids_and_keeps_the_reports(spark, small_tables, tmp_path):
     key, out = b"a key made up for the test", str(tmp_path / "out")
     bought = pseudonymised_export(spark, small_tables, key, out)
