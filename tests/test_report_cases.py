@@ -170,6 +170,13 @@ def test_customer_ids_sort_as_integers(spark):
     assert order == [(None, "1"), (7, None), (7, " 3"), (7, "99999999999"), (7, "2"), (7, "10")]
 
 
+def test_purchases_of_a_shared_card_are_not_sorted_to_find_its_band(spark):
+    customers, _, tx = _two_weeks_in_may(spark)
+    for join in (enrich.band_transactions, enrich.join_demographics):
+        plan = join(tx, customers)._jdf.queryExecution().sparkPlan().toString()
+        assert "ShuffledHashJoin" in plan and "BuildRight" in plan
+
+
 def test_missing_input_is_a_clear_error(spark):
     customers, offer_weeks, tx = _two_weeks_in_may(spark)
     with pytest.raises(ValueError):
