@@ -204,20 +204,24 @@ def busiest_weekday_from_banded(banded: DataFrame) -> DataFrame:
     return busiest_weekday(counts)
 
 
-def customer_weekly_order() -> list:
-    """Report 1 order: week ascending, customer id as a 32-bit integer, then text, age and band; NULLs first."""
-    return [
-        F.col("sales_week_number").asc_nulls_first(),
-        read_int_strict("customer_id").asc_nulls_first(),
-        F.col("customer_id").asc_nulls_first(),
-        F.col("age").asc_nulls_first(),
-        F.col("age_group").asc_nulls_first(),
-    ]
+def customer_weekly_order() -> list[Column]:
+    """Keys of report 1's order: week, customer id as a 32-bit integer, then as text, age and band."""
+    return [F.col("sales_week_number"), read_int_strict("customer_id"), F.col("customer_id"), F.col("age"), F.col("age_group")]
+
+
+def _with_order_keys(df: DataFrame, order: list[Column]) -> tuple[DataFrame, list[Column]]:
+    """``df`` with the ``order`` keys as columns, and how to sort by them: ascending, NULLs first.
+
+    Sorting compares rows many times, so a key that has to be read from text is read once per row beforehand.
+    """
+    names = [f"_order_{i}" for i in range(len(order))]
+    return df.withColumns(dict(zip(names, order))), [F.col(name).asc_nulls_first() for name in names]
 
 
 def sort_customer_weekly(customer_weekly: DataFrame) -> DataFrame:
     """Report 1 in report order (a total order on its key)."""
-    return customer_weekly.orderBy(*customer_weekly_order())
+    keyed, order = _with_order_keys(customer_weekly, customer_weekly_order())
+    return keyed.orderBy(*order).select(*customer_weekly.columns)
 
 
 def sort_overall_weekly(overall: DataFrame) -> DataFrame:
@@ -225,12 +229,13 @@ def sort_overall_weekly(overall: DataFrame) -> DataFrame:
     return overall.orderBy(F.col("sales_week_number").asc_nulls_first())
 
 
-def preview_rows(df: DataFrame, order: list, n: int = 20) -> DataFrame:
-    """The first ``n`` rows in ``order`` with their position as ``rank``.
+def preview_rows(df: DataFrame, order: list[Column], n: int = 20) -> DataFrame:
+    """The first ``n`` rows by the ``order`` keys, ascending and NULLs first, with their position as ``rank``.
 
     ``orderBy`` followed by ``limit`` is planned as a top-k: each task keeps
     its best ``n`` rows and only those reach a single final task.
     """
-    top = df.orderBy(*order).limit(n)
+    keyed, order = _with_order_keys(df, order)
+    top = keyed.orderBy(*order).limit(n)
     position = F.row_number().over(Window.orderBy(*order)).cast("int")
     return top.select(position.alias("rank"), *df.columns)

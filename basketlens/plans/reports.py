@@ -84,7 +84,7 @@ def preview_overall_weekly_status(spark: SparkSession, tables_dir: str, as_of=DE
     """First 20 rows of report 2 by week number, with their position."""
     return reports.preview_rows(
         overall_weekly_status(spark, tables_dir, as_of),
-        [F.col("sales_week_number").asc_nulls_first()],
+        [F.col("sales_week_number")],
         20,
     )
 

@@ -170,6 +170,15 @@ def test_customer_ids_sort_as_integers(spark):
     assert order == [(None, "1"), (7, None), (7, " 3"), (7, "99999999999"), (7, "2"), (7, "10")]
 
 
+def test_order_keys_are_read_once_per_row(spark):
+    customers, offer_weeks, tx = _two_weeks_in_may(spark)
+    weekly = reports.customer_weekly_status(customers, offer_weeks, tx)
+    for df in (sort_customer_weekly(weekly), preview_rows(weekly, customer_weekly_order(), 2)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        sorts = [line for line in plan.splitlines() if "Sort [" in line]
+        assert sorts and not any("RLIKE" in line for line in sorts)
+
+
 def test_purchases_of_a_shared_card_are_not_sorted_to_find_its_band(spark):
     customers, _, tx = _two_weeks_in_may(spark)
     for join in (enrich.band_transactions, enrich.join_demographics):
