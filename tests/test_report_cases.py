@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import enrich, reports
 from basketlens.operators.reports import customer_weekly_order, preview_rows, sort_customer_weekly
+from basketlens.plans import reports as plans
 from basketlens.schemas import CUSTOMER_SCHEMA, OFFER_SCHEMA, TRANSACTION_SCHEMA
 
 ALL_WEEKS = [(str(w),) for w in range(1, 54)]
@@ -179,6 +180,12 @@ def test_order_keys_are_read_once_per_row(spark):
         assert sorts and not any("RLIKE" in line for line in sorts)
 
 
+def test_buyers_are_joined_before_purchases_are_multiplied(spark, small_tables):
+    plan = plans.join_demographics(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert "sales_week_number" in joins[0] and not any("offer_received" in line for line in joins)
+
+
 def test_purchases_of_a_shared_card_are_not_sorted_to_find_its_band(spark):
     customers, _, tx = _two_weeks_in_may(spark)
     for join in (enrich.band_transactions, enrich.join_demographics):
