@@ -180,10 +180,25 @@ def test_order_keys_are_read_once_per_row(spark):
         assert sorts and not any("RLIKE" in line for line in sorts)
 
 
+def test_crowded_weeks_are_divided_without_changing_the_join(spark):
+    offers = [(7, f"o{i}", "1") for i in range(5)] + [(7, "o1", "2"), (8, None, "1")]
+    offer_weeks = spark.createDataFrame(offers, "week_number int, offer_id string, cust_id string")
+    bought = [(7, str(i % 9), "1", None, f"t{i}") for i in range(40)] + [(7, "1", "2", "o1", "a"), (None, "2", "1", None, "b"), (9, "3", None, None, "c")]
+    tx = spark.createDataFrame(bought, "sales_week_number int, sales string, customer_id string, offer_id string, transaction_id string")
+    joined = enrich.join_active_offers(tx, offer_weeks, keep=("transaction_id",), most=2)
+    expected = [
+        (week, float(sales), customer, received, redeemed, transaction)
+        for week, sales, customer, redeemed, transaction in bought
+        for received in [o for w, o, c in offers if (w, c) == (week, customer)] or [None]
+    ]
+    assert sorted(map(tuple, joined.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_buyers_are_joined_before_purchases_are_multiplied(spark, small_tables):
     plan = plans.join_demographics(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
     assert "sales_week_number" in joins[0] and not any("offer_received" in line for line in joins)
+    assert "part" in joins[0]
 
 
 def test_purchases_of_a_shared_card_are_not_sorted_to_find_its_band(spark):
