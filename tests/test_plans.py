@@ -50,6 +50,12 @@ def test_report_scan_reads_only_needed_purchase_columns(spark, small_tables):
     assert all("received_at" not in line and "product_id" not in line for line in scan)
 
 
+def test_customer_summary_holds_each_purchase_once(spark, small_tables):
+    from basketlens.plans import analytics
+
+    assert "Expand" not in _physical(analytics.customer_purchase_summary(spark, small_tables))
+
+
 def test_report_aggregates_purchases_before_the_shuffle(spark, small_tables):
     from basketlens.plans import reports
 
