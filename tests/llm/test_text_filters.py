@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from basketlens.llm import language_id
 from basketlens.llm.benchmark_overlap import alignment_score, benchmark_overlap
 from basketlens.llm.language_id import language_of, text_bits, train_language_model
 from basketlens.llm.line_templates import drop_template_lines
@@ -94,6 +96,19 @@ def test_alignment_counts_matches_less_changes():
     assert alignment_score(np.array([], int), item) == 0
 
 
+def test_idle_language_tables_are_let_go(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "_IDLE_SECONDS", 0.2)
+    rows = [(1, "one text", "en"), (2, "ein Text", "de")]  # made up
+    model = train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    bits = text_bits(model, [b"text"])
+    assert language_id._trees
+    deadline = time.monotonic() + 10
+    while language_id._trees and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not language_id._trees
+    assert (text_bits(model, [b"text"]) == bits).all()
+
+
 def test_languages_of_texts_not_learned_from(spark, small_tables, odd_docs, no_docs):
     docs = spark.read.parquet(f"{small_tables}/documents.parquet").where("text rlike '[a-z]{3}'")
     model = train_language_model(docs.where("doc_id % 2 = 0"))
