@@ -44,6 +44,25 @@ def test_card_alerts_grow_with_the_stream_and_survive_restarts(spark, tmp_path):
         assert len(found) == len(set(found)) and set(found) == _alerts(rows[:stop]) and found
 
 
+def test_state_of_many_cards_is_kept_in_few_entries_and_forgotten(spark, tmp_path):
+    # Receipts made up for the test: each card is used once, but for two that visit two stores within the hour.
+    start, hour = dt.datetime(2021, 3, 1), dt.timedelta(hours=1)
+    rows = [(i, f"card {i}", "a", start + i * dt.timedelta(seconds=1), None) for i in range(3000)]
+    rows += [(3000, "card 7", "b", start + hour, None), (3001, "card 8", "b", start + hour, None)]
+    spark.createDataFrame(rows, RECEIPTS).coalesce(1).write.parquet(str(tmp_path / "in/0"))
+    schema, state = spark.createDataFrame([], RECEIPTS).schema, str(tmp_path / "state")
+    running = start_card_alerts(spark, parquet_stream(spark, str(tmp_path / "in/*"), schema), state)
+    run_until_caught_up(running.query)
+    assert {r.receipt_id for r in running.state().collect()} == {3000, 3001}
+    assert 0 < max(o.numRowsTotal for p in running.query.recentProgress for o in p.stateOperators) < 3000
+    later = [(4000, "card 9", "b", start + 24 * hour, None)]
+    spark.createDataFrame(later, RECEIPTS).coalesce(1).write.parquet(str(tmp_path / "in/1"))
+    running = start_card_alerts(spark, parquet_stream(spark, str(tmp_path / "in/*"), schema), state)
+    run_until_caught_up(running.query)
+    assert {r.receipt_id for r in running.state().collect()} == {3000, 3001}
+    assert running.query.lastProgress.stateOperators[0].numRowsTotal < 10
+
+
 def test_conversions_whichever_side_comes_first(spark, tmp_path):
     sends, purchases = str(tmp_path / "sends"), str(tmp_path / "purchases")
     send_schema = "offer_id string, offer_name string, cust_id string, begin_date string, end_date string"
