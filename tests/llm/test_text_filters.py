@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import time
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -109,6 +110,17 @@ def test_idle_language_tables_are_let_go(spark, monkeypatch):
     assert (text_bits(model, [b"text"]) == bits).all()
 
 
+def test_language_tables_grow_with_what_was_seen(spark):
+    rows = [(1, "one text", "en"), (2, "ein Text", "de")]  # made up
+    model = train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    tracemalloc.start()
+    try:
+        text_bits(model, [b"text", "ünseen".encode()])
+        assert tracemalloc.get_traced_memory()[1] < 1 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_languages_of_texts_not_learned_from(spark, small_tables, odd_docs, no_docs):
     docs = spark.read.parquet(f"{small_tables}/documents.parquet").where("text rlike '[a-z]{3}'")
     model = train_language_model(docs.where("doc_id % 2 = 0"))
