@@ -53,19 +53,26 @@ def merge_latest(target: DataFrame | None, updates: DataFrame, keys: list[str],
     return latest_per_key(target.unionByName(updates.select(*target.columns)), keys, order_col)
 
 
-def record_history(df: DataFrame, key: str, ts: str) -> DataFrame:
+def record_history(df: DataFrame, key: str, ts: str, most_in_task: int = 100_000) -> DataFrame:
     """Type-2 history: each distinct (key, ts) version with ``valid_from``, ``valid_to`` and ``is_current``.
 
     ``valid_to`` is the next greater timestamp of the same key, NULL for the
     current version: the smallest timestamp among the key's later versions,
     a running minimum that ``running_aggregates`` spreads over several tasks
-    when one key has very many versions.
+    when one key has more than ``most_in_task`` records.  Copies of a version
+    come next to each other there, so the same pass tells them from the first.
     """
-    versions = df.dropDuplicates([key, ts])
     rest = [c for c in df.columns if c not in (key, ts)]
     with_next = running_aggregates(
-        versions, [key], [F.col(ts).desc()], {"valid_to": ("min", ts)}, include_current=False
+        df,
+        [key],
+        [F.col(ts).desc()],
+        {"valid_to": ("min", ts), "_undated": ("max", F.col(ts).isNull())},
+        include_current=False,
+        most_in_task=most_in_task,
     )
+    copy = F.when(F.col(ts).isNull(), F.col("_undated")).otherwise(F.col("valid_to") == F.col(ts))
+    with_next = with_next.where(~F.coalesce(copy, F.lit(False)))
     return with_next.select(
         F.col(key),
         F.col(ts).alias("valid_from"),
