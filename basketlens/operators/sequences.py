purchase_sequences: shuffle only sales of products that can be in a sequence

Symptom: visits were put together twice from all receipts, and all sales were then shuffled by product to keep those of common products.
Evidence: on the large input (0.02 GB) the job wrote 193 MB of shuffle and read 224 MB; the sales shuffled by product alone were 34 MB in a local run.
Fix: find the common products from the receipts first, telling buyers apart only for products with enough sales, and drop the other products before visits are put together. The list of common products is broadcast: it has at most 1 / min_share times as many rows as an average customer has sales, however many customers there are.
Effect: at 1 GB of input CPU 1337 -> 1099 s, shuffle 1.95 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.54 GB, longest task 46 -> 38 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 6046 -> 4675 s, shuffle 11.82 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 3.21 GB, longest task 349 -> 195 s, peak JVM execution memory of a task 490 -> 482 MB; with hot keys, at 1 GB of input CPU 1277 -> 1120 s, shuffle 1.85 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.53 GB, longest task 46 -> 36 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -49,23 +49,23 @@ def purchase_sequences(
     sequences may then lack as many followers.  Whether the largest customers follow what was found is looked up after
     that.  They are at most a tenth of the followers that a sequence needs.
     """
-    bought = F.filter("items", lambda i: i["product_id"].isNotNull() & (F.coalesce(i["quantity"], F.lit(1)) > 0))
-    visits = receipts.where("customer_id is not null").select(
-        "customer_id", "sold_at", F.transform(bought, lambda i: i["product_id"]).alias("products")
-    )
-    visits = visits.groupBy("customer_id", "sold_at").agg(F.array_distinct(F.flatten(F.collect_list("products"))).alias("products"))
-    visits = visits.where(F.size("products") > 0)
-    # Products that too few customers bought are in no sequence; without them visits are short.
-    sold = visits.select("customer_id", "sold_at", F.explode("products").alias("product"))
-    n_customers = visits.select("customer_id").distinct().count()
+    sold_items = F.filter("items", lambda i: i["product_id"].isNotNull() & (F.coalesce(i["quantity"], F.lit(1)) > 0))
+    bought = receipts.where("customer_id is not null").select("customer_id", "sold_at", F.explode(sold_items["product_id"]).alias("product"))
+    n_customers = bought.select("customer_id").distinct().count()
     least = max(min_customers, -(-n_customers * round(min_share * 1_000_000) // 1_000_000))
-    common = sold.groupBy("product").agg(F.countDistinct("customer_id").alias("buyers")).where(F.col("buyers") >= least)
-    sold = cut_lineage(sold.join(common.select("product"), "product"))
-    many = sold.groupBy("customer_id").count().where(F.col("count") > most_sales)
+    # Products that too few customers bought are in no sequence; without them visits are short.  Only products with
+    # enough sales can have enough buyers, so only their buyers are told apart.  Both lists stay short enough to
+    # broadcast: each product on them has sales for a min_share of all customers, so there are at most 1 / min_share
+    # times as many as the sales of an average customer, however many customers there are.
+    often = bought.groupBy("product").agg(F.count(F.lit(1)).alias("sales")).where(F.col("sales") >= least)
+    buyers = bought.join(F.broadcast(often.select("product")), "product").groupBy("product")
+    common = buyers.agg(F.countDistinct("customer_id").alias("buyers")).where(F.col("buyers") >= least)
+    visits = bought.join(F.broadcast(common.select("product")), "product")
+    visits = cut_lineage(visits.groupBy("customer_id", "sold_at").agg(F.collect_set("product").alias("products")))
+    many = visits.groupBy("customer_id").agg(F.sum(F.size("products")).alias("count")).where(F.col("count") > most_sales)
     largest = cut_lineage(many.orderBy(F.desc("count"), "customer_id").limit(least // 10).select("customer_id"))
     n_largest = largest.count()
-    kept = sold.join(F.broadcast(largest), "customer_id", "left_anti")
-    kept = kept.groupBy("customer_id", "sold_at").agg(F.collect_list("product").alias("products"))
+    kept = visits.join(F.broadcast(largest), "customer_id", "left_anti")
     orders = kept.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("sold_at", "products"))).alias("visits"))
     orders = cut_lineage(orders.select(F.col("visits.products").alias("sequence")))
     total = orders.count()
@@ -76,7 +76,8 @@ def purchase_sequences(
     single = found.where(F.forall("sequence", lambda step: F.size(step) == 1))
     followed = cut_lineage(single.select(F.flatten("sequence").alias("products"), F.col("freq").alias("customers")))
     if n_largest:
-        more = _followers(followed, sold.join(F.broadcast(largest), "customer_id"))
+        sold = visits.join(F.broadcast(largest), "customer_id").select("customer_id", "sold_at", F.explode("products").alias("product"))
+        more = _followers(followed, sold)
         customers = F.col("customers") + F.coalesce("followers", F.lit(0))
         followed = followed.join(more, "products", "left").select("products", customers.alias("customers"))
         followed = cut_lineage(followed.where(F.col("customers") >= least))

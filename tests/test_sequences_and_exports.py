@@ -7,7 +7,7 @@ import hmac
 import random
 
 
-from basketlens.operators import enrich, reports
+from basketlens.operators import enrich, reports, sequences
 from basketlens.operators.sequences import purchase_sequences
 from basketlens.plans.exports import pseudonymised_export
 from basketlens.plans.inputs import DEFAULT_AS_OF
@@ -55,6 +55,20 @@ def test_customers_with_very_many_sales_follow_the_same_sequences(spark):
     assert max(map(len, expected)) > 2 and found == expected
 
 
+def test_sales_are_not_shuffled_to_find_the_common_products(spark, monkeypatch):
+    plans, cut = [], sequences.cut_lineage
+    monkeypatch.setattr(sequences, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut(df))
+    start, before = dt.datetime(2021, 5, 1), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    rows = [(i, str(i % 5), start + dt.timedelta(hours=i), [("ab"[i // 5 % 2], 1), (str(i), 1)]) for i in range(20)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = purchase_sequences(spark.createDataFrame(rows, RECEIPTS)).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {"".join(r.products) for r in found} == {"ab", "aa", "ba", "bb", "aba", "abb", "aab", "bab", "abab"}
+    assert "SortMergeJoin" not in plans[0]
+
+
 def test_export_hides_ids_and_keeps_the_reports(spark, small_tables, tmp_path):
     key, out = b"a key made up for the test", str(tmp_path / "out")
     bought = pseudonymised_export(spark, small_tables, key, out)
